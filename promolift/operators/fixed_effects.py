@@ -23,6 +23,8 @@ from promolift.sources.storage import materialize, materialize_measured
 SIDES = ("x", "y")
 # If the effects leave less than this share of the regressor's variation, its slope is not determined.
 COLLINEAR = 1e-10
+# Variation below this share of a column's squared values is floating-point noise, which must not be chased.
+NOISE = 1e-24
 
 
 def absorbed_slope(
@@ -47,8 +49,9 @@ def absorbed_slope(
     centred, raw = materialize_measured(
         _centred(rows, outcome, regressor, weight, factors),
         **{a + b: F.expr(f"sum(weight * {a} * {b})") for a, b in ("xx", "xy", "yy")},
+        **{f"noise_{side}": NOISE * F.expr(f"sum(weight * pow({side} + mean_{side}, 2))") for side in SIDES},
     )
-    if not raw["xx"]:
+    if raw["xx"] is None or raw["xx"] <= raw["noise_x"]:
         return None
     system = _NormalEquations(centred)
     dot_products = {}
@@ -57,16 +60,17 @@ def absorbed_slope(
         dot_products[f"curvature_{side}"] = F.expr(f"sum(product_{side} * scaled_{side})")
         dot_products[f"explained_{side}"] = F.expr(f"sum(goal * solution_{side} + solution_x * residual_{side})")
 
-    state, searches = system.starting_state(), [_Search(side) for side in SIDES]
+    state, searches = system.starting_state(), [_Search(side, raw[f"noise_{side}"]) for side in SIDES]
     for _ in range(max_steps):
         state, measured = materialize_measured(system.with_product(state), **dot_products)
         dots = {name: value or 0.0 for name, value in measured.items()}
         unexplained = raw["xx"] - dots["explained_x"]
         if unexplained <= COLLINEAR * raw["xx"]:
             return None
-        if dots["error_x"] <= tolerance * unexplained and dots["error_y"] <= tolerance * raw["yy"]:
+        variation = {"x": unexplained, "y": raw["yy"]}
+        if all(dots[f"error_{side}"] <= tolerance * variation[side] + raw[f"noise_{side}"] for side in SIDES):
             return (raw["xy"] - dots["explained_y"]) / unexplained
-        updates = [update for search in searches for update in search.advance(dots, raw[search.side * 2])]
+        updates = [update for search in searches for update in search.advance(dots)]
         state = state.selectExpr("level", "diagonal", "goal", *updates)
     raise RuntimeError(f"the fixed effects did not converge in {max_steps} steps")
 
@@ -86,8 +90,7 @@ def _centred(rows: DataFrame, outcome: str, regressor: str, weight: str, factors
         F.sum("weight").alias("unit_weight"),
         *(F.expr(f"sum(weight * {side}) / sum(weight) AS mean_{side}") for side in SIDES),
     )
-    deviations = (f"{side} - mean_{side} AS {side}" for side in SIDES)
-    return lookup(values, units, "unit").selectExpr("unit", "levels", "weight", "unit_weight", *deviations)
+    return lookup(values, units, "unit").withColumns({side: F.expr(f"{side} - mean_{side}") for side in SIDES})
 
 
 class _NormalEquations:
@@ -140,16 +143,17 @@ class _NormalEquations:
 class _Search:
     """The step lengths of conjugate gradients for one right-hand side."""
 
-    def __init__(self, side: str) -> None:
+    def __init__(self, side: str, noise: float) -> None:
         self.side = side
+        self.noise = noise
         self.error = self.length = 0.0
 
-    def advance(self, dots: dict[str, float], variation: float) -> list[str]:
+    def advance(self, dots: dict[str, float]) -> list[str]:
         """The expressions for the next state. A side that is solved to the last digit stands still."""
         side, error = self.side, dots[f"error_{self.side}"]
         momentum = error / self.error if self.length else 0.0
         curvature = dots[f"curvature_{side}"] - (momentum * error / self.length if self.length else 0.0)
-        moving = curvature > 0 and error > 1e-26 * variation
+        moving = curvature > 0 and error > self.noise
         self.error, self.length = error, error / curvature if moving else 0.0
         direction = f"(scaled_{side} + {momentum!r}D * direction_{side})"
         image = f"(product_{side} + {momentum!r}D * image_{side})"
