@@ -23,7 +23,10 @@ def dish_name(name: Column) -> Column:
 def order_items(orders: DataFrame) -> DataFrame:
     """One row per item, with its ``line_total``. An order without items keeps one row, with null item columns."""
     keys = ["order_id", "customer_id", "merchant_id"]
-    return orders.select(*keys, F.posexplode_outer("items").alias("item_index", "item")).selectExpr(
+    # Naming the fields, not the items, lets Spark skip the long notes in the files.
+    fields = ["name", "quantity", "unit_price"]
+    lists = orders.select(*keys, *(f"items.{field}" for field in fields))
+    return lists.select(*keys, F.posexplode_outer(F.arrays_zip(*fields)).alias("item_index", "item")).selectExpr(
         *keys,
         "item_index",
         "item.name AS item_name",
@@ -38,7 +41,6 @@ def reconcile_totals(orders: DataFrame) -> DataFrame:
 
     An order is ``unverifiable`` without a total, without items, or if an item lacks a quantity or price.
     """
-    # Naming the two fields, not the items, lets Spark skip the long notes in the files.
     lines = F.zip_with("items.quantity", "items.unit_price", lambda quantity, price: quantity * cents(price))
     itemised = F.aggregate(lines, F.lit(0).cast("long"), lambda subtotal, line: subtotal + line)
     difference = F.when(F.size("items.quantity") > 0, cents(F.col(AMOUNT)) - itemised)

@@ -17,8 +17,9 @@ from promolift.functions.dates import Period
 from promolift.functions.labels import in_arm, of_arm
 from promolift.functions.money import format_percent, format_reais
 from promolift.operators.inference import RATES, compare_means, proportion_test
-from promolift.operators.joins import HotKeys, lookup
+from promolift.operators.joins import HotKeys, fan_out, fits_broadcast, lookup
 from promolift.operators.shaping import named, padded, stacked, sum_or_zero, union_all
+from promolift.sources.storage import materialize
 
 
 def enrich_orders(
@@ -33,20 +34,23 @@ def enrich_orders(
     ``merchant_`` or ``consumer_``. Leave out a register whose columns are not needed.
     """
     columns = [*orders.columns, "is_target"]
-    accounts = assignments.select("customer_id", "is_target").dropna(subset="customer_id")
-    wide = orders
+    arms = assignments.select("customer_id", "is_target")
+    wide, hot = orders, HotKeys(orders, "customer_id")
     if merchants is not None:
         merchants = merchants.withColumnsRenamed({"id": "merchant_id", "created_at": "merchant_created_at"})
-        wide = lookup(wide, merchants, "merchant_id")
         columns += merchants.drop("merchant_id").columns
+        wide = lookup(wide, merchants, "merchant_id")
     if consumers is not None:
         clashes = {name: f"consumer_{name}" for name in ("created_at", "customer_name")}
         consumers = consumers.withColumnsRenamed(clashes)
-        # Merging the two customer tables first spares the wide order rows a shuffle.
-        unlisted = lookup(consumers, accounts.select("customer_id").distinct(), "customer_id", how="left_anti")
-        accounts = union_all([lookup(accounts, consumers, "customer_id"), unlisted])
         columns += consumers.drop("customer_id").columns
-    return lookup(wide, accounts, "customer_id", hot=HotKeys(orders, "customer_id")).select(*columns)
+        if fits_broadcast(consumers) or fits_broadcast(arms):
+            wide = lookup(wide, consumers, "customer_id", hot=hot)
+        else:
+            # Merging the two customer tables first spares the wide order rows their second shuffle.
+            unlisted = consumers.join(arms.select("customer_id").distinct(), "customer_id", "left_anti")
+            arms = materialize(union_all([lookup(arms, consumers, "customer_id"), unlisted]))
+    return fan_out(wide, arms, "customer_id", hot).select(*columns)
 
 
 def customer_metrics(orders: DataFrame, assignments: DataFrame) -> DataFrame:

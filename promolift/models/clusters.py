@@ -14,18 +14,21 @@ from promolift.analysis.profiles import AMOUNT
 from promolift.campaign import DEFAULT_CAMPAIGN, Campaign
 from promolift.functions.dates import days_before
 from promolift.operators.scaling import standardized
+from promolift.sources.storage import cached
 
 # The points are partitioned by their number, not by the cluster's size, so a seed means the same anywhere.
-POINTS_PER_PARTITION = 500_000
+POINTS_PER_PARTITION = 25_000
+MAX_PARTITIONS = 20_000
+# The search ends once no centre moves by more than this many standard deviations.
+SETTLED = 0.01
 
 
 def customer_clusters(
-    orders: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN, clusters: int = 5, restarts: int = 3
+    orders: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN, clusters: int = 5, seed: int = 0
 ) -> DataFrame:
     """Cluster the customers by k-means on their log order count, log ticket and recency before the campaign.
 
-    Only orders with a positive amount count. The tightest of ``restarts`` runs is kept, and its clusters
-    are numbered from 0 by rising order count.
+    Only orders with a positive amount count. The clusters are numbered from 0 by rising order count.
     """
     buyers = profiles.order_totals(orders.where(F.col(AMOUNT) > 0), earlier=campaign.before).select(
         "customer_id",
@@ -35,23 +38,16 @@ def customer_clusters(
     )
     traits = {"frequency": F.log("order_count"), "ticket": F.log("avg_ticket"), "recency": F.col("recency_days")}
     points, size = standardized(buyers, traits)
-    centres = _best_centres(points, list(traits), size, clusters, restarts) if size else [[0.0] * len(traits)]
+    centres = _centres(points, list(traits), size, clusters, seed) if size else [[0.0] * len(traits)]
     return points.select(*buyers.columns, _nearest(list(traits), centres).alias("cluster_id"))
 
 
-def _best_centres(points: DataFrame, traits: list[str], size: int, clusters: int, restarts: int) -> list[list[float]]:
-    vectors = (
-        points.repartition(math.ceil(size / POINTS_PER_PARTITION), "customer_id")
-        .sortWithinPartitions("customer_id")
-        .select(array_to_vector(F.array(*traits)).alias("features"))
-        .persist()
-    )
-    try:
-        models = [KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3).fit(vectors) for seed in range(restarts)]
-    finally:
-        vectors.unpersist()
-    best = min(models, key=lambda model: round(model.summary.trainingCost / size, 9))
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+def _centres(points: DataFrame, traits: list[str], size: int, clusters: int, seed: int) -> list[list[float]]:
+    partitions = min(math.ceil(size / POINTS_PER_PARTITION), MAX_PARTITIONS)
+    ordered = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+    with cached(ordered.select(array_to_vector(F.array(*traits)).alias("features"))) as vectors:
+        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=SETTLED).fit(vectors)
+    return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
 def _nearest(traits: list[str], centres: list[list[float]]) -> Column:

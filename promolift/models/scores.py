@@ -128,7 +128,7 @@ def _history_traits(cutoff: date) -> dict[str, Column]:
         "log_orders": F.log1p("earlier_orders"),
         "log_idle_days": F.log1p(days_before(cutoff, "earlier_last_at")),
         "idle_months": days_before(cutoff, "earlier_last_at") / 30,
-        "log_ticket": _log_amount(F.col("earlier_ticket")),
+        "log_ticket": _log_amount(F.expr("try_divide(earlier_cents, 100 * earlier_priced)")),
     }
 
 

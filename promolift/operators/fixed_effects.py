@@ -1,8 +1,8 @@
 """Least squares with several sets of fixed effects, each too large to hold on one machine.
 
-The first factor is removed exactly, by subtracting its means. The effects of the other factors' levels then
-solve a sparse linear system, by conjugate gradients with a diagonal preconditioner. The matrix and all
-vectors are tables, and a matrix product is a join and a sum; only a few dot products are fetched.
+The first factor, the unit, is removed exactly by subtracting its means. The effects of the other factors'
+levels then solve a sparse linear system, by conjugate gradients with a diagonal preconditioner. The matrix
+and all vectors are tables, and a matrix product is a join and a sum; only a few dot products are fetched.
 
 The iteration is arranged after Chronopoulos and Gear (1989), so that each step takes a single write. It runs
 for the regressor and the outcome at once, which makes the slope's error the product of their two errors.
@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolift.operators.joins import HotKeys, lookup
-from promolift.operators.shaping import union_all
-from promolift.sources.storage import materialize, materialize_measured
+from promolift.operators.shaping import named, union_all
+from promolift.sources.storage import cached, materialize, materialize_measured
 
 # The two right-hand sides: the regressor and the outcome.
 SIDES = ("x", "y")
@@ -34,7 +34,7 @@ def absorbed_slope(
     weight: str,
     factors: Sequence[str],
     tolerance: float = 1e-11,
-    max_steps: int = 10_000,
+    max_steps: int = 1_000,
 ) -> float | None:
     """The weighted least-squares slope of ``outcome`` on ``regressor``, with a constant per factor level.
 
@@ -54,29 +54,23 @@ def absorbed_slope(
     if raw["xx"] is None or raw["xx"] <= raw["noise_x"]:
         return None
     system = _NormalEquations(centred)
-    dot_products = {}
-    for side in SIDES:
-        dot_products[f"error_{side}"] = F.expr(f"sum(residual_{side} * scaled_{side})")
-        dot_products[f"curvature_{side}"] = F.expr(f"sum(product_{side} * scaled_{side})")
-        dot_products[f"explained_{side}"] = F.expr(f"sum(goal * solution_{side} + solution_x * residual_{side})")
-
     state, searches = system.starting_state(), [_Search(side, raw[f"noise_{side}"]) for side in SIDES]
-    for _ in range(max_steps):
-        state, measured = materialize_measured(system.with_product(state), **dot_products)
-        dots = {name: value or 0.0 for name, value in measured.items()}
-        unexplained = raw["xx"] - dots["explained_x"]
-        if unexplained <= COLLINEAR * raw["xx"]:
-            return None
-        variation = {"x": unexplained, "y": raw["yy"]}
-        if all(dots[f"error_{side}"] <= tolerance * variation[side] + raw[f"noise_{side}"] for side in SIDES):
-            return (raw["xy"] - dots["explained_y"]) / unexplained
-        updates = [update for search in searches for update in search.advance(dots)]
-        state = state.selectExpr("level", "diagonal", "goal", *updates)
+    with cached(system.ordinary_links):
+        for _ in range(max_steps):
+            state, dots = _stored_with_dot_products(system.with_product(state))
+            unexplained = raw["xx"] - dots["explained_x"]
+            if unexplained <= COLLINEAR * raw["xx"]:
+                return None
+            variation = {"x": unexplained, "y": raw["yy"]}
+            if all(dots[f"error_{side}"] <= tolerance * variation[side] + raw[f"noise_{side}"] for side in SIDES):
+                return (raw["xy"] - dots["explained_y"]) / unexplained
+            updates = [update for search in searches for update in search.advance(dots)]
+            state = state.selectExpr("level", "diagonal", "goal", *updates)
     raise RuntimeError(f"the fixed effects did not converge in {max_steps} steps")
 
 
 def _centred(rows: DataFrame, outcome: str, regressor: str, weight: str, factors: Sequence[str]) -> DataFrame:
-    """The rows with the means of their ``unit``, the first factor, removed, and their other ``levels`` listed."""
+    """The rows with the means of their ``unit`` removed, and the ``levels`` of their other factors listed."""
     unit, *others = factors
     levels = ", ".join(f"'{index}:' || string({factor})" for index, factor in enumerate(others))
     values = rows.selectExpr(
@@ -93,8 +87,23 @@ def _centred(rows: DataFrame, outcome: str, regressor: str, weight: str, factors
     return lookup(values, units, "unit").withColumns({side: F.expr(f"{side} - mean_{side}") for side in SIDES})
 
 
+def _stored_with_dot_products(state: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Store a state, and measure each side's error, curvature and the covariation with x it explains."""
+    products = {}
+    for side in SIDES:
+        products[f"error_{side}"] = f"residual_{side} * scaled_{side}"
+        products[f"curvature_{side}"] = f"product_{side} * scaled_{side}"
+        products[f"explained_{side}"] = f"goal * solution_{side} + solution_x * residual_{side}"
+    sums = {name: F.expr(f"coalesce(sum({product}), 0D)") for name, product in products.items()}
+    return materialize_measured(state, **sums)
+
+
 class _NormalEquations:
-    """The system for the levels' effects: how much weight two levels share, less what the units explain."""
+    """The system for the levels' effects: how much weight two levels share, less what the units explain.
+
+    ``overlaps`` holds the first part. The second would pair all the levels of a unit, so it is never
+    formed: a vector is passed along the ``links`` from the levels to the units, and back.
+    """
 
     def __init__(self, centred: DataFrame) -> None:
         by_level = centred.withColumn("level", F.explode("levels"))
@@ -109,6 +118,9 @@ class _NormalEquations:
         self.overlaps = materialize(partnered.groupBy("level", "partner").agg(F.sum("weight").alias("weight")))
         self.hot_units, self.hot_levels = HotKeys(self.links, "unit"), HotKeys(self.links, "level")
         self.hot_overlaps = HotKeys(self.overlaps, "level")
+        # Laid out by unit once, these are not shuffled again as long as the vector can be broadcast.
+        ordinary = self.links.where(~self.hot_units.is_hot()).drop(*SIDES)
+        self.ordinary_links = ordinary.repartition("unit").sortWithinPartitions("unit")
 
     def starting_state(self) -> DataFrame:
         """All effects at zero. A level that the units absorb entirely needs none."""
@@ -118,27 +130,34 @@ class _NormalEquations:
             *(F.sum(side).alias(f"residual_{side}") for side in SIDES),
         )
         zeros = (f"0D AS {vector}_{side}" for side in SIDES for vector in ("direction", "image", "solution"))
-        return sums.where("diagonal > 0").selectExpr("*", *zeros)
+        return materialize(sums.where("diagonal > 0").selectExpr("*", *zeros))
 
     def with_product(self, state: DataFrame) -> DataFrame:
         """Add ``scaled_*``, the preconditioned residuals, and ``product_*``, the matrix times those."""
         state = state.selectExpr("*", *(f"residual_{side} / diagonal AS scaled_{side}" for side in SIDES))
         vector = state.select("level", *(f"scaled_{side}" for side in SIDES))
-        unit_means = (
-            lookup(self.links, vector, "level", how="inner", hot=self.hot_levels)
-            .groupBy("unit")
-            .agg(*(F.expr(f"sum(share * scaled_{side}) AS mean_{side}") for side in SIDES))
-        )
         shared = lookup(self.overlaps, vector, "level", how="inner", hot=self.hot_overlaps).selectExpr(
             "partner AS level", *(f"weight * scaled_{side} AS product_{side}" for side in SIDES)
         )
-        absorbed = lookup(self.links, unit_means, "unit", how="inner", hot=self.hot_units).selectExpr(
+        absorbed = self._links_with_unit_means(vector).selectExpr(
             "level", *(f"-weight * mean_{side} AS product_{side}" for side in SIDES)
         )
         terms = union_all([state, shared, absorbed])
         sums = (F.expr(f"sum({name}) AS {name}") for name in terms.columns if name != "level")
         return terms.groupBy("level").agg(*sums).where("diagonal IS NOT NULL")
 
+    def _links_with_unit_means(self, vector: DataFrame) -> DataFrame:
+        """Each link with its unit's mean of the vector: by a window, or for a hot unit by a sum joined back."""
+        means = {f"mean_{side}": F.expr(f"sum(share * scaled_{side})") for side in SIDES}
+        ordinary = lookup(self.ordinary_links, vector, "level", how="inner", hot=self.hot_levels)
+        ordinary = ordinary.withColumns({name: mean.over(Window.partitionBy("unit")) for name, mean in means.items()})
+        if not self.hot_units.parts:
+            return ordinary
+        hot = self.links.where(self.hot_units.is_hot())
+        totals = lookup(hot, vector, "level", how="inner", hot=self.hot_levels).groupBy("unit").agg(*named(**means))
+        # One row per hot unit, and those are limited in number.
+        return union_all([ordinary, hot.join(F.broadcast(totals), "unit")])
+
 
 class _Search:
     """The step lengths of conjugate gradients for one right-hand side."""

@@ -23,12 +23,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the session splits a shuffle."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 class HotKeys:
-    """The values of a join key that are too frequent for one task. They are looked for once, when needed."""
+    """The values of a key that are too frequent for one task. They are looked for once, when needed."""
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
         self.keys = keys
         self._rows = rows
+        self._digest = f"xxhash64({', '.join(keys)})"
 
     @cached_property
     def parts(self) -> dict[int, int]:
@@ -37,17 +43,19 @@ class HotKeys:
         if fits_broadcast(keys):
             return {}
         per_part = ROWS_PER_PART * PROBE_FRACTION
-        counts = keys.sample(PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*self.keys)).count()
+        counts = keys.sample(PROBE_FRACTION, seed=0).groupBy(F.expr(self._digest)).count()
         hottest = counts.where(F.col("count") > per_part).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        tasks = keys.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-        return {digest: min(math.ceil(count / per_part), 4 * tasks) for digest, count in hottest}
+        most_parts = 4 * shuffle_partitions(keys)
+        return {digest: min(math.ceil(count / per_part), most_parts) for digest, count in hottest}
+
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of the hot ones; never null."""
+        return F.expr(f"{self._digest} IN ({', '.join(f'{key}L' for key in self.parts)})" if self.parts else "false")
 
     def part_count(self) -> Column:
         """The number of parts for a row's key: 1 unless the key is hot."""
-        digest = f"xxhash64({', '.join(self.keys)})"
-        hot = ", ".join(f"{key}L" for key in self.parts)
         counts = ", ".join(f"{key}L, {count}" for key, count in self.parts.items())
-        return F.expr(f"if({digest} IN ({hot}), map({counts})[{digest}], 1)")
+        return F.when(self.is_hot(), F.expr(f"map({counts})[{self._digest}]")).otherwise(1)
 
 
 def lookup(
@@ -58,6 +66,7 @@ def lookup(
     A dimension within the broadcast threshold is broadcast. Otherwise both sides are shuffled: the facts
     of each hot key are split into parts, and the dimension rows of that key go to every part. Adaptive
     execution cannot be left to do this, as it does not split a join whose other side is an aggregate.
+    The dimension should have few rows per key; if it may have many, use ``fan_out``.
 
     Args:
         how: "left", "inner", "left_semi" or "left_anti".
@@ -76,3 +85,19 @@ def lookup(
     split = facts.withColumn("_part", F.spark_partition_id() % hot.part_count())
     copied = dimension.withColumn("_part", F.explode(F.sequence(F.lit(0), hot.part_count() - 1)))
     return split.join(copied, [*keys, "_part"], how).drop("_part")
+
+
+def fan_out(facts: DataFrame, partners: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
+    """A left ``lookup`` in which the hot key may be on either side.
+
+    For a key that is hot among the partners, the sides swap roles. Such a key is sure to find a partner,
+    so an inner join loses none of its facts.
+    """
+    partners = partners.dropna(subset=key)
+    crowded = HotKeys(partners, key)
+    is_crowded = crowded.is_hot()
+    joined = lookup(facts.where(~is_crowded), partners.where(~is_crowded), key, hot=hot)
+    if not crowded.parts:
+        return joined
+    swapped = lookup(partners.where(is_crowded), facts.where(is_crowded), key, how="inner", hot=crowded)
+    return joined.unionByName(swapped)

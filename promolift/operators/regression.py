@@ -78,9 +78,9 @@ class Logistic:
     weights: Mapping[str, float]
 
     def probability(self, features: Mapping[str, Column]) -> Column:
-        """The probability of a true label. Nine decimals hide the noise of summing in another order."""
+        """The probability of a true label."""
         terms = (_numeric(features[name]) * weight for name, weight in self.weights.items())
-        return F.round(1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))), 9)
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
 def fit_logistic(rows: DataFrame, label: Column, features: Mapping[str, Column]) -> Logistic:
@@ -101,7 +101,8 @@ def fit_logistic(rows: DataFrame, label: Column, features: Mapping[str, Column])
         return Logistic(math.log((hits + 0.5) / (size - hits + 0.5)), {})
     examples = data.select(F.col("_label").alias("label"), array_to_vector(F.array(*varied)).alias("features"))
     model = GeneralizedLinearRegression(family="binomial", regParam=1 / size).fit(examples)
-    return Logistic(model.intercept, dict(zip(varied, model.coefficients.toArray().tolist())))
+    # The last digits depend on the order in which tasks finish. Without them, reruns score exactly alike.
+    return Logistic(round(model.intercept, 6), dict(zip(varied, model.coefficients.toArray().round(6).tolist())))
 
 
 def _numeric(feature: Column) -> Column:

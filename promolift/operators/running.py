@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promolift.operators.joins import HotKeys, shuffle_partitions
 from promolift.sources.storage import materialize
 
 
@@ -64,7 +65,13 @@ def running(
     group = list(by) or ["_everyone"]
     # The input partition breaks ties, so even a run of identical rows can be cut.
     marked = rows.withColumns({"_origin": F.spark_partition_id(), "_everyone": F.lit(True)})
-    sliced = marked.repartitionByRange(*by, *order, "_origin").withColumn("_slice", F.spark_partition_id())
+    sliced = (
+        marked.repartitionByRange(*by, *order, "_origin")
+        .withColumn("_slice", F.spark_partition_id())
+        .drop("_origin")
+        # The window would otherwise hash the slices, and put several of a large group into one task.
+        .repartitionById(shuffle_partitions(rows), "_slice")
+    )
 
     window = Window.partitionBy("_slice", *by).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -79,7 +86,7 @@ def running(
             corrected[f"{name}_overall"] = fold.merge(fold.merge(before, after), F.col(f"{name}_overall"))
 
     wanted = F.lit(True) if keep is None else keep
-    scanned = materialize(sliced.drop("_origin").withColumns(local).where(wanted | F.col("_closes")))
+    scanned = materialize(sliced.withColumns(local).where(wanted | F.col("_closes")))
     # Two rows per shuffle partition at most, whatever the size of the input.
     edges = F.broadcast(_edge_corrections(scanned, group, folds))
     on_edge = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_edge_{key}")) for key in ["_slice", *group]))
@@ -134,7 +141,8 @@ def as_of(
     """Add to each probe the folds over the events that have its key and happened at or before its time.
 
     Probes and events are merged into one timeline and never paired, so the work is linear even for a key
-    with many of both. A fold is null where no event qualifies; null keys and times match nothing.
+    with many of both. Ordinary keys take a single shuffle and a window; only the hot ones are sliced.
+    A fold is null where no event qualifies. Null keys and times match nothing.
 
     Args:
         by: The key column of both tables.
@@ -157,5 +165,11 @@ def as_of(
     ]
     timeline = asking.unionByName(happening, allowMissingColumns=True)
     over_events = {name: fold._replace(column=f"_event_{name}") for name, fold in folds.items()}
-    answered = running(timeline, order, over_events, [by], keep=is_probe)
+    so_far = Window.partitionBy(by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    windowed = {name: fold.aggregate(fold.column).over(so_far) for name, fold in over_events.items()}
+
+    hot = HotKeys(timeline, by)
+    answered = timeline.where(~hot.is_hot()).withColumns(windowed).where(is_probe)
+    if hot.parts:
+        answered = answered.unionByName(running(timeline.where(hot.is_hot()), order, over_events, [by], keep=is_probe))
     return answered.select(by, "_probe.*", *folds).select(*probes.columns, *folds)

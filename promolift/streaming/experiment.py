@@ -14,9 +14,9 @@ from promolift.operators.merging import latest_per_key
 from promolift.operators.shaping import named, union_all
 from promolift.operators.summaries import pool, side_by_side, summarize
 from promolift.sources.outputs import Outputs
-from promolift.sources.storage import materialize
+from promolift.sources.storage import cached, materialize
 from promolift.streaming.accumulating import AccumulatingTable
-from promolift.streaming.live_table import LiveTable, cached
+from promolift.streaming.live_table import LiveTable
 
 
 class DailyArmKpis(LiveTable):

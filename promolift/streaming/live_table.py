@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -50,16 +48,6 @@ class LiveTable(ABC):
         return self.read()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows at hand while several outputs are made from them. The lineage stays intact."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def replay(rows: DataFrame, deliveries: VersionedTable, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a live table from history.
 

@@ -15,8 +15,9 @@ from promolift.operators.shaping import named
 from promolift.sources.ingest import EXPORTS
 from promolift.sources.outputs import Outputs
 from promolift.sources.schemas import ORDERS
+from promolift.sources.storage import cached
 from promolift.streaming.accumulating import AccumulatingTable
-from promolift.streaming.live_table import LiveTable, cached
+from promolift.streaming.live_table import LiveTable
 
 
 class CurrentOrders(LiveTable):
