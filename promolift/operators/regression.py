@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,44 +30,67 @@ def least_squares(rows: DataFrame, outcome: Column, terms: Mapping[str, Column])
     normal equations and a second the errors. All estimates are null if the terms are linearly dependent
     or there are no more rows than coefficients.
     """
-    names, size = list(terms), len(terms) + 1
-    data = materialize(rows.select(*(v.cast("double").alias(k) for k, v in {**terms, "_outcome": outcome}.items())))
-    covariances = ", ".join(f"covar_pop({a}, {b})" for a in data.columns for b in data.columns)
-    sums = data.selectExpr(
-        "count(*) AS n",
-        f"{' AND '.join(f'min({name}) < max({name})' for name in names)} AS varied",
-        f"array({', '.join(f'avg({name})' for name in data.columns)}) AS means",
-        f"array({covariances}) AS covariances",
-    ).first()
-    covariance = np.array(sums.covariances, dtype=float).reshape(size, size)
-    precision = _inverse(covariance[:-1, :-1]) if sums.n > size and sums.varied else None
-    if precision is None:
+    columns = {**terms, "_outcome": outcome}
+    data = materialize(rows.select(*(column.cast("double").alias(name) for name, column in columns.items())))
+    fit = _fit_line(data, list(terms))
+    if fit is None:
         unknown = data.limit(0).select(*(F.lit(None).cast("double").alias(name) for name in ESTIMATES))
-        return padded(unknown, term=["intercept", *names]).select("term", *ESTIMATES)
-
-    centre, slopes = np.array(sums.means[:-1]), precision @ covariance[:-1, -1]
-
-    def linear(constant: float, weights: np.ndarray) -> Column:
-        parts = (f"{weight!r}D * ({name} - {mean!r}D)" for name, mean, weight in zip(names, sums.means, weights.tolist()))
-        return F.expr(f"{constant!r}D + {' + '.join(parts)}")
+        return padded(unknown, term=["intercept", *terms]).select("term", *ESTIMATES)
 
-    # Each coefficient is the mean of the outcomes times a linear function of the terms: their influence.
-    fitted = {"intercept": (sums.means[-1] - centre @ slopes, linear(1.0, -centre @ precision))}
-    fitted |= {name: (slope, linear(0.0, row)) for name, slope, row in zip(names, slopes, precision)}
-    residual = F.col("_outcome") - linear(sums.means[-1], slopes)
+    residual = F.col("_outcome") - fit.linear(fit.level, fit.slopes)
     imperfect = F.sum(residual**2) > PERFECT_FIT * F.sum(F.col("_outcome") ** 2)
-    scale = imperfect.cast("int") / (float(sums.n) * (sums.n - size))
-    errors = {term: F.sqrt(F.sum((influence * residual) ** 2) * scale) for term, (_, influence) in fitted.items()}
-    cases = {term: {"coefficient": F.lit(float(value)), "std_error": F.col(term)} for term, (value, _) in fitted.items()}
+    scale = imperfect.cast("int") / (float(fit.size) * (fit.size - len(terms) - 1))
+    errors, cases = {}, {}
+    for term, coefficient, influence in fit.estimates():
+        errors[term] = F.sqrt(F.sum((influence * residual) ** 2) * scale)
+        cases[term] = {"coefficient": F.lit(coefficient), "std_error": F.col(term)}
     estimates = data.agg(*named(**errors)).select(stacked("term", cases))
     return estimates.withColumn("z_stat", F.try_divide("coefficient", "std_error"))
 
 
-def _inverse(covariance: np.ndarray) -> np.ndarray | None:
-    """The inverse of a covariance matrix, or None if it is singular whatever the units of its terms."""
-    units = np.outer(np.sqrt(covariance.diagonal()), np.sqrt(covariance.diagonal()))
-    correlation = covariance / units
-    return np.linalg.inv(correlation) / units if np.linalg.eigvalsh(correlation).min() > DEPENDENT else None
+@dataclass(frozen=True)
+class _Line:
+    """A fitted line, which has the height ``level`` at ``centre``, the means of the terms."""
+
+    terms: list[str]
+    size: int
+    centre: np.ndarray
+    level: float
+    slopes: np.ndarray
+    inverse_covariance: np.ndarray
+
+    def linear(self, constant: float, weights: np.ndarray) -> Column:
+        """A linear function of a row's distance from the centre."""
+        parts = zip(self.terms, self.centre.tolist(), weights.tolist())
+        return sum(((F.col(term) - mean) * weight for term, mean, weight in parts), F.lit(constant))
+
+    def estimates(self) -> Iterator[tuple[str, float, Column]]:
+        """Each term, its coefficient and a row's influence: the coefficient is the mean of outcome * influence."""
+        intercept = self.level - float(self.centre @ self.slopes)
+        yield "intercept", intercept, self.linear(1.0, -self.centre @ self.inverse_covariance)
+        for term, slope, weights in zip(self.terms, self.slopes.tolist(), self.inverse_covariance):
+            yield term, slope, self.linear(0.0, weights)
+
+
+def _fit_line(data: DataFrame, terms: list[str]) -> _Line | None:
+    """Solve for the last column of ``data`` on the ``terms`` before it; None if they do not determine a line."""
+    sums = data.selectExpr(
+        "count(*) AS size",
+        f"{' AND '.join(f'min({term}) < max({term})' for term in terms)} AS varied",
+        f"array({', '.join(f'avg({name})' for name in data.columns)}) AS means",
+        f"array({', '.join(f'covar_pop({a}, {b})' for a in terms for b in data.columns)}) AS covariances",
+    ).first()
+    if sums.size <= len(terms) + 1 or not sums.varied:
+        return None
+    covariances = np.array(sums.covariances).reshape(len(terms), -1)
+    # As correlations, the terms' units play no part in whether they count as dependent.
+    deviations = np.sqrt(covariances.diagonal())
+    units = np.outer(deviations, deviations)
+    correlation = covariances[:, :-1] / units
+    if np.linalg.eigvalsh(correlation).min() <= DEPENDENT:
+        return None
+    inverse = np.linalg.inv(correlation) / units
+    return _Line(terms, sums.size, np.array(sums.means[:-1]), sums.means[-1], inverse @ covariances[:, -1], inverse)
 
 
 @dataclass(frozen=True)
@@ -90,7 +113,8 @@ def fit_logistic(rows: DataFrame, label: Column, features: Mapping[str, Column])
     them finite when the classes are separable, and fades as the rows grow. Without both labels, or without
     a feature that varies, the model gives everyone the smoothed base rate.
     """
-    data = rows.select(label.cast("double").alias("_label"), *(_numeric(v).alias(k) for k, v in features.items()))
+    numeric = (_numeric(feature).alias(name) for name, feature in features.items())
+    data = rows.select(label.cast("double").alias("_label"), *numeric)
     seen = data.selectExpr(
         "count(*) AS _rows",
         "count_if(_label = 1) AS _hits",

@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from promolift.operators.joins import shuffle_partitions
 from promolift.operators.running import Fold, running, total
 
 BLOCK_ROWS = 8_192
@@ -38,16 +39,19 @@ def bootstrap_means(rows: DataFrame, values: Sequence[str], key: str, by: str, d
     Draws count from 1, and draw ``OBSERVED`` is the group itself. ``key`` must identify a row.
     """
 
-    def resample(block):
-        numbers = block.sort_values("_row")[list(values)].to_numpy(dtype=float)
-        random, picks = _picks_in_block(block, np.full(draws, block["_row_overall"].iat[0]), seed, _with_replacement)
-        sums = [numbers.take(random.integers(len(numbers), size=count), axis=0).sum(axis=0) for count in picks]
-        means = pd.DataFrame([numbers.sum(axis=0), *sums], columns=values) / block["_row_overall"].iat[0]
-        return means.assign(**{by: block[by].iat[0], "draw": range(draws + 1)})
+    def resample(block: pd.DataFrame) -> pd.DataFrame:
+        numbers, group_size = block.sort_values("_row")[list(values)].to_numpy(float), block["_row_overall"].iat[0]
+        random, picks = _picks_in_block(block, np.full(draws, group_size), seed, _with_replacement)
+        sums = [numbers.sum(axis=0)]
+        for count in picks:
+            times_picked = np.bincount(random.integers(len(numbers), size=count), minlength=len(numbers))
+            sums.append(np.einsum("i,ij->j", times_picked.astype(float), numbers))
+        shares = pd.DataFrame(np.array(sums) / group_size, columns=values)
+        return shares.assign(**{by: block[by].iat[0]}, draw=range(draws + 1))
 
     schema = f"{by} {dict(rows.dtypes)[by]}, draw int, {', '.join(f'{value} double' for value in values)}"
-    shares = _blocks(rows.select(by, key, *values), key, by).applyInPandas(resample, schema)
-    return shares.groupBy(by, "draw").agg(*(F.sum(value).alias(value) for value in values))
+    per_block = _blocks(rows.select(by, key, *values), key, by).applyInPandas(resample, schema)
+    return per_block.groupBy(by, "draw").agg(*(F.sum(value).alias(value) for value in values))
 
 
 def relabelled_means(
@@ -59,10 +63,11 @@ def relabelled_means(
     ``chosen_n``, ``chosen_mean``, ``other_n`` and ``other_mean``. ``key`` must identify a row.
     """
 
-    def relabel(block):
-        numbers = block.sort_values("_row")[value].to_numpy(dtype=float)
-        really_chosen = block[value][block["_chosen"] == 1]
-        random, picks = _picks_in_block(block, np.full(draws, block["_picks_overall"].iat[0]), seed, _without_replacement)
+    def relabel(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("_row")
+        numbers, subset_size = block[value].to_numpy(float), block["_picks_overall"].iat[0]
+        really_chosen = numbers[block["_chosen"] == 1]
+        random, picks = _picks_in_block(block, np.full(draws, subset_size), seed, _without_replacement)
         sums = [random.choice(numbers, count, replace=False, shuffle=False).sum() for count in picks]
         subsets = pd.DataFrame({"picked": [len(really_chosen), *picks], "picked_sum": [really_chosen.sum(), *sums]})
         return subsets.assign(**{by: block[by].iat[0]}, draw=range(draws + 1), size=len(numbers), sum=numbers.sum())
@@ -84,9 +89,12 @@ def relabelled_means(
 
 def _blocks(rows: DataFrame, key: str, by: str, **group_totals: Fold) -> GroupedData:
     """The rows of each group in the order of ``key``, grouped into blocks that know their group's totals."""
-    counted = running(rows.withColumn("_one", F.lit(1)), [key], {"_row": total("_one"), **group_totals}, [by], True)
+    folds = {"_row": total("_one"), **group_totals}
+    counted = running(rows.withColumn("_one", F.lit(1)), [key], folds, [by], overall=True)
     block = {"_block": F.expr(f"(_row - 1) div {BLOCK_ROWS}"), "_stream": F.shiftrightunsigned(F.xxhash64(by), 1)}
-    return counted.withColumns(block).drop(key).groupBy(by, "_block")
+    # A block is small but takes long, so the partitions must not be merged by their size in bytes.
+    spread = counted.withColumns(block).drop(key).repartition(shuffle_partitions(rows), by, "_block")
+    return spread.groupBy(by, "_block")
 
 
 def _picks_in_block(

@@ -3,9 +3,12 @@ WITH {{profiles}},
 trials AS (
     SELECT o.offer_id, is_target, spend AS value
     FROM coupon_offers o JOIN member_profiles m
-        ON is_target = 'control' OR EXISTS (FROM coupons c WHERE c.offer_id = o.offer_id AND c.customer_id = m.customer_id)
+        ON is_target = 'control'
+        OR EXISTS (FROM coupons c WHERE c.offer_id = o.offer_id AND c.customer_id = m.customer_id)
+),
+moments AS (
+    SELECT offer_id, kind, amount, {{arm_moments}} FROM coupon_offers LEFT JOIN trials USING (offer_id) GROUP BY ALL
 ),
-moments AS (SELECT offer_id, kind, amount, {{arm_moments}} FROM coupon_offers LEFT JOIN trials USING (offer_id) GROUP BY ALL),
 {{welch}},
 granted AS (
     SELECT offer_id, sum(discount_amount) AS discount

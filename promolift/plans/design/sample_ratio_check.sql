@@ -3,7 +3,10 @@ sizes AS (
     SELECT if(grouping(signup) = 1, 'all', coalesce(signup, 'unknown')) AS cohort,
         count(*) FILTER (is_target = 'target') AS target_n, count(*) FILTER (is_target = 'control') AS control_n,
         nullif(count(*), 0)::DOUBLE AS n
-    FROM (SELECT *, year(timezone('UTC', created_at))::VARCHAR AS signup FROM members LEFT JOIN consumers USING (customer_id))
+    FROM (
+        SELECT *, year(timezone('UTC', created_at))::VARCHAR AS signup
+        FROM members LEFT JOIN consumers USING (customer_id)
+    )
     GROUP BY ROLLUP (signup)
 ),
 tested AS (

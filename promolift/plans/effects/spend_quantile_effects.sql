@@ -6,6 +6,7 @@ lists AS (
 )
 SELECT *, round(target_spend - control_spend, 4) AS effect
 FROM (
-    SELECT unnest([10, 25, 50, 75, 90, 95, 99]) AS pct, unnest(targets) AS target_spend, unnest(controls) AS control_spend
+    SELECT unnest([10, 25, 50, 75, 90, 95, 99]) AS pct,
+        unnest(targets) AS target_spend, unnest(controls) AS control_spend
     FROM lists
 )

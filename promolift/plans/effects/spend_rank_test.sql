@@ -13,6 +13,8 @@ sums AS (
         if(pairs > 0, sum(midrank) FILTER (treated) - target_n * (target_n + 1) / 2, NULL) AS u_stat
     FROM ranked
 ),
-tested AS (SELECT *, (u_stat - pairs / 2) / sqrt(pairs / 12 * nullif(n + 1 - ties / (n * (n - 1)), 0)) AS z_stat FROM sums)
+tested AS (
+    SELECT *, (u_stat - pairs / 2) / sqrt(pairs / 12 * nullif(n + 1 - ties / (n * (n - 1)), 0)) AS z_stat FROM sums
+)
 SELECT target_n, control_n, u_stat, u_stat / pairs AS win_rate, z_stat, {{normal_tail}} AS p_value, ks_distance
 FROM tested

@@ -6,7 +6,8 @@ localised AS (
 ),
 slots AS (
     SELECT isodow(wall_clock)::INT AS local_weekday, hour(wall_clock)::INT AS local_hour,
-        count(*) FILTER (is_target = 'target') AS target_orders, count(*) FILTER (is_target = 'control') AS control_orders
+        count(*) FILTER (is_target = 'target') AS target_orders,
+        count(*) FILTER (is_target = 'control') AS control_orders
     FROM localised
     GROUP BY ALL
 )

@@ -3,7 +3,8 @@ entrants AS (
     SELECT customer_id, is_target, min({{order_date}}) AS entered FROM member_orders WHERE {{in_campaign}} GROUP BY ALL
 ),
 spells AS (
-    SELECT is_target, min({{order_date}}) FILTER ({{order_date}} > entered AND order_created_at < {{as_of}}) AS returned,
+    SELECT is_target,
+        min({{order_date}}) FILTER ({{order_date}} > entered AND order_created_at < {{as_of}}) AS returned,
         (coalesce(returned, DATE '2019-02-28') - entered)::INT AS elapsed_days
     FROM entrants JOIN food_orders USING (customer_id)
     GROUP BY customer_id, is_target, entered

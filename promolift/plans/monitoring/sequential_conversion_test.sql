@@ -12,9 +12,10 @@ counts AS (
 ratios AS (
     SELECT as_of, target_hits / nullif(target_n, 0) AS target_rate, control_hits / nullif(control_n, 0) AS control_rate,
         target_rate * (1 - target_rate) / target_n + control_rate * (1 - control_rate) / control_n AS v,
-        if(v > 0, sqrt((v + 0.0025) / v) * exp(-0.0025 * pow(target_rate - control_rate, 2) / (2 * v * (v + 0.0025))), 1)
-            AS ratio
+        target_rate - control_rate AS d,
+        if(v > 0, sqrt((v + 0.0025) / v) * exp(-0.0025 * d * d / (2 * v * (v + 0.0025))), 1) AS ratio
     FROM counts
 )
-SELECT as_of, target_rate, control_rate, least(1, min(ratio) OVER (ORDER BY as_of)) AS p_value, p_value < 0.05 AS can_stop
+SELECT as_of, target_rate, control_rate, least(1, min(ratio) OVER (ORDER BY as_of)) AS p_value,
+    p_value < 0.05 AS can_stop
 FROM ratios

@@ -34,11 +34,11 @@ def redemptions(spark, *rows):
 
 def test_response_is_the_first_order_in_a_half_open_window(spark):
     sent = sends(spark, (1, "a", 1, 0), (2, "b", 1, 0), (3, "b", 1, 1), (4, "a", 1, None), (5, None, 1, 0))
-    placed = orders(
-        spark, ("early", "a", -1, 9.0), (None, "a", 0, 9.0), ("z", "a", 0, 9.0), ("edge", "b", 336, 9.0), ("n", None, 1, 9.0)
-    )
+    times = [("early", "a", -1), (None, "a", 0), ("z", "a", 0), ("edge", "b", 336), ("anonymous", None, 1)]
+    placed = orders(spark, *((*order, 9.0) for order in times))
     found = bag(coupons.responses(sent, placed), "coupon_id", "order_id", "response_seconds")
-    assert sorted(found.elements()) == [(1, "z", 0), (2, None, None), (3, "edge", 335 * 3600), (4, None, None), (5, None, None)]
+    expected = [(1, "z", 0), (2, None, None), (3, "edge", 335 * 3600), (4, None, None), (5, None, None)]
+    assert sorted(found.elements()) == expected
 
 
 def test_an_expired_later_coupon_does_not_hide_a_valid_earlier_one(spark):
@@ -89,7 +89,8 @@ def test_audit_flags(spark):
     }
     audit = coupons.audit_redemptions(redemptions(spark, *cases), sent, table(spark, "coupon_offers", *OFFERS), placed)
     rows = keyed(audit, "redemption_id")
-    assert [{flag for flag, value in rows[n].items() if value is True} for n in range(len(cases))] == list(cases.values())
+    raised = [{flag for flag, value in rows[n].items() if value is True} for n in range(len(cases))]
+    assert raised == list(cases.values())
 
 
 def test_an_overlong_offer_list_is_refused_not_cut(spark, monkeypatch):

@@ -50,9 +50,11 @@ def test_rolling_buyers_are_close_and_order_counts_exact(spark, busy_orders):
                 windows[day, arm_of(customer), True, None][customer] += 1
 
     orders = table(spark, "food_orders", f"{ORDER_COLUMNS} delivery_address_state", busy_orders)
-    found = keyed(monitoring.rolling_buyers(orders, assignments(spark, 8_000)), "as_of", "is_target", "all_states", "state")
-    assert {key: row["order_count"] for key, row in found.items()} == {key: seen.total() for key, seen in windows.items()}
-    assert all(found[key]["buyers"] == pytest.approx(len(seen), rel=0.04) for key, seen in windows.items())
+    estimates = monitoring.rolling_buyers(orders, assignments(spark, 8_000))
+    found = keyed(estimates, "as_of", "is_target", "all_states", "state")
+    assert found.keys() == windows.keys()
+    for key, seen in windows.items():
+        assert (found[key]["order_count"], found[key]["buyers"]) == (seen.total(), pytest.approx(len(seen), rel=0.04))
 
 
 def test_ticket_quantiles_are_close_in_rank(spark, busy_orders):
@@ -108,7 +110,8 @@ def test_bootstrap_interval_matches_a_plain_bootstrap_and_reruns_agree(spark, mo
 
 
 def test_bootstrap_interval_is_null_when_control_buys_nothing(spark):
-    intervals = robust.bootstrap_intervals(table(spark, "food_orders", ORDER_COLUMNS, [("1", DURING, 5.0)]), assignments(spark, 4))
+    orders = table(spark, "food_orders", ORDER_COLUMNS, [("1", DURING, 5.0)])
+    intervals = robust.bootstrap_intervals(orders, assignments(spark, 4))
     assert set(bag(intervals)) == {("order_count", None, None, None), ("spend", None, None, None)}
 
 
@@ -118,7 +121,8 @@ def test_permutation_test_matches_trying_every_relabelling(spark, monkeypatch):
     rows = [(str(n), DURING, ticket) for n, ticket in enumerate(tickets)] + [("11", DURING, None)]
     rows += [(str(n), when, amount) for n in range(12, 19) for when, amount in ((BEFORE, 10.0), (DURING, 0.1))]
     rows += [("19", BEFORE, 70.0), ("19", DURING, 80.0)]
-    found = keyed(robust.permutation_test(table(spark, "food_orders", ORDER_COLUMNS, rows), assignments(spark, 20)), "tier")
+    orders = table(spark, "food_orders", ORDER_COLUMNS, rows)
+    found = keyed(robust.permutation_test(orders, assignments(spark, 20)), "tier")
 
     gap = tickets[1::2].mean() - tickets[::2].mean()
     gaps = [tickets[list(chosen)].mean() - np.delete(tickets, chosen).mean() for chosen in combinations(range(11), 5)]

@@ -98,7 +98,9 @@ def test_crossing_the_labels_makes_a_segment_look_testable(spark, data):
 
 
 def test_crossing_millions_of_orders_of_one_customer_neither_builds_nor_overflows_the_cube(spark):
-    orders = spark.range(3_000_000).selectExpr("'a' AS customer_id", "'m' AS merchant_id", "10D + id % 2 AS order_total_amount")
+    orders = spark.range(3_000_000).selectExpr(
+        "'a' AS customer_id", "'m' AS merchant_id", "10D + id % 2 AS order_total_amount"
+    )
     registers = table(spark, "ab_assignments"), table(spark, "consumers"), table(spark, "merchants")
     kpis = only(segment_analysis.kpis(segment_analysis.summaries_crossed(orders, *registers)))
     assert kpis["priced_orders"] is None
@@ -109,7 +111,8 @@ def test_arm_samples_go_to_a_folder_each(spark, data, tmp_path):
     segments.export_arm_samples(spark, data, output_dir=tmp_path)
     folder = Outputs(spark, tmp_path).table("arm_samples").latest().folder
     for arm, customers in (("target", "abc"), ("control", "de")):
-        assert {row["customer_id"] for row in records(spark.read.parquet(f"{folder}/is_target={arm}"))} == set(customers)
+        sample = records(spark.read.parquet(f"{folder}/is_target={arm}"))
+        assert {row["customer_id"] for row in sample} == set(customers)
 
 
 def test_a_stopped_report_is_never_seen_and_a_rerun_completes_it(spark, data, tmp_path, monkeypatch):
@@ -119,8 +122,8 @@ def test_a_stopped_report_is_never_seen_and_a_rerun_completes_it(spark, data, tm
         report.campaign_report(spark, data, output_dir=tmp_path)
     assert reports.versions() == []
 
-    verdict = only(report.campaign_report(spark, data, output_dir=tmp_path).drop("ticket_p_value", "conversion_p_value"))
-    assert list(verdict.values()) == ["75.00%", "50.00%", "R$160.00", "R$40.00", "R$32.00", False]
+    verdict = report.campaign_report(spark, data, output_dir=tmp_path).drop("ticket_p_value", "conversion_p_value")
+    assert list(only(verdict).values()) == ["75.00%", "50.00%", "R$160.00", "R$40.00", "R$32.00", False]
     (version,) = reports.versions()
     assert {path.name for path in Path(version.folder).iterdir() if path.is_dir()} == {
         "input_shapes",

@@ -35,9 +35,10 @@ def test_welch_test_is_the_textbook_one_and_ignores_order_and_scale(spark, targe
     tests = welch_cases(spark, plain=(target, control), swapped=(control, target), scaled=scaled)
     a, b = (statistics.variance(sample) / len(sample) for sample in (target, control))
     t_stat = (statistics.mean(target) - statistics.mean(control)) / math.sqrt(a + b)
+    dof = (a + b) ** 2 / (a**2 / (len(target) - 1) + b**2 / (len(control) - 1))
     for name, sign in (("plain", 1), ("swapped", -1), ("scaled", 1)):
         assert tests[name]["t_stat"] == pytest.approx(sign * t_stat, abs=1e-9)
-        assert tests[name]["dof"] == pytest.approx((a + b) ** 2 / (a**2 / (len(target) - 1) + b**2 / (len(control) - 1)))
+        assert tests[name]["dof"] == pytest.approx(dof)
         assert tests[name]["p_value"] == pytest.approx(tests["plain"]["p_value"])
 
 

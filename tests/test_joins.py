@@ -27,7 +27,8 @@ def test_lookup_gives_the_rows_of_a_plain_join(any_size, how):
 
 
 def test_lookup_spreads_copies_and_nulls_over_several_tasks(huge):
-    facts, dimension = frame(huge, "k string, n int", FACTS).repartition(5), frame(huge, "k string, v string", DIMENSION)
+    facts = frame(huge, "k string, n int", FACTS).repartition(5)
+    dimension = frame(huge, "k string, v string", DIMENSION)
     assert sorted(HotKeys(facts, "k").parts.values()) == [5, 5]
     joined = lookup(facts, dimension, "k")
     assert "Broadcast" not in plan_of(joined)
@@ -56,7 +57,8 @@ def test_fan_out_spreads_a_key_that_is_hot_among_the_partners(huge):
 
 
 def test_one_row_per_key(spark):
-    rows = frame(spark, "k string, a int, b int", [("x", None, 1), ("x", 2, None), ("x", 2, 5), ("x", 3, 0), ("y", 1, 1)])
+    versions = [("x", None, 1), ("x", 2, None), ("x", 2, 5), ("x", 3, 0), ("y", 1, 1)]
+    rows = frame(spark, "k string, a int, b int", versions)
     assert set(bag(first_per_key(rows, "k", F.col("a"), F.col("b")))) == {("x", 2, 5, 4), ("y", 1, 1, 1)}
     assert set(bag(latest_per_key(rows, "k", "a", "b"))) == {("x", 3, 0), ("y", 1, 1)}
 

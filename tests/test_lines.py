@@ -86,7 +86,12 @@ def test_every_csv_line_is_accepted_skipped_or_rejected_for_a_reason(spark):
         "m,,,,,,12d,,,,": "bad_minimum_order_value",
     }
     assert reasons(spark, "merchants", expected) == expected
-    arms = {'"a","target"': None, "a,target ": "unknown_is_target", "a,": "unknown_is_target", ",control": "missing_customer_id"}
+    arms = {
+        '"a","target"': None,
+        "a,target ": "unknown_is_target",
+        "a,": "unknown_is_target",
+        ",control": "missing_customer_id",
+    }
     assert reasons(spark, "ab_assignments", arms) == arms
 
 

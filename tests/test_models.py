@@ -1,4 +1,4 @@
-"""Models are judged on customers they did not train on, and must not see the future."""
+"""Models are measured on customers they did not train on, and must not see the future."""
 
 from __future__ import annotations
 
@@ -48,7 +48,8 @@ def test_churn_risk_beats_recency_and_is_calibrated(large):
 
 
 def test_redemption_propensity_ranks_and_is_calibrated(large):
-    held = scores.redemption_propensity(large.sends, large.redemptions, large.offers, large.orders).where("held_out").toPandas()
+    scored = scores.redemption_propensity(large.sends, large.redemptions, large.offers, large.orders)
+    held = scored.where("held_out").toPandas()
     assert held.propensity.between(0, 1).all()
     assert area_under_curve(held.redeemed, held.propensity) > 0.62
     assert held.propensity.mean() == pytest.approx(held.redeemed.mean(), abs=0.03)
@@ -80,7 +81,8 @@ def test_propensity_ignores_orders_from_the_time_of_sending_on(small):
     last_sent = small.sends.groupBy("customer_id").agg(F.max("sent_at").alias("order_created_at"))
     with_more = small.orders.unionByName(last_sent, allowMissingColumns=True)
     first, second = (
-        scores.redemption_propensity(small.sends, small.redemptions, small.offers, orders) for orders in (small.orders, with_more)
+        scores.redemption_propensity(small.sends, small.redemptions, small.offers, orders)
+        for orders in (small.orders, with_more)
     )
     assert bag(first) == bag(second)
 
@@ -112,11 +114,13 @@ def test_matches_are_balanced(spark, large, tmp_path):
 
 def test_a_user_is_matched_with_the_most_similar_control(any_size):
     history = {"user": [50.0], "big user": [90.0] * 5, "idle": [50.0], "near": [52.0], "far": [9.0], "big": [80.0] * 4}
-    rows = [(name, NOVEMBER, amount) for name, amounts in history.items() for amount in amounts] + [("near", DECEMBER, 7.0)]
+    rows = [(name, NOVEMBER, amount) for name, amounts in history.items() for amount in amounts]
+    rows.append(("near", DECEMBER, 7.0))
     arms = [(name, "target" if name in ("user", "big user", "idle") else "control") for name in history]
     orders = table(any_size, "food_orders", ORDER_COLUMNS, rows)
     assignments = table(any_size, "ab_assignments", "customer_id is_target", arms)
-    redemptions = table(any_size, "coupon_redemptions", "customer_id", [("user",), ("user",), ("big user",), ("far",), (None,)])
+    redeemers = [("user",), ("user",), ("big user",), ("far",), (None,)]
+    redemptions = table(any_size, "coupon_redemptions", "customer_id", redeemers)
     matches = matching.match_redeemers(orders, assignments, redemptions)
     pairs = matches.selectExpr("customer_id", "match.customer_id AS match_id", "match.spend")
     assert bag(pairs) == {("user", "near", 7.0): 1, ("big user", "big", 0.0): 1}

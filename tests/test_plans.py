@@ -43,7 +43,9 @@ def test_orders_are_read_once_narrowly_and_without_python(spark, data_root, job,
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("job", [effects.member_scorecard, monitoring.cumulative_daily_lift, monitoring.local_hour_lift])
+@pytest.mark.parametrize(
+    "job", [effects.member_scorecard, monitoring.cumulative_daily_lift, monitoring.local_hour_lift]
+)
 def test_the_campaign_dates_reach_a_narrow_scan_at_any_size(any_size, data_root, job):
     (scan,) = order_scans(plan_of(job(any_size, data_root / "sf0.001")))
     assert "GreaterThanOrEqual(order_created_at" in scan and "LessThan(order_created_at" in scan

@@ -29,7 +29,8 @@ def test_running_folds_match_a_plain_scan(any_size, by):
     draw = random.Random(1)
     groups = [None] * 90 + ["big"] * 170 + [f"small{n % 9}" for n in range(40)]
     rows = [(group, n, draw.choice([None, draw.randint(-50, 50)])) for n, group in enumerate(draw.sample(groups, 300))]
-    result = keyed(running(frame(any_size, "g string, n int, v long", rows), [F.desc("n")], FOLDS, by, overall=True), "n")
+    scanned = running(frame(any_size, "g string, n int, v long", rows), [F.desc("n")], FOLDS, by, overall=True)
+    result = keyed(scanned, "n")
     assert len(result) == len(rows)
     for group, n, _ in rows:
         peers = [(other, value) for name, other, value in rows if not by or name == group]

@@ -75,13 +75,17 @@ def test_adjusted_lift_matches_dense_least_squares(spark):
     def amounts(customer, months):
         return [amount or 0.0 for who, _, when, amount in orders if who == customer and when in months]
 
+    def terms(customer):
+        earlier = amounts(customer, MONTHS[:2])
+        return [1, ARMS[customer] == "target", sum(earlier), len(earlier), bool(amounts(customer, MONTHS[1:2]))]
+
     y = np.array([sum(amounts(customer, MONTHS[2:4])) for customer in ARMS])
-    earlier = {customer: amounts(customer, MONTHS[:2]) for customer in ARMS}
-    x = np.array([[1, arm == "target", sum(earlier[c]), len(earlier[c]), bool(amounts(c, MONTHS[1:2]))] for c, arm in ARMS.items()])
+    x = np.array([terms(customer) for customer in ARMS])
     solver = np.linalg.pinv(x)
     errors = np.sqrt(solver**2 @ (y - x @ solver @ y) ** 2 * len(y) / (len(y) - 5))
 
-    fit = records(effects.regression_adjusted_lift(table(spark, "food_orders", ORDER_COLUMNS, orders), assignments(spark)))
+    placed = table(spark, "food_orders", ORDER_COLUMNS, orders)
+    fit = records(effects.regression_adjusted_lift(placed, assignments(spark)))
     assert [row["term"] for row in fit] == ["intercept", "target", "earlier_spend", "earlier_orders", "recent"]
     assert [row["coefficient"] for row in fit] == pytest.approx(solver @ y, rel=1e-8)
     assert [row["std_error"] for row in fit] == pytest.approx(errors, rel=1e-8)

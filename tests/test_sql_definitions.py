@@ -27,8 +27,8 @@ DAMAGE = {
     "food_orders": f"""
         WITH damaged AS (
             SELECT * REPLACE (
-                CASE WHEN n % 11 = 0 THEN (SELECT min(customer_id) FROM coupon_sends) WHEN n % 5 > 0 THEN customer_id END
-                    AS customer_id,
+                CASE WHEN n % 11 = 0 THEN (SELECT min(customer_id) FROM coupon_sends)
+                    WHEN n % 5 > 0 THEN customer_id END AS customer_id,
                 CASE WHEN n % 3 = 0 THEN (SELECT min(id) FROM merchants) WHEN n % 7 > 0 THEN merchant_id END
                     AS merchant_id,
                 if(n % 13 > 0, date_trunc('day', order_created_at), NULL) AS order_created_at,
@@ -42,7 +42,8 @@ DAMAGE = {
         FROM ab_assignments
         UNION ALL
         SELECT customer_id, ['target', 'control', 'Target', NULL][1 + (hash(customer_id) % 12)::INT]
-        FROM ab_assignments WHERE hash(customer_id) % 12 < 4 AND customer_id > (SELECT min(customer_id) FROM coupon_sends)
+        FROM ab_assignments
+        WHERE hash(customer_id) % 12 < 4 AND customer_id > (SELECT min(customer_id) FROM coupon_sends)
         UNION ALL
         SELECT NULL, 'control' FROM range(30)""",
     "consumers": f"""
@@ -57,7 +58,9 @@ DAMAGE = {
         )
         FROM (FROM coupon_sends UNION ALL FROM coupon_sends WHERE coupon_id % 3 = 0)""",
     "coupon_redemptions": f"""
-        SELECT * REPLACE ({_blanked("redemption_id", "coupon_id", "customer_id", "order_id", "used_at", "discount_amount")})
+        SELECT * REPLACE (
+            {_blanked("redemption_id", "coupon_id", "customer_id", "order_id", "used_at", "discount_amount")}
+        )
         FROM (
             SELECT r.* REPLACE (
                 redemption_id * 3 + copy % 3 AS redemption_id,

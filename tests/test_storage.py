@@ -52,7 +52,8 @@ def test_schema_check_names_each_fault(spark):
 
 def test_catalog_timestamps_without_a_zone_are_utc(huge):
     zoneless = F.expr("TIMESTAMP_NTZ '2018-11-04 00:30:00'")
-    table(huge, "consumers", "customer_id", [("a",)]).withColumn("created_at", zoneless).createTempView("naive_consumers")
+    consumers = table(huge, "consumers", "customer_id", [("a",)])
+    consumers.withColumn("created_at", zoneless).createTempView("naive_consumers")
     assert only(Inputs(huge, "catalog:naive_").consumers)["created_at"] == at("2018-11-04T00:30")
 
 
@@ -85,7 +86,8 @@ def test_a_stopped_merge_can_be_rerun_and_repeated(spark, tmp_path, monkeypatch)
         order_feed=("line_id received_at line", lines),
     )
     with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped"):
-        broken.setattr(loading, "upsert", lambda rows, *_: rows.withColumn("outcome", F.raise_error("stopped").cast("int")))
+        failure = F.raise_error("stopped").cast("int")
+        broken.setattr(loading, "upsert", lambda rows, *_: rows.withColumn("outcome", failure))
         loading.upsert_orders(spark, data, tmp_path)
     assert Outputs(spark, tmp_path).table("food_orders").read().count() == len(stored)
 

@@ -76,7 +76,8 @@ def test_a_redemption_may_arrive_before_its_coupon_and_again_after_it(spark, tmp
     seen = []
     for batch, (sent, used) in enumerate([([], [use]), ([send], []), ([send], [use, too_late])]):
         sends = table(spark, "coupon_sends", "coupon_id offer_id sent_at", sent)
-        usage.apply(usage.merged(sends, table(spark, "coupon_redemptions", "redemption_id coupon_id used_at", used)), batch)
+        redemptions = table(spark, "coupon_redemptions", "redemption_id coupon_id used_at", used)
+        usage.apply(usage.merged(sends, redemptions), batch)
         seen.append([row["uses"] for row in records(usage.read())])
     assert seen == [[], [1], [1]]
 
@@ -84,7 +85,10 @@ def test_a_redemption_may_arrive_before_its_coupon_and_again_after_it(spark, tmp
 def test_a_running_stream_writes_only_the_customers_that_change(spark, tmp_path):
     inbox, state = tmp_path / "inbox", CustomerState(Outputs(spark, tmp_path))
     inbox.mkdir()
-    deliveries = [[("a", "new", at("2019-01-02"), 70.1), ("b", "m", at("2019-01-01"), None)], [("a", "old", at("2018-10-01"), 9.9)]]
+    deliveries = [
+        [("a", "new", at("2019-01-02"), 70.1), ("b", "m", at("2019-01-01"), None)],
+        [("a", "old", at("2018-10-01"), 9.9)],
+    ]
     following = state.start(spark.readStream.schema(schemas.ORDERS).parquet(str(inbox)), every="100 milliseconds")
     try:
         for rows in deliveries:
@@ -94,4 +98,7 @@ def test_a_running_stream_writes_only_the_customers_that_change(spark, tmp_path)
     finally:
         following.stop()
     assert list(bag(state.changes.table.read(), "customer_id")) == [("a",)]
-    assert set(bag(state.read())) == {("a", 2, 40.0, "Prata", at("2019-01-02"), "new"), ("b", 1, None, None, at("2019-01-01"), "m")}
+    assert set(bag(state.read())) == {
+        ("a", 2, 40.0, "Prata", at("2019-01-02"), "new"),
+        ("b", 1, None, None, at("2019-01-01"), "m"),
+    }
