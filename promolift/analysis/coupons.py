@@ -13,10 +13,10 @@ from promolift.analysis import profiles
 from promolift.analysis.profiles import AMOUNT
 from promolift.functions.dates import MICROS_PER_HOUR, add_hours, micros_between
 from promolift.functions.money import cents
-from promolift.operators.joins import HotKeys, lookup
+from promolift.operators.joins import HotKeys, fits_broadcast, lookup, prefiltered
 from promolift.operators.quantiles import percentile, value_positions
-from promolift.operators.running import as_of, greatest, least
-from promolift.operators.shaping import each_of, named, sum_or_zero
+from promolift.operators.running import as_of, greatest, least, total
+from promolift.operators.shaping import each_of, named, sum_or_zero, union_all
 from promolift.sources.storage import materialize
 
 # Some analyses have a column or a comparison group for each offer, which suits a short list only.
@@ -71,6 +71,32 @@ def funnel(usage: DataFrame) -> DataFrame:
     )
 
 
+def fatigue(usage: DataFrame, many: int = 4) -> DataFrame:
+    """The ``engagement_rate`` by how many coupons the recipient had been sent before, and whether they used one.
+
+    A rate that falls with ``earlier_coupons`` says when to stop sending. The last row stands for ``many`` or
+    more. Coupons without a recipient, a send time or a known offer are left out.
+    """
+    sent = materialize(usage.dropna(subset=["customer_id", "expires_at"]))
+    history = union_all(
+        [
+            sent.selectExpr("customer_id", "sent_at AS at", "1 AS sends"),
+            sent.selectExpr("customer_id", "first_used_at AS at", "1 AS uses"),
+        ]
+    )
+    folds = {"sent_before": total("sends"), "uses_before": total("uses")}
+    probes = sent.select("customer_id", "sent_at", "used")
+    return (
+        as_of(probes, history, "customer_id", ("sent_at", "at"), folds, strict=True)
+        .groupBy(
+            F.least(F.coalesce("sent_before", F.lit(0)), F.lit(many)).cast("int").alias("earlier_coupons"),
+            F.isnotnull("uses_before").alias("used_one_before"),
+        )
+        .agg(*named(sent=F.count("*"), used=F.count_if("used")))
+        .withColumn("engagement_rate", F.col("used") / F.col("sent"))
+    )
+
+
 def responses(sends: DataFrame, orders: DataFrame, horizon_hours: int = 336) -> DataFrame:
     """Each coupon with its recipient's first order in the ``horizon_hours`` from sending, redeemed or not.
 
@@ -136,7 +162,7 @@ def barriers(
     "below_minimum": they ordered in time, but too little. "too_late": they ordered within ``grace_hours``
     after it expired. "no_order": none of these.
     """
-    coupons = usage(sends, redemptions, offers).dropna(subset=["customer_id", "expires_at"])
+    coupons = materialize(usage(sends, redemptions, offers).dropna(subset=["customer_id", "expires_at"]))
     minimums = sorted({offer.min_order_amount for offer in offer_list(offers)})
     qualifying = {f"next_from_{index}": minimum for index, minimum in enumerate(minimums)}
     purchases = orders.withColumns(
@@ -184,6 +210,9 @@ def attribute_orders(orders: DataFrame, sends: DataFrame, redemptions: DataFrame
         *placed.columns, "best.coupon_id", "best.offer_id"
     )
     uses = redemptions.select("coupon_id", "order_id").dropna().distinct().withColumn("redeemed", F.lit(True))
+    if not fits_broadcast(uses):
+        # The search for hot keys would otherwise compute the timeline a second time.
+        covered = materialize(covered)
     return lookup(covered, uses, "coupon_id", "order_id").select(
         *covered.columns, F.col("redeemed").isNotNull().alias("redeemed")
     )
@@ -198,7 +227,11 @@ def audit_redemptions(redemptions: DataFrame, sends: DataFrame, offers: DataFram
         .groupBy("coupon_id")
         .agg(F.min(F.struct("used_at", "redemption_id")).alias("first_use"))
     )
-    placed = orders.groupBy("order_id").agg(F.max(AMOUNT).alias("order_amount"), F.lit(True).alias("order_found"))
+    placed = (
+        prefiltered(orders, redemptions, "order_id")
+        .groupBy("order_id")
+        .agg(*named(order_amount=F.max(AMOUNT), order_found=F.lit(True)))
+    )
 
     hot_coupons = HotKeys(redemptions, "coupon_id")
     traced = lookup(uses, coupons.withColumn("coupon_found", F.lit(True)), "coupon_id", hot=hot_coupons)
@@ -224,7 +257,7 @@ def top_merchants(redemptions: DataFrame, orders: DataFrame, merchants: DataFram
     """
     uses = redemptions.select("redemption_id", "order_id", "customer_id", "discount_amount").distinct()
     venues = (
-        orders.dropna(subset=["order_id", "merchant_id"])
+        prefiltered(orders.dropna(subset=["order_id", "merchant_id"]), redemptions, "order_id")
         .groupBy("order_id")
         .agg(F.min("merchant_id").alias("merchant_id"))
     )

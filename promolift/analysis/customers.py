@@ -75,6 +75,7 @@ def rfm_scores(orders: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN, grades:
     values = buyers.select(stacked("score", {score: {"merit": merit} for score, merit in merits.items()}))
     to_beat = (value_at("merit", F.ceil(F.col("reached_overall") * step / grades)) for step in range(1, grades))
     boundaries = value_positions(values, "merit", by=["score"]).groupBy("score").agg(F.array(*to_beat))
+    # Three rows, one per score.
     cuts = dict(boundaries.collect())
     scores = {
         score: sum(((merit > cut).cast("int") for cut in cuts.get(score, [])), F.lit(1))

@@ -13,7 +13,7 @@ from promolift.analysis import profiles
 from promolift.analysis.profiles import AMOUNT
 from promolift.campaign import CONTROL, DEFAULT_CAMPAIGN, TARGET, Campaign
 from promolift.functions.dates import days_before, utc_date
-from promolift.functions.distributions import normal_tail
+from promolift.functions.distributions import chi_square_tail
 from promolift.functions.hashing import hash_bucket, salted_digest
 from promolift.functions.labels import in_arm
 from promolift.operators.inference import MEANS, SIZES, arm_counts, compare_metrics, sample_variance, welch_test
@@ -77,7 +77,7 @@ def sample_ratio_check(
         .groupBy("cohort")
         .agg(*arm_counts())
         .withColumns({"target_share": F.try_divide("target_n", size), "chi_square": chi_square})
-        .withColumn("p_value", normal_tail("sqrt(chi_square)"))
+        .withColumn("p_value", chi_square_tail("chi_square", "1"))
         .withColumn("mismatch", F.col("p_value") < alarm)
     )
 

@@ -13,7 +13,6 @@ from promolift.analysis import profiles
 from promolift.analysis.profiles import AMOUNT
 from promolift.campaign import ACTIVE, ARMS, DEFAULT_CAMPAIGN, TARGET, Campaign
 from promolift.functions.dates import month_of, utc_date, whole_months
-from promolift.functions.distributions import normal_tail
 from promolift.functions.labels import in_arm
 from promolift.operators.fixed_effects import absorbed_slope
 from promolift.operators.inference import (
@@ -21,6 +20,7 @@ from promolift.operators.inference import (
     SIZES,
     arm_paired_moments,
     compare_metrics,
+    compare_ratios,
     paired_moments,
     residual_variance,
     welch_test,
@@ -98,23 +98,11 @@ def difference_in_differences(
 def clustered_ticket_test(
     orders: DataFrame, assignments: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:
-    """One row: the test of the mean order value, with errors clustered by customer.
-
-    Customers were randomised, not orders. The mean order is therefore a ratio of two per-customer sums, and
-    its variance comes from the delta method.
-    """
+    """One row: the test of the mean order value in the campaign, with errors clustered by customer."""
     buyers = profiles.member_outcomes(orders, assignments, campaign).where("campaign_priced > 0")
-    target_noise, control_noise = (
-        F.try_divide(residual_variance(arm, f"{arm}_ticket"), F.expr(f"{arm}_n * pow({arm}_x_mean, 2)"))
-        for arm in ARMS
-    )
-    return (
-        buyers.agg(*arm_paired_moments("campaign_spend", "campaign_priced"))
-        .selectExpr("*", *(f"{arm}_mean / {arm}_x_mean AS {arm}_ticket" for arm in ARMS))
-        .select(*SIZES, "target_ticket", "control_ticket", F.sqrt(target_noise + control_noise).alias("std_error"))
-        .selectExpr("*", "try_divide(target_ticket - control_ticket, std_error) AS z_stat")
-        .withColumn("p_value", normal_tail("z_stat"))
-    )
+    tickets = (f"{arm}_ratio AS {arm}_ticket" for arm in ARMS)
+    test = compare_ratios(buyers, "campaign_spend", "campaign_priced")
+    return test.selectExpr(*SIZES, *tickets, "std_error", "z_stat", "p_value")
 
 
 def regression_adjusted_lift(

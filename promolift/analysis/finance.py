@@ -1,11 +1,12 @@
 """Whether the campaign pays for itself.
 
 The viability estimates assume that every target order used a coupon and that all of its revenue was extra,
-which is generous. ``incremental_roi_by_tier`` and ``rollout_forecast`` use what was measured instead.
+which is generous. The other analyses use what was measured instead.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from promolift.analysis import profiles
 from promolift.analysis.profiles import AMOUNT
 from promolift.campaign import ARMS, CONTROL, DEFAULT_CAMPAIGN, TARGET, Campaign
+from promolift.functions.dates import Period, days_after
 from promolift.functions.labels import in_arm, of_arm
 from promolift.operators.inference import SIZES, arm_moments
-from promolift.operators.shaping import each_of, named, stacked, sum_or_zero
+from promolift.operators.shaping import each_of, named, padded, stacked, sum_or_zero, union_all
 
 
 def viability(orders: DataFrame, assignments: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
@@ -112,6 +114,41 @@ def rollout_forecast(
     )
 
 
+def payback(
+    orders: DataFrame, assignments: DataFrame, redemptions: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN
+) -> DataFrame:
+    """Week by week from the campaign's start to ``as_of``, what a target member has earned over a control one.
+
+    Discounts are paid at once, while the extra orders may go on after the coupons stop. ``net_so_far``
+    adds up the ``extra_margin`` less the ``extra_discount``, and shows when the campaign has ``paid_back``.
+    """
+    span = Period(campaign.start, campaign.as_of)
+    uses = redemptions.where(span.holds("used_at")).select("redemption_id", "customer_id", "used_at", "discount_amount")
+    ledger = union_all(
+        [
+            orders.where(span.holds()).selectExpr("customer_id", "order_created_at AS at", f"{AMOUNT} AS sales"),
+            uses.distinct().selectExpr("customer_id", "used_at AS at", "discount_amount AS discount"),
+        ]
+    )
+    week = F.floor(days_after(campaign.start, "at") / 7).cast("int")
+    entries = profiles.member_orders(ledger, assignments).withColumn("week", week)
+    sums = (sum_or_zero(of_arm(arm, name)).alias(f"{arm}_{name}") for arm in ARMS for name in ("sales", "discount"))
+
+    def extra(name: str) -> Column:
+        return F.expr(f"try_divide(target_{name}, target_n) - try_divide(control_{name}, control_n)")
+
+    weeks = range(math.ceil((campaign.as_of - campaign.start).days / 7))
+    return (
+        padded(entries, week=weeks)
+        .groupBy(F.date_add(F.lit(campaign.start), F.col("week") * 7).alias("week_start"))
+        .agg(*sums)
+        .withColumns(profiles.arm_sizes(assignments))
+        .select("week_start", *named(extra_margin=extra("sales") * campaign.margin, extra_discount=extra("discount")))
+        .withColumn("net_so_far", F.expr("sum(extra_margin - extra_discount) OVER (ORDER BY week_start)"))
+        .withColumn("paid_back", F.col("net_so_far") > 0)
+    )
+
+
 def _listed_sales(orders: DataFrame, assignments: DataFrame, *by: str) -> DataFrame:
     """Each buyer's order rows, amounts and sales, beside each of their listings in the two arms."""
     sales = orders.groupBy("customer_id", *by).agg(

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from promolift.analysis import profiles
 from promolift.analysis.coupons import offer_list
+from promolift.analysis.profiles import AMOUNT
 from promolift.campaign import ARMS, CONTROL, DEFAULT_CAMPAIGN, TARGET, Campaign
 from promolift.functions.dates import Period
 from promolift.functions.labels import in_arm, of_arm
-from promolift.operators.inference import arm_moments, arm_paired_moments, residual_variance, welch_test
+from promolift.operators.inference import (
+    SIZES,
+    arm_moments,
+    arm_paired_moments,
+    compare_ratios,
+    residual_variance,
+    welch_test,
+)
 from promolift.operators.joins import lookup
 from promolift.operators.shaping import named
 
@@ -110,6 +118,41 @@ def cannibalization(
     return offers.select("offer_id").join(measured, "offer_id", "left").fillna(0, "customers")
 
 
+def minimum_bunching(
+    orders: DataFrame,
+    assignments: DataFrame,
+    sends: DataFrame,
+    offers: DataFrame,
+    campaign: Campaign = DEFAULT_CAMPAIGN,
+    band: float = 10.0,
+) -> DataFrame:
+    """Per offer with a minimum order: do its recipients top up their baskets to reach it?
+
+    Among the campaign orders within ``band`` reais of the minimum, ``<arm>_share`` is the share that reach
+    it, for the recipients and for control. If recipients bunch above it, the minimum raises the ticket.
+    """
+    with_minimum = offers.where("min_order_amount > 0").select("offer_id", "min_order_amount")
+    listed = offer_list(with_minimum)
+    terms = (F.lit([offer[name] for offer in listed]).cast(f"array<{kind}>") for name, kind in with_minimum.dtypes)
+    excess = F.col(AMOUNT) - F.col("minimum")
+    near = (
+        orders.where(campaign.during.holds())
+        .select("customer_id", AMOUNT, F.inline(F.arrays_zip(*terms)).alias("offer_id", "minimum"))
+        .where((excess >= -band) & (excess < band))
+        .groupBy("customer_id", "offer_id")
+        .agg(*named(near=F.count("*"), reaching=F.count_if(excess >= 0)))
+    )
+    received = sends.select("customer_id", "offer_id").distinct().withColumn("received", F.lit(True))
+    compared = (
+        near.join(received, ["customer_id", "offer_id"], "left")
+        .join(profiles.members(assignments), "customer_id")
+        .where(in_arm(CONTROL) | F.col("received"))
+    )
+    tests = with_minimum.join(compare_ratios(compared, "reaching", "near", ["offer_id"]), "offer_id", "left")
+    shares = (f"{arm}_ratio AS {arm}_share" for arm in ARMS)
+    return tests.fillna(0, SIZES).selectExpr(*with_minimum.columns, *SIZES, *shares, "z_stat", "p_value")
+
+
 def user_effect(
     orders: DataFrame, assignments: DataFrame, redemptions: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN
 ) -> DataFrame:

@@ -24,14 +24,16 @@ from promolift.analysis import profiles
 from promolift.analysis.headline import enrich_orders
 from promolift.analysis.profiles import AMOUNT
 from promolift.campaign import ARMS, DEFAULT_CAMPAIGN, INACTIVE, TIERS, Campaign
+from promolift.functions.distributions import chi_square_tail
 from promolift.functions.labels import activity_label, in_arm, tier_of_amount
-from promolift.operators.inference import MEANS, SIZES, compare_means, sample_variance, welch_test
+from promolift.operators.inference import MEANS, SIZES, arm_moments, compare_means, sample_variance, welch_test
 from promolift.operators.joins import lookup
 from promolift.operators.multiple_testing import with_q_values
-from promolift.operators.shaping import named, stacked
+from promolift.operators.shaping import named, padded, stacked
 from promolift.operators.summaries import SUMMARY, pooled_arm_moments, pooled_over, repeated, summarize
 
 SEGMENT = ["activity", "tier", "location"]
+MEMBER_SEGMENT = ["activity", "tier", "state"]
 
 # P-values below this are near the end of the double range, where they can no longer be told apart.
 SMALLEST_P_VALUE = 1e-300
@@ -161,10 +163,42 @@ def precampaign_lift(
 
     The segments are fixed before the campaign and non-buyers count, so the outcome cannot pick the segment.
     """
-    state = profiles.latest_before(campaign.start, "delivery_address_state").alias("state")
-    by = ["activity", "tier", "state"]
-    tests = compare_means(profiles.member_profiles(orders, assignments, campaign, state), "campaign_spend", by)
-    return tests.select(*by, *SIZES, *MEANS, "t_stat", "p_value")
+    tests = compare_means(_members_as_they_were(orders, assignments, campaign), "campaign_spend", MEMBER_SEGMENT)
+    return tests.select(*MEMBER_SEGMENT, *SIZES, *MEANS, "t_stat", "p_value")
+
+
+def lift_heterogeneity(orders: DataFrame, assignments: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """For earlier activity, tier and state: does the lift in spend really differ between their segments?
+
+    That one segment is significant and another is not does not show that they differ. Cochran's ``q_stat``
+    tests it directly, over the ``segments`` that can be tested. ``real_share`` (I-squared) is how much of
+    the spread between their lifts is more than noise. Target by a segmentation only if it is large.
+    """
+    cases = {name: {"segment": F.col(name)} for name in MEMBER_SEGMENT}
+    lifts = (
+        _members_as_they_were(orders, assignments, campaign)
+        .select("is_target", "campaign_spend", stacked("segmentation", cases))
+        .groupBy("segmentation", "segment")
+        .agg(*arm_moments("campaign_spend"))
+        .selectExpr(
+            "segmentation",
+            "target_mean - control_mean AS lift",
+            "try_divide(1, try_divide(target_var, target_n) + try_divide(control_var, control_n)) AS weight",
+        )
+        .dropna()
+    )
+    spread = "greatest(0D, sum(weight * lift * lift) - pow(sum(weight * lift), 2) / sum(weight))"
+    return (
+        padded(lifts, segmentation=MEMBER_SEGMENT)
+        .groupBy("segmentation")
+        .agg(
+            F.count("lift").alias("segments"),
+            F.expr("sum(weight * lift) / sum(weight) AS common_lift"),
+            F.expr(f"if(count(lift) > 1, {spread}, NULL) AS q_stat"),
+        )
+        .selectExpr("*", "if(q_stat <= segments - 1, 0D, 1 - (segments - 1) / q_stat) AS real_share")
+        .withColumn("p_value", chi_square_tail("q_stat", "segments - 1"))
+    )
 
 
 def merchant_moments(
@@ -226,6 +260,12 @@ def _crossed(
     return whole.select("*", stacked("tier", tiers)).where("tier_rows > 0").withColumn("weight", weight)
 
 
+def _members_as_they_were(orders: DataFrame, assignments: DataFrame, campaign: Campaign) -> DataFrame:
+    """The members' profiles, with the ``state`` of their last delivery before the campaign."""
+    state = profiles.latest_before(campaign.start, "delivery_address_state").alias("state")
+    return profiles.member_profiles(orders, assignments, campaign, state)
+
+
 def _with_account(cells: DataFrame, arms: DataFrame, consumers: DataFrame) -> DataFrame:
     """Join a few rows per customer to their listings and ``activity``. Both joins share one shuffle."""
     return (

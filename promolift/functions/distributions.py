@@ -1,6 +1,6 @@
-"""Two-sided tail probabilities, evaluated in the JVM.
+"""Tail probabilities, evaluated in the JVM.
 
-Spark SQL has no beta or error function, but Spark ships Apache Commons Math and ``try_reflect`` can call
+Spark SQL has no beta, gamma or error function, but Spark ships Apache Commons Math and ``try_reflect`` can call
 it. Spark does not allow that call inside an aggregate or move filters across it, so project a p-value
 last. Tails are computed directly, not as one minus a distribution function, which keeps the relative
 accuracy of tiny p-values.
@@ -29,6 +29,12 @@ def normal_tail(z: str) -> Column:
     return F.expr(f"CASE WHEN {z} IS NOT NULL THEN {_normal_tail(z)} END")
 
 
+def chi_square_tail(statistic: str, dof: str) -> Column:
+    """P(X >= statistic) for a chi-square X, from two column names or SQL expressions; null unless dof > 0."""
+    tail = _special("Gamma", "regularizedGammaQ", f"({dof}) / 2", f"({statistic}) / 2")
+    return F.expr(f"CASE WHEN {statistic} >= 0 AND {dof} > 0 THEN {tail} END")
+
+
 def student_tail(t: str, dof: str) -> Column:
     """P(|T| >= |t|) for Student's T, from the names of the two columns. ``dof`` may be fractional.
 

@@ -114,6 +114,25 @@ def compare_rates(rows: DataFrame, hit: Column, by: Sequence[str] = ()) -> DataF
     return proportion_test(rows.groupBy(*by).agg(*arm_counts(), *arm_counts("hits", hit)))
 
 
+def compare_ratios(units: DataFrame, numerator: str, denominator: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's ``<arm>_ratio`` of two sums over its rows, with ``std_error``, ``z_stat`` and ``p_value``.
+
+    This tests a figure per order when customers, not orders, were randomised: with one row per customer,
+    the delta method gives errors that allow for a customer's orders being related.
+    """
+    target_noise, control_noise = (
+        F.try_divide(residual_variance(arm, f"{arm}_ratio"), F.expr(f"{arm}_n * pow({arm}_x_mean, 2)")) for arm in ARMS
+    )
+    return (
+        units.groupBy(*by)
+        .agg(*arm_paired_moments(numerator, denominator))
+        .selectExpr("*", *(f"try_divide({arm}_mean, {arm}_x_mean) AS {arm}_ratio" for arm in ARMS))
+        .withColumn("std_error", F.sqrt(target_noise + control_noise))
+        .selectExpr("*", "try_divide(target_ratio - control_ratio, std_error) AS z_stat")
+        .withColumn("p_value", normal_tail("z_stat"))
+    )
+
+
 def compare_metrics(rows: DataFrame, key: str, metrics: Mapping[object, Column]) -> DataFrame:
     """``compare_means`` for several values in one pass: always one row per metric, labelled in ``key``."""
     cases = {label: {"value": metric.cast("double")} for label, metric in metrics.items()}

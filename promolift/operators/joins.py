@@ -87,6 +87,15 @@ def lookup(
     return split.join(copied, [*keys, "_part"], how).drop("_part")
 
 
+def prefiltered(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the facts whose key is not in ``wanted`` if that takes no shuffle, and otherwise keep them all.
+
+    For use ahead of an aggregate whose other keys a later join would discard anyway.
+    """
+    keys = wanted.select(key)
+    return facts.join(F.broadcast(keys.distinct()), key, "left_semi") if fits_broadcast(keys) else facts
+
+
 def fan_out(facts: DataFrame, partners: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """A left ``lookup`` in which the hot key may be on either side.
 

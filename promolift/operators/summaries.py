@@ -55,11 +55,7 @@ def pool(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
     side, with Spark's stable variance. That leaves one row per distinct size, at most sqrt(2 N) for a
     group of N values, which are then merged around their common mean.
     """
-    between = F.expr("var_pop(try_divide(total, n)) * sum(n)")
-    alike = summaries.groupBy(*by, F.col("n").alias("_size")).agg(
-        *named(**_merged() | {"m2": F.sum("m2") + between})
-    )
-    return _deviating_from_pool(alike, Window.partitionBy(*by)).groupBy(*by).agg(*named(**_merged()))
+    return _pool_across_sizes(_pool_by_size(summaries, by), by)
 
 
 def side_by_side(pooled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +74,20 @@ def side_by_side(pooled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def pooled_arm_moments(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``arm_moments`` of each group, from any number of summaries per group and arm."""
-    return side_by_side(pool(summaries, [*by, "is_target"]), by)
+    keys = [*by, "is_target"]
+    sizes = _pool_by_size(summaries, keys)
+    # With both arms of a group in one partition, a single shuffle serves the remaining steps.
+    return side_by_side(_pool_across_sizes(sizes.repartition(*by or keys), keys), by)
+
+
+def _pool_by_size(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    between = F.expr("var_pop(try_divide(total, n)) * sum(n)")
+    merged = _merged() | {"m2": F.sum("m2") + between}
+    return summaries.groupBy(*by, F.col("n").alias("_size")).agg(*named(**merged))
+
+
+def _pool_across_sizes(sizes: DataFrame, by: Sequence[str]) -> DataFrame:
+    return _deviating_from_pool(sizes, Window.partitionBy(*by)).groupBy(*by).agg(*named(**_merged()))
 
 
 def _merged() -> dict[str, Column]:

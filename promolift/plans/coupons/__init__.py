@@ -17,6 +17,12 @@ def redemption_funnel(spark: SparkSession, data_dir: str, output_dir: str | None
     return coupons.funnel(Outputs(spark, output_dir).write("coupon_usage", usage))
 
 
+def coupon_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether coupons are used less by those who have already been sent several."""
+    data = Inputs(spark, data_dir)
+    return coupons.fatigue(coupons.usage(data.sends, data.redemptions, data.offers))
+
+
 def response_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time from sending each coupon to its recipient's next order, within two weeks."""
     data = Inputs(spark, data_dir)
@@ -65,6 +71,12 @@ def cannibalization_by_offer(spark: SparkSession, data_dir: str, campaign: Campa
     return offers.cannibalization(data.orders, data.assignments, data.sends, data.redemptions, data.offers, campaign)
 
 
+def minimum_order_bunching(spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Do an offer's recipients top up their baskets to reach its minimum order?"""
+    data = Inputs(spark, data_dir)
+    return offers.minimum_bunching(data.orders, data.assignments, data.sends, data.offers, campaign)
+
+
 def coupon_user_effect(spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
     """Contrast coupon users with non-users, and estimate the effect on users from the random assignment."""
     data = Inputs(spark, data_dir)

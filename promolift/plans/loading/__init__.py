@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolift.analysis import quality
-from promolift.functions.dates import utc_date
+from promolift.functions.dates import month_of, utc_date
 from promolift.operators.merging import latest_per_key, upsert
 from promolift.sources import catalog, ingest
 from promolift.sources.inputs import CATALOG, Inputs
@@ -16,6 +18,7 @@ from promolift.sources.storage import materialize
 from promolift.streaming.orders import CustomerMetrics
 
 ORDER_OUTLINE = ["order_id", "customer_id", "merchant_id", "order_created_at", "order_total_amount"]
+UNDATED = "undated"
 
 
 def ingest_orders_json(
@@ -64,17 +67,16 @@ def publish_table_shapes(
     """
     data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     for name in CORE_TABLES:
-        catalog.publish(data.stored(name), prefix + name, outputs.table(name))
+        catalog.publish(data.stored(name), prefix + name, outputs.table(prefix + name))
     return table_shapes(spark, CATALOG + prefix)
 
 
 def publish_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str = "published_"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "campaign_orders"
 ) -> DataFrame:
-    """Publish the orders in the catalog and return them as read back by name."""
-    name = "food_orders"
-    catalog.publish(Inputs(spark, data_dir).stored(name), prefix + name, Outputs(spark, output_dir).table(name))
-    return Inputs(spark, CATALOG + prefix).orders
+    """Publish the orders as a catalog table, and return them as read back by that name."""
+    orders = Inputs(spark, data_dir).stored("food_orders")
+    return catalog.publish(orders, table, Outputs(spark, output_dir).table(table))
 
 
 def input_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +111,14 @@ def incremental_customer_metrics(spark: SparkSession, data_dir: str, output_dir:
     """
     orders = Inputs(spark, data_dir).orders.select(*ORDER_OUTLINE).drop("merchant_id")
     metrics = CustomerMetrics(Outputs(spark, output_dir))
-    month = F.coalesce(F.trunc(utc_date(), "month").cast("string"), F.lit("undated"))
-    pending = orders.withColumn("batch", month).where(~F.col("batch").isin(metrics.applied()))
+    for batch in set(metrics.applied()) - {UNDATED}:
+        # As a range of times, the condition reaches the files, and those of an applied month are skipped.
+        orders = orders.where(F.isnull("order_created_at") | ~month_of(date.fromisoformat(batch)).holds())
+    pending = orders.withColumn("batch", F.coalesce(F.trunc(utc_date(), "month").cast("string"), F.lit(UNDATED)))
     # Laid out in a folder per month, each batch is read without touching the others.
     batches = materialize(pending, partition_by=["batch"])
     months = {row.batch for row in batches.select("batch").distinct().collect()}
-    for batch in sorted(months | {"undated"}):
+    for batch in sorted(months | {UNDATED}):
         metrics.fold(batches.where(F.col("batch") == batch), batch)
     return metrics.read()
 

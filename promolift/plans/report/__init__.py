@@ -4,49 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolift.analysis import finance, headline, quality, segments
-from promolift.campaign import DEFAULT_CAMPAIGN, TARGET, Campaign
-from promolift.functions.dates import Period
-from promolift.functions.labels import in_arm
+from promolift.analysis import finance, headline
+from promolift.analysis.report import write_report
+from promolift.campaign import DEFAULT_CAMPAIGN, Campaign
 from promolift.sources.inputs import Inputs
 from promolift.sources.outputs import Outputs
-from promolift.sources.schemas import CORE_TABLES
-from promolift.sources.storage import materialize
 
 
 def campaign_report(
     spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the whole evaluation, write the report and return its headline row.
-
-    The report is one version of the table ``campaign_report``, with a subfolder for each section. It is
-    committed after the last section, so readers see a complete report or the previous one. The coupon's
-    value and the margin come from ``campaign``.
-    """
-    data = Inputs(spark, data_dir)
-    with Outputs(spark, output_dir).table("campaign_report").new_version() as folder:
-
-        def section(name: str, rows: DataFrame) -> DataFrame:
-            rows.write.parquet(f"{folder}/{name}")
-            return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-        section("input_shapes", quality.table_shapes(**{name: data.stored(name) for name in CORE_TABLES}))
-        metrics = section("customer_metrics", headline.customer_metrics(data.orders, data.assignments))
-
-        summaries = materialize(segments.summaries_crossed(*data.star, campaign))
-        kpis = section("segment_kpis", segments.kpis(summaries))
-        section("segment_kpis_target", kpis.where(in_arm(TARGET)))
-        tests = section("segment_tests", segments.amount_tests(summaries))
-        section("segment_ranking", segments.rank(tests))
-
-        periods = {"all": Period()}
-        conversion = headline.conversion_by_arm(data.orders, data.assignments, periods)
-        verdict = headline.headline_row(
-            headline.ticket_test(metrics),
-            headline.conversion_test(conversion, periods),
-            finance.viability(data.orders, data.assignments, campaign).where("coupon_per = 'order'"),
-        )
-        return section("headline", verdict)
+    """Run the whole evaluation, write the report and return its headline row."""
+    reports = Outputs(spark, output_dir).table("campaign_report")
+    return write_report(*Inputs(spark, data_dir).star, reports, campaign)
 
 
 def enrich_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,3 +69,9 @@ def rollout_forecast(spark: SparkSession, data_dir: str, campaign: Campaign = DE
     """The net gain to expect from giving the coupon to every customer of each segment."""
     data = Inputs(spark, data_dir)
     return finance.rollout_forecast(data.orders, data.assignments, data.consumers, data.redemptions, campaign)
+
+
+def campaign_payback(spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """The extra margin and discounts per member week by week, to see when the campaign has paid back."""
+    data = Inputs(spark, data_dir)
+    return finance.payback(data.orders, data.assignments, data.redemptions, campaign)

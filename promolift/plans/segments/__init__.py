@@ -104,6 +104,12 @@ def precampaign_segment_lift(spark: SparkSession, data_dir: str, campaign: Campa
     return segments.precampaign_lift(data.orders, data.assignments, campaign)
 
 
+def lift_heterogeneity(spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Does the lift in spend really differ by earlier activity, tier or state?"""
+    data = Inputs(spark, data_dir)
+    return segments.lift_heterogeneity(data.orders, data.assignments, campaign)
+
+
 def merchant_welch_fdr(
     spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN, output_dir: str | None = None
 ) -> DataFrame:

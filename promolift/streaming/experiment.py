@@ -32,7 +32,7 @@ class DailyArmKpis(LiveTable):
         super().__init__(outputs)
         self.members = materialize(profiles.members(assignments))
         self.days = AccumulatingTable(outputs.table(self.name), self._merge, max_parts=1)
-        self.seen = AccumulatingTable(outputs.table("buyer_days"), lambda rows: rows)
+        self.seen = AccumulatingTable(outputs.table("buyer_days"), lambda rows: rows.sortWithinPartitions("order_date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropna(subset="order_created_at").select(utc_date().alias("order_date"), "customer_id", AMOUNT)
@@ -44,13 +44,16 @@ class DailyArmKpis(LiveTable):
         )
         is_new = F.col("customer_id").isNotNull()
         if self.seen.applied():
-            repeats = lookup(self.seen.unmerged(), totals.select(*visit), *visit, how="left_semi")
+            # The stored customers are sorted by date, so only the dates of this batch are read.
+            dates = [row.order_date for row in batch.select("order_date").distinct().collect()]
+            same_dates = self.seen.unmerged().where(F.col("order_date").isin(dates))
+            repeats = lookup(same_dates, totals.select(*visit), *visit, how="left_semi")
             totals = totals.join(repeats.withColumn("repeat", F.lit(True)), visit, "left")
             is_new &= F.isnull("repeat")
         with cached(totals.withColumn("buyers", is_new.cast("long"))) as visits:
             # The counts go first: until they are stored, a repeated batch must find its buyers unseen.
             self.days.add(self._merge(visits.join(self.members, "customer_id", "left")), batch_id)
-            self.seen.add(visits.where("buyers = 1").select(*visit), batch_id)
+            self.seen.add(self.seen.merge(visits.where("buyers = 1").select(*visit)), batch_id)
 
     def read(self) -> DataFrame:
         ticket = F.try_divide("total_sales", "priced_orders")

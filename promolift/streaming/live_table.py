@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from promolift.sources.outputs import Outputs, VersionedTable
 
+# A backfill that is stopped loses one batch of work at most, so a very large table gets more batches.
+MAX_FILES_PER_BATCH = 5_000
+
 
 class LiveTable(ABC):
     """A result that a stream keeps current, stored in ``outputs`` together with the stream's checkpoint.
@@ -49,7 +52,7 @@ class LiveTable(ABC):
 
 
 def replay(rows: DataFrame, deliveries: VersionedTable, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a live table from history.
+    """A stored table as a stream of ``batches`` or more batches, to backfill a live table from history.
 
     The rows are laid out as files once. A later call with the same ``deliveries`` streams those same
     files, so a stopped backfill resumes.
@@ -58,6 +61,7 @@ def replay(rows: DataFrame, deliveries: VersionedTable, batches: int = 3) -> Dat
     if not deliveries.versions():
         with deliveries.new_version() as folder:
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    files_per_batch = max(1, len(deliveries.read(rows.schema).inputFiles()) // batches)
+    files = len(deliveries.read(rows.schema).inputFiles())
+    files_per_batch = min(max(1, files // batches), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(deliveries.latest().folder)

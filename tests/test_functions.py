@@ -42,6 +42,13 @@ def test_normal_tail_keeps_tiny_values_and_nulls(spark):
     assert tails[3] is None
 
 
+def test_chi_square_tail_matches_closed_forms(spark):
+    rows = [(0.0, 1), (3.0, 1), (900.0, 2), (None, 2), (1.0, 0)]
+    tails = evaluate(spark, "x double, dof int", rows, distributions.chi_square_tail("x", "dof"))
+    assert tails[:3] == pytest.approx([1, math.erfc(math.sqrt(1.5)), math.exp(-450)], rel=1e-10, abs=0)
+    assert tails[3:] == [None, None]
+
+
 def test_cents_are_exact_and_halves_go_away_from_zero(spark):
     amounts = [(0.29,), (1.15,), (0.125,), (-0.125,), (-19.99,), (0.0,), (None,)]
     assert evaluate(spark, "x double", amounts, money.cents(F.col("x"))) == [29, 115, 13, -13, -1999, 0, None]

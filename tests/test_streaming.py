@@ -60,6 +60,7 @@ def test_accumulating_table_merges_its_parts_and_ignores_a_known_batch(spark, tm
 def test_a_correction_wins_even_if_it_is_processed_first(spark, tmp_path):
     current = CurrentOrders(Outputs(spark, tmp_path))
     line = '{"order_id": "a", "order_created_at": "2019-03-01T00:00:00Z", "order_total_amount": %d}'
+    # The line "oops" is corrupt on purpose.
     deliveries = [[(9, at("2019-03-05"), line % 2)], [(1, at("2019-03-02"), line % 1), (2, at("2019-03-02"), "oops")]]
     lateness = []
     for batch, lines in enumerate(deliveries):
