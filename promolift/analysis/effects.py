@@ -81,8 +81,10 @@ def difference_in_differences(
     Earlier months are placebos: an ``effect`` there means that the arms were drifting apart anyway.
     """
     base = month_of(campaign.start, -1)
-    months = [month for month in whole_months(campaign.history_start, campaign.as_of) if month != base]
-    periods = {f"month{index}": month for index, month in enumerate(months)}
+    months = whole_months(campaign.history_start, campaign.as_of)
+    if base not in months or len(months) < 2:
+        raise ValueError("the stored orders must cover a whole month before the campaign, and one other")
+    periods = {f"month{index}": month for index, month in enumerate(months) if month != base}
     spends = profiles.with_order_totals(profiles.members(assignments), orders, base=base, **periods)
     changes = {month.start: F.col(f"{name}_spend") - F.col("base_spend") for name, month in periods.items()}
     return compare_metrics(spends, "month_start", changes).selectExpr(

@@ -19,6 +19,8 @@ from promolift.operators.shaping import named, padded, stacked
 def monthly_retention(orders: DataFrame, assignments: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
     """For each ``base_month``, the z-test of the share of its buyers who buy again in the next month."""
     months = whole_months(campaign.history_start, campaign.as_of)
+    if len(months) < 2:
+        raise ValueError("monthly retention needs two whole months between history_start and as_of")
     periods = {f"month{index}": month for index, month in enumerate(months)}
     cases = {
         periods[base].start: {"bought": F.col(f"{base}_orders") > 0, "again": F.col(f"{following}_orders") > 0}

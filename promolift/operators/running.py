@@ -121,12 +121,9 @@ def _edge_corrections(scanned: DataFrame, group: Sequence[str], folds: Mapping[s
     )
 
 
-def numbered(
-    rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = (), overall: bool = False
-) -> DataFrame:
-    """Number the rows of each group from 1. With ``overall``, ``<name>_overall`` is the group's size."""
-    ones = rows.withColumn("_one", F.lit(1))
-    return running(ones, order, {name: total("_one")}, by, overall).drop("_one")
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group from 1, in the column ``name``."""
+    return running(rows.withColumn("_one", F.lit(1)), order, {name: total("_one")}, by).drop("_one")
 
 
 def as_of(

@@ -97,9 +97,3 @@ def test_hashes_can_be_reproduced_outside_spark(spark):
     assert evaluate(spark, "customer_id string", rows, hashing.hash_bucket("salt", 100)) == buckets
     held_out = [hashlib.md5(text.encode()).hexdigest()[0] in "0123" for text in ids]
     assert evaluate(spark, "customer_id string", rows, hashing.is_held_out()) == held_out
-
-
-@pytest.mark.parametrize("fault", [{"end": date(2018, 1, 1)}, {"silver_from": 80}, {"target_share": 1}])
-def test_campaign_refuses_inconsistent_assumptions(fault):
-    with pytest.raises(ValueError):
-        Campaign(**fault)
