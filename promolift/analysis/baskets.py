@@ -13,6 +13,7 @@ from promolift.functions.money import cents
 from promolift.operators.inference import arm_counts, proportion_test
 from promolift.operators.itemsets import frequent_itemsets
 from promolift.operators.shaping import named, sum_or_zero
+from promolift.sources.schemas import ORDERS
 
 
 def dish_name(name: Column) -> Column:
@@ -21,7 +22,12 @@ def dish_name(name: Column) -> Column:
 
 
 def order_items(orders: DataFrame) -> DataFrame:
-    """One row per item, with its ``line_total``. An order without items keeps one row, with null item columns."""
+    """One row per item, with its ``line_total``. An order without items keeps one row, with null item columns.
+
+    ``items`` may also be JSON text, as some exports store it; text that is not a list of items counts as none.
+    """
+    if dict(orders.dtypes)["items"] == "string":
+        orders = orders.withColumn("items", F.from_json("items", ORDERS["items"].dataType))
     keys = ["order_id", "customer_id", "merchant_id"]
     # Naming the fields, not the items, lets Spark skip the long notes in the files.
     fields = ["name", "quantity", "unit_price"]

@@ -17,9 +17,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from promolift.sources.storage import fresh_folder, locate
+from promolift.sources.storage import file_names, fresh_folder, locate
 
-MARKER = "_COMMITTED"
+# Holds an empty marker file for each complete version, so that one listing finds them all.
+COMMITS = "_commits"
 
 
 class Version(NamedTuple):
@@ -39,10 +40,8 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
-        files, markers = locate(self.spark, f"{self.folder}/v*_*_*/{MARKER}")
         versions = []
-        for marker in files.globStatus(markers) or []:
-            name = marker.getPath().getParent().getName()
+        for name in file_names(self.spark, f"{self.folder}/{COMMITS}/v*"):
             number, _, label = name.removeprefix("v").split("_", 2)
             versions.append(Version(int(number), label, f"{self.folder}/{name}"))
         return sorted(versions)
@@ -69,9 +68,9 @@ class VersionedTable:
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a version label may hold only letters, digits, '_', '.' and '-': {label!r}")
         number = 1 + max((version.number for version in self.versions()), default=0)
-        folder = f"{self.folder}/v{number:08d}_{uuid4().hex[:12]}_{label}"
-        yield folder
-        files, marker = locate(self.spark, f"{folder}/{MARKER}")
+        name = f"v{number:08d}_{uuid4().hex[:12]}_{label}"
+        yield f"{self.folder}/{name}"
+        files, marker = locate(self.spark, f"{self.folder}/{COMMITS}/{name}")
         files.create(marker, False).close()
 
     def write(self, rows: DataFrame, label: str = "full", partition_by: Sequence[str] = ()) -> DataFrame:

@@ -49,6 +49,12 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def file_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files that match a glob pattern."""
+    files, path = locate(spark, pattern)
+    return [found.getPath().getName() for found in files.globStatus(path) or []]
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 

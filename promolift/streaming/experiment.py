@@ -109,7 +109,9 @@ class CouponUsage(LiveTable):
     def __init__(self, outputs: Outputs, offers: DataFrame) -> None:
         super().__init__(outputs)
         self.offers = offers
-        self.events = AccumulatingTable(outputs.table("coupon_events"), lambda rows: rows.distinct())
+        self.events = AccumulatingTable(
+            outputs.table("coupon_events"), lambda rows: rows.distinct().sortWithinPartitions("coupon_id")
+        )
         self.states = AccumulatingTable(
             outputs.table(self.name), lambda rows: latest_per_key(rows, "coupon_id", "batch_id")
         )
@@ -121,8 +123,11 @@ class CouponUsage(LiveTable):
         return union_all([sent, redemptions.select("coupon_id", "redemption_id", "used_at").dropna()])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.add(batch.distinct(), batch_id)
-        related = lookup(self.events.unmerged(), batch.select("coupon_id").distinct(), "coupon_id", how="left_semi")
+        self.events.add(self.events.merge(batch), batch_id)
+        # The stored events are sorted by coupon, so those outside this batch's range are not read.
+        lowest, highest = batch.agg(F.min("coupon_id"), F.max("coupon_id")).first()
+        nearby = self.events.unmerged().where(F.col("coupon_id").between(lowest, highest))
+        related = lookup(nearby, batch.select("coupon_id").distinct(), "coupon_id", how="left_semi")
         sends, redemptions = related.where("redemption_id IS NULL"), related.where("redemption_id IS NOT NULL")
         states = coupons.usage(sends, redemptions, self.offers).dropna(subset="expires_at")
         columns = ["coupon_id", "customer_id", "offer_id", "expires_at", "uses", "first_used_at"]

@@ -14,7 +14,7 @@ from promolift.operators.merging import latest_per_key
 from promolift.operators.shaping import named
 from promolift.sources.ingest import EXPORTS
 from promolift.sources.outputs import Outputs
-from promolift.sources.schemas import ORDERS
+from promolift.sources.schemas import ORDER_FEED, ORDERS
 from promolift.sources.storage import cached
 from promolift.streaming.accumulating import AccumulatingTable
 from promolift.streaming.live_table import LiveTable
@@ -35,9 +35,12 @@ class CurrentOrders(LiveTable):
         self.orders = AccumulatingTable(outputs.table(self.name), self._merge)
         self.quarantine = AccumulatingTable(outputs.table("quarantined_lines"), lambda lines: lines)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return EXPORTS["food_orders"].decode(stream)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(EXPORTS["food_orders"].decode(batch)) as decoded:
-            self.quarantine.add(decoded.dropna(subset="reason").select(*batch.columns, "reason"), batch_id)
+        with cached(batch) as decoded:
+            self.quarantine.add(decoded.dropna(subset="reason").select(*ORDER_FEED.names, "reason"), batch_id)
             valid = decoded.where("reason IS NULL").selectExpr(
                 *ORDERS.names, "received_at", "line_id", "1L AS line_count", "received_at AS first_received_at"
             )

@@ -64,7 +64,7 @@ def test_a_correction_wins_even_if_it_is_processed_first(spark, tmp_path):
     deliveries = [[(9, at("2019-03-05"), line % 2)], [(1, at("2019-03-02"), line % 1), (2, at("2019-03-02"), "oops")]]
     lateness = []
     for batch, lines in enumerate(deliveries):
-        current.apply(table(spark, "order_feed", "line_id received_at line", lines), batch)
+        current.apply(current.prepare(table(spark, "order_feed", "line_id received_at line", lines)), batch)
         lateness.append(only(current.read())["late"])
     assert lateness == [True, False]
     assert list(bag(current.read(), "order_total_amount", "line_count")) == [(2.0, 2)]
