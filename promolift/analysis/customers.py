@@ -39,17 +39,18 @@ def behaviour(orders: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataF
 
     Equally frequent channels go to the first in code point order.
     """
-    day = utc_date()
-    return (
-        orders.where(F.col("customer_id").isNotNull() & campaign.to_date.holds())
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_distinct(day).alias("order_days"),
-            F.try_divide(F.datediff(F.max(day), F.min(day)), F.count_distinct(day) - 1).alias("mean_gap_days"),
-            F.datediff(F.lit(campaign.as_of), F.max(day)).alias("days_since_last"),
-            F.mode("origin_platform", deterministic=True).alias("preferred_channel"),
-        )
+    dated = orders.where(F.col("customer_id").isNotNull() & campaign.to_date.holds()).withColumn("day", utc_date())
+    # One pass counts each customer's orders by day and, in rows of their own, by channel.
+    tallies = dated.groupingSets(
+        [["customer_id", "day"], ["customer_id", "origin_platform"]], "customer_id", "day", "origin_platform"
+    ).agg(F.count("*").alias("uses"))
+    channel = F.when(F.isnotnull("origin_platform"), F.struct(-F.col("uses"), "origin_platform"))
+    return tallies.groupBy("customer_id").agg(
+        F.sum(F.when(F.isnotnull("day"), F.col("uses"))).alias("order_count"),
+        F.count("day").alias("order_days"),
+        F.try_divide(F.datediff(F.max("day"), F.min("day")), F.count("day") - 1).alias("mean_gap_days"),
+        F.datediff(F.lit(campaign.as_of), F.max("day")).alias("days_since_last"),
+        F.min(channel)["origin_platform"].alias("preferred_channel"),
     )
 
 

@@ -15,12 +15,19 @@ MAX_HOT_KEYS = 1_000
 # Key frequencies are estimated from this share of the rows. The estimate decides only which task joins
 # a row; every row is joined.
 PROBE_FRACTION = 0.01
+# Keys that take no more space than this cannot overload a task, and are not worth a look.
+TRIVIAL_BYTES = 1 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size. It errs on the large side after filters, aggregates and joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return limit >= 0 and estimated_bytes(rows) <= limit
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -40,7 +47,7 @@ class HotKeys:
     def parts(self) -> dict[int, int]:
         """The hash of each hot key, null included, with the number of parts to split it into."""
         keys = self._rows.select(*self.keys)
-        if fits_broadcast(keys):
+        if estimated_bytes(keys) <= TRIVIAL_BYTES:
             return {}
         per_part = ROWS_PER_PART * PROBE_FRACTION
         counts = keys.sample(PROBE_FRACTION, seed=0).groupBy(F.expr(self._digest)).count()

@@ -50,6 +50,7 @@ def running(
     by: Sequence[str] = (),
     overall: bool = False,
     keep: Column | None = None,
+    repetitive: bool = False,
 ) -> DataFrame:
     """Add each fold over the rows of the group up to and including the current one.
 
@@ -61,12 +62,15 @@ def running(
         by: The grouping columns; null is a value. Without any, the whole table is one group.
         overall: Also add ``<name>_overall``, the fold over the whole group.
         keep: Which rows to return. The others still count, but need not be stored.
+        repetitive: Whether many rows may be copies. Those compress so well that adaptive execution,
+            which goes by bytes, would merge their slices again; this stops it.
     """
     group = list(by) or ["_everyone"]
     # The input partition breaks ties, so even a run of identical rows can be cut.
     marked = rows.withColumns({"_origin": F.spark_partition_id(), "_everyone": F.lit(True)})
+    fixed_count = [shuffle_partitions(rows)] if repetitive else []
     sliced = (
-        marked.repartitionByRange(*by, *order, "_origin")
+        marked.repartitionByRange(*fixed_count, *by, *order, "_origin")
         .withColumn("_slice", F.spark_partition_id())
         .drop("_origin")
         # The window would otherwise hash the slices, and put several of a large group into one task.
@@ -168,5 +172,6 @@ def as_of(
     hot = HotKeys(timeline, by)
     answered = timeline.where(~hot.is_hot()).withColumns(windowed).where(is_probe)
     if hot.parts:
-        answered = answered.unionByName(running(timeline.where(hot.is_hot()), order, over_events, [by], keep=is_probe))
+        busy = timeline.where(hot.is_hot())
+        answered = answered.unionByName(running(busy, order, over_events, [by], keep=is_probe, repetitive=True))
     return answered.select(by, "_probe.*", *folds).select(*probes.columns, *folds)

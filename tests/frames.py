@@ -85,7 +85,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
-        with mock.patch.multiple(joins, ROWS_PER_PART=20, PROBE_FRACTION=1.0):
+        with mock.patch.multiple(joins, ROWS_PER_PART=20, PROBE_FRACTION=1.0, TRIVIAL_BYTES=0):
             yield
     finally:
         for name, value in usual.items():

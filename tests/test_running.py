@@ -38,14 +38,20 @@ def test_running_folds_match_a_plain_scan(any_size, by):
         assert tuple(result[n][f"{name}_overall"] for name in FOLDS) == folded(value for _, value in peers)
 
 
-def test_identical_rows_are_cut_into_slices_and_numbered_without_gaps(huge, monkeypatch):
+def test_identical_rows_are_cut_into_slices_and_counted_without_gaps(spark, monkeypatch):
     stored, materialize = [], scans.materialize
     monkeypatch.setattr(scans, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
-    copies = huge.range(0, 400, numPartitions=8).select(F.lit("same").alias("g"), (F.col("id") * 0).alias("n"))
-    assert bag(numbered(copies, ["n"], "place", ["g"]), "place") == Counter((place,) for place in range(1, 401))
+    copies = spark.range(0, 400, numPartitions=8).selectExpr("'same' AS g", "id * 0 + 1 AS one")
+    counted = running(copies, ["one"], {"place": total("one")}, ["g"], repetitive=True)
+    assert bag(counted, "place") == Counter((place,) for place in range(1, 401))
     assert max(bag(stored[0], "_slice").values()) <= 150
 
 
+def test_numbering_starts_afresh_in_each_group(huge):
+    rows = huge.range(90).selectExpr("id", "nullif(id % 3, 0) AS g")
+    assert bag(numbered(rows, ["id"], "place", ["g"]), "id", "place") == Counter((n, n // 3 + 1) for n in range(90))
+
+
 @pytest.mark.parametrize(
     ("forward", "strict", "qualifies"),
     [(False, False, operator.le), (False, True, operator.lt), (True, False, operator.ge), (True, True, operator.gt)],
