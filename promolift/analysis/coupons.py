@@ -74,8 +74,8 @@ def funnel(usage: DataFrame) -> DataFrame:
 def fatigue(usage: DataFrame, many: int = 4) -> DataFrame:
     """The ``engagement_rate`` by how many coupons the recipient had been sent before, and whether they used one.
 
-    A rate that falls with ``earlier_coupons`` says when to stop sending. The last row stands for ``many`` or
-    more. Coupons without a recipient, a send time or a known offer are left out.
+    A rate that falls with ``earlier_coupons`` says when to stop sending. Its highest value, ``many``, includes
+    all above. Coupons without a recipient, a send time or a known offer are left out.
     """
     sent = materialize(usage.dropna(subset=["customer_id", "expires_at"]))
     history = union_all(

@@ -144,6 +144,7 @@ def payback(
         .agg(*sums)
         .withColumns(profiles.arm_sizes(assignments))
         .select("week_start", *named(extra_margin=extra("sales") * campaign.margin, extra_discount=extra("discount")))
+        # The window sees one row per week.
         .withColumn("net_so_far", F.expr("sum(extra_margin - extra_discount) OVER (ORDER BY week_start)"))
         .withColumn("paid_back", F.col("net_so_far") > 0)
     )

@@ -137,6 +137,7 @@ def rank(tests: DataFrame, top: int = 20, by: Sequence[str] = SEGMENT) -> DataFr
     p_value = F.when(F.col("p_value") < SMALLEST_P_VALUE, 0.0).otherwise(F.col("p_value"))
     order = [F.col("p_value"), F.round(F.abs("t_stat"), 6).desc(), *map(F.asc_nulls_last, by)]
     best = tests.dropna(subset="t_stat").withColumn("p_value", p_value).orderBy(*order).limit(top)
+    # Only the leaders reach this window.
     place = F.row_number().over(Window.orderBy(*order))
     return best.select(place.alias("place"), *by, *MEANS, "t_stat", "p_value")
 

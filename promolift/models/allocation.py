@@ -85,6 +85,8 @@ def allocate(
     choice is made on the few rows of ``economics`` and the segment sizes. Where the money runs out within
     a segment, a hash decides who gets the dearer offer.
     """
+    if budget < 0:
+        raise ValueError("the budget must not be negative")
     segmented = profiles.with_segments(consumers.select("customer_id"), orders, campaign.as_of, campaign)
     shuffled = segmented.select("customer_id", *SEGMENT, salted_digest("allocation").alias("digest"))
     queue = numbered(shuffled, ["digest", "customer_id"], "turn", SEGMENT)

@@ -46,7 +46,8 @@ def _centres(points: DataFrame, traits: list[str], size: int, clusters: int, see
     partitions = min(math.ceil(size / POINTS_PER_PARTITION), MAX_PARTITIONS)
     ordered = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     with cached(ordered.select(array_to_vector(F.array(*traits)).alias("features"))) as vectors:
-        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=SETTLED).fit(vectors)
+        # The default solver fails when there are fewer distinct points than clusters.
+        model = KMeans(k=clusters, seed=seed, maxIter=100, tol=SETTLED, solver="row").fit(vectors)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

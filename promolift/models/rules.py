@@ -25,6 +25,7 @@ from promolift.sources.storage import materialize
 Rule = tuple[tuple[str, bool], ...]
 
 EVERYONE = "everyone"
+IS, AT_LEAST = " is ", " >= "
 
 
 def responsive_segments(
@@ -72,18 +73,20 @@ def responsive_segments(
 def _examples(orders: DataFrame, assignments: DataFrame, consumers: DataFrame, campaign: Campaign) -> DataFrame:
     """Each member with the ``statements`` that were true of them when the campaign began.
 
+    An unknown ticket or account age counts as low, and never having ordered as a long time ago.
     The account's active flag is not used: it dates from the export, so the coupon may have changed it.
     """
     start = campaign.start
+    idle_days = F.coalesce(days_before(start, "earlier_last_at"), F.lit(float("inf")))
     thresholds = {
-        "at least {} earlier orders": (F.col("earlier_orders"), (1, 2, 3, 5, 10)),
-        "ticket of at least {:g} reais": (F.col("earlier_ticket"), (campaign.silver_from, campaign.gold_from)),
-        "last order at least {} days ago": (days_before(start, "earlier_last_at"), (8, 15, 31)),
-        "account at least {} days old": (days_before(start, "created_at"), (90, 365, 730)),
+        "earlier orders": (F.col("earlier_orders"), (1, 2, 3, 5, 10)),
+        "earlier ticket": (F.col("earlier_ticket"), (campaign.silver_from, campaign.gold_from)),
+        "days since last order": (idle_days, (8, 15, 31)),
+        "account age in days": (days_before(start, "created_at"), (90, 365, 730)),
     }
-    statements = [F.concat(F.lit(f"{trait} is "), F.upper(F.trim(trait))) for trait in ("state", "channel", "language")]
-    for text, (value, cuts) in thresholds.items():
-        statements += [F.when(value >= cut, text.format(cut)) for cut in cuts]
+    statements = [F.concat(F.lit(trait + IS), F.upper(F.trim(trait))) for trait in ("state", "channel", "language")]
+    for trait, (value, cuts) in thresholds.items():
+        statements += [F.when(value >= cut, f"{trait}{AT_LEAST}{cut:g}") for cut in cuts]
     latest = named(
         state=profiles.latest_before(start, "delivery_address_state"),
         channel=profiles.latest_before(start, "origin_platform"),
@@ -124,12 +127,19 @@ def _best_splits(training: DataFrame, rules: list[Rule], min_per_arm: int, min_z
         .groupBy("rule")
         .agg(F.max(F.struct("z", "statement"))["statement"])
     )
+    # At most one row per rule.
     chosen = dict(best.collect())
     return {rule: chosen[_describe(rule)] for rule in rules if _describe(rule) in chosen}
 
 
 def _describe(rule: Rule) -> str:
-    return " and ".join(statement if holds else f"not ({statement})" for statement, holds in rule) or EVERYONE
+    """A rule in words. A later bound on a trait is tighter than an earlier one on that side, and replaces it."""
+    clauses = {}
+    for statement, holds in rule:
+        denial = statement.replace(IS, " is not ", 1) if IS in statement else statement.replace(AT_LEAST, " < ")
+        subject = statement if IS in statement else statement.partition(AT_LEAST)[0]
+        clauses[subject, holds] = statement if holds else denial
+    return " and ".join(clauses.values()) or EVERYONE
 
 
 def _rule_text(rules: list[Rule]) -> Column:

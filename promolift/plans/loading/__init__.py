@@ -117,8 +117,8 @@ def incremental_customer_metrics(spark: SparkSession, data_dir: str, output_dir:
     pending = orders.withColumn("batch", F.coalesce(F.trunc(utc_date(), "month").cast("string"), F.lit(UNDATED)))
     # Laid out in a folder per month, each batch is read without touching the others.
     batches = materialize(pending, partition_by=["batch"])
-    months = {row.batch for row in batches.select("batch").distinct().collect()}
-    for batch in sorted(months | {UNDATED}):
+    month_names = {row.batch for row in batches.select("batch").distinct().collect()}
+    for batch in sorted(month_names | {UNDATED}):
         metrics.fold(batches.where(F.col("batch") == batch), batch)
     return metrics.read()
 

@@ -105,6 +105,12 @@ def test_equal_customers_share_a_cluster(spark):
     assert set(bag(found, "customer_id", "cluster_id")) == {("a", 0), ("b", 0), ("c", 0)}
 
 
+def test_fewer_kinds_of_customer_than_clusters(spark):
+    rows = [("a", OCTOBER, 20.0), ("b", OCTOBER, 20.0), ("c", NOVEMBER, 90.0), ("c", NOVEMBER, 70.0)]
+    found = clusters.customer_clusters(table(spark, "food_orders", ORDER_COLUMNS, rows))
+    assert set(bag(found, "customer_id", "cluster_id")) == {("a", 0), ("b", 0), ("c", 1)}
+
+
 def test_matches_are_balanced(spark, large, tmp_path):
     matches = targeting.matched_redeemer_effect(spark, large.location, output_dir=tmp_path)
     summary = keyed(Outputs(spark, tmp_path).table("match_summary").read(), "measure")
@@ -141,7 +147,7 @@ def test_rules_find_a_planted_segment(spark):
         min_z=4,
     )
     best, rest = records(found.orderBy("place"))
-    assert (best["rule"], rest["rule"]) == ("state is BB", "not (state is BB)")
+    assert (best["rule"], rest["rule"]) == ("state is BB", "state is not BB")
     assert (best["lift"], rest["lift"]) == pytest.approx((0.5, 0), abs=0.12)
     assert best["members"] + rest["members"] == len(arms) and best["p_value"] < 1e-6
 
