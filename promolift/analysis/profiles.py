@@ -35,11 +35,11 @@ def listings(assignments: DataFrame) -> DataFrame:
 def members(assignments: DataFrame) -> DataFrame:
     """One row per customer listed in exactly one of the two arms, with that arm as ``is_target``."""
     return (
-        assignments.where(F.col("customer_id").isNotNull() & in_arm(*ARMS))
+        assignments.where(f"customer_id IS NOT NULL AND is_target IN {ARMS}")
         .groupBy("customer_id")
-        .agg(*(F.bool_or(in_arm(arm)).alias(arm) for arm in ARMS))
-        .where(F.col(TARGET) != F.col(CONTROL))
-        .select("customer_id", F.when(F.col(TARGET), TARGET).otherwise(CONTROL).alias("is_target"))
+        .agg(*(F.expr(f"bool_or(is_target = '{arm}') AS in_{arm}") for arm in ARMS))
+        .where("in_target <> in_control")
+        .selectExpr("customer_id", f"if(in_target, '{TARGET}', '{CONTROL}') AS is_target")
     )
 
 
@@ -73,20 +73,21 @@ def order_totals(orders: DataFrame, *extra: Column, **periods: Period) -> DataFr
     ``_last_at`` (the latest order time). Spark computes only those that are used. ``extra`` aggregates
     see the whole span.
     """
-    aggregates = []
-    for name, period in periods.items():
-        inside = period.holds()
-        amount = F.when(inside, F.col(AMOUNT))
-        aggregates += [
-            F.count_if(inside).alias(f"{name}_orders"),
-            F.count(amount).alias(f"{name}_priced"),
-            F.sum(amount).alias(f"{name}_spend"),
-            F.sum(cents(amount)).alias(f"{name}_cents"),
-            F.avg(amount).alias(f"{name}_ticket"),
-            F.max(F.when(inside, F.col("order_created_at"))).alias(f"{name}_last_at"),
-        ]
-    relevant = orders.where(F.col("customer_id").isNotNull() & Period.spanning(periods.values()).holds())
-    return relevant.groupBy("customer_id").agg(*aggregates, *extra)
+    figures = {
+        "orders": "count(*)",
+        "priced": f"count({AMOUNT})",
+        "spend": f"sum({AMOUNT})",
+        "cents": "sum(amount_cents)",
+        "ticket": f"avg({AMOUNT})",
+        "last_at": "max(order_created_at)",
+    }
+    aggregates = (
+        F.expr(f"{aggregate} FILTER (WHERE {period.condition()}) AS {name}_{figure}")
+        for name, period in periods.items()
+        for figure, aggregate in figures.items()
+    )
+    relevant = orders.where(f"customer_id IS NOT NULL AND {Period.spanning(periods.values()).condition()}")
+    return relevant.withColumn("amount_cents", cents(F.col(AMOUNT))).groupBy("customer_id").agg(*aggregates, *extra)
 
 
 def with_order_totals(customers: DataFrame, orders: DataFrame, *extra: Column, **periods: Period) -> DataFrame:

@@ -21,9 +21,13 @@ class Period:
 
     def holds(self, column: str = "order_created_at") -> Column:
         """Whether a timestamp column lies in the period. Only a period without bounds holds null times."""
+        return F.expr(self.condition(column))
+
+    def condition(self, column: str = "order_created_at") -> str:
+        """The test of ``holds`` as SQL text."""
         bounds = ((">=", self.start), ("<", self.end))
         tests = [f"{column} {sign} TIMESTAMP '{day} 00:00:00Z'" for sign, day in bounds if day]
-        return F.expr(" AND ".join(tests) or "true")
+        return " AND ".join(tests) or "true"
 
     @staticmethod
     def spanning(periods: Collection[Period]) -> Period:

@@ -10,7 +10,7 @@ from promolift.campaign import ACTIVE, BRONZE, GOLD, INACTIVE, SILVER, Campaign
 
 def in_arm(*arms: str) -> Column:
     """Whether ``is_target`` is exactly one of ``arms``."""
-    return F.col("is_target").isin(*arms)
+    return F.expr(f"is_target IN ({', '.join(map(repr, arms))})")
 
 
 def of_arm(arm: str, value: Column | str) -> Column:
@@ -34,9 +34,10 @@ def tier_of_mean(total_cents: str, count: str, campaign: Campaign) -> Column:
 
     The comparison is between integers, so a mean right on a cut always gets the higher tier.
     """
-
-    def reaches(cut: float) -> Column:
-        return F.col(total_cents) >= F.col(count) * round(cut * 100)
-
-    tier = F.when(reaches(campaign.gold_from), GOLD).when(reaches(campaign.silver_from), SILVER)
-    return F.when(F.col(count) > 0, tier.otherwise(BRONZE))
+    gold, silver = round(campaign.gold_from * 100), round(campaign.silver_from * 100)
+    return F.expr(
+        f"""CASE WHEN {count} = 0 THEN NULL
+                 WHEN {total_cents} >= {gold} * {count} THEN '{GOLD}'
+                 WHEN {total_cents} >= {silver} * {count} THEN '{SILVER}'
+                 WHEN {count} > 0 THEN '{BRONZE}' END"""
+    )
