@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolift.operators.joins import HotKeys, lookup
+from promolift.operators.joins import TRIVIAL_BYTES, HotKeys, estimated_bytes, lookup, shuffle_partitions
 from promolift.operators.shaping import named, union_all
 from promolift.sources.storage import cached, materialize, materialize_measured
 
@@ -120,7 +120,9 @@ class _NormalEquations:
         self.hot_overlaps = HotKeys(self.overlaps, "level")
         # Laid out by unit once, these are not shuffled again as long as the vector can be broadcast.
         ordinary = self.links.where(~self.hot_units.is_hot()).drop(*SIDES)
-        self.ordinary_links = ordinary.repartition("unit").sortWithinPartitions("unit")
+        # Spark does not merge the partitions of a cached table, so a small one is given few.
+        partitions = min(shuffle_partitions(ordinary), 1 + estimated_bytes(self.links) // TRIVIAL_BYTES)
+        self.ordinary_links = ordinary.repartition(partitions, "unit").sortWithinPartitions("unit")
 
     def starting_state(self) -> DataFrame:
         """All effects at zero. A level that the units absorb entirely needs none."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from promolift.sources.storage import materialize
 from promolift.streaming.orders import CustomerMetrics
 
 ORDER_OUTLINE = ["order_id", "customer_id", "merchant_id", "order_created_at", "order_total_amount"]
-UNDATED = "undated"
+# Monthly batches are named after their first day.
+MONTH_BATCH, UNDATED = re.compile(r"\d{4}-\d\d-01"), "undated"
 
 
 def ingest_orders_json(
@@ -107,11 +109,12 @@ def upsert_consumers(spark: SparkSession, data_dir: str, output_dir: str | None
 def incremental_customer_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the orders into stored per-customer metrics one month at a time, skipping months already applied.
 
-    Orders without a time form a batch of their own.
+    Orders without a time form a batch of their own. Rows that reach an applied month later must be given
+    to ``CustomerMetrics.fold`` under a new batch name.
     """
     orders = Inputs(spark, data_dir).orders.select(*ORDER_OUTLINE).drop("merchant_id")
     metrics = CustomerMetrics(Outputs(spark, output_dir))
-    for batch in set(metrics.applied()) - {UNDATED}:
+    for batch in filter(MONTH_BATCH.fullmatch, metrics.applied()):
         # As a range of times, the condition reaches the files, and those of an applied month are skipped.
         orders = orders.where(F.isnull("order_created_at") | ~month_of(date.fromisoformat(batch)).holds())
     pending = orders.withColumn("batch", F.coalesce(F.trunc(utc_date(), "month").cast("string"), F.lit(UNDATED)))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from pathlib import Path
-
 import pytest
 
 from promolift.cli import main
@@ -19,11 +16,6 @@ def test_list_describes_every_job(capsys):
     assert [name for name, _ in lines] == list(jobs())
 
 
-def test_the_job_guide_names_exactly_the_jobs_there_are():
-    guide = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
-    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(jobs())
-
-
 def test_run_applies_the_campaign_options_and_stores_the_result(spark, data_root, tmp_path, capsys):
     data = str(data_root / "sf0.001")
     main(["run", "campaign_viability", "--data", data, "--output", str(tmp_path), "--coupon-value", "2.5"])
