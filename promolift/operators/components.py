@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolift.operators.joins import lookup
-from promolift.sources.storage import materialize, materialize_measured
+from promolift.sources.storage import materialize, materialize_measured, release
 
 
 def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
@@ -30,8 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     steps, quiet_steps = cycle([_large_star, _small_star]), 0
     while quiet_steps < 2:
+        superseded = edges
         rewired = next(steps)(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
         edges, measured = materialize_measured(rewired, moves=F.count_if("moved"))
+        release(superseded)
         quiet_steps = 0 if measured["moves"] else quiet_steps + 1
     return edges.selectExpr("high AS node", "low AS root")
 

@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder behind each table that ``materialize`` has made. Nothing else is ever removed.
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_open_writes: Counter[SparkSession] = Counter()
+_open_writes_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,15 +72,48 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with _freeing_shuffles(spark):
+        rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of scratch tables that will not be read again. Any other table is left alone."""
+    for table in tables:
+        if folder := _scratch_tables.pop(table, None):
+            files, path = locate(table.sparkSession, folder)
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection."""
+    with _open_writes_lock:
+        ours = spark in _open_writes or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            _open_writes[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _open_writes_lock:
+            if ours:
+                _open_writes[spark] -= 1
+                if not _open_writes[spark]:
+                    del _open_writes[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column
+) -> tuple[DataFrame, dict]:
     """Materialize ``rows`` and evaluate whole-table aggregates during the write, without a second pass."""
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed), observation.get
+    return materialize(observed, partition_by), observation.get
 
 
 @contextmanager
