@@ -111,7 +111,7 @@ def _sample(
         yield pa.record_batch(
             {
                 "id": block["id"].take(rows),
-                "sample": pa.array(numbers, pa.int32()),
+                "sample": pa.array(numbers, pa.int32(), mask=missing),
                 "piece_ids": lists(ids, offsets, missing),
                 "log_probability": pa.array(log_probabilities, pa.float64(), mask=missing),
                 "log_inclusion": pa.array(log_inclusions, pa.float64(), mask=missing),

@@ -127,16 +127,17 @@ def content_text(response: Message) -> str:
         text = content.decode(declared[1].decode() if declared else "utf-8", errors="replace")
     except (LookupError, ValueError):
         text = content.decode(errors="replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\N{BYTE ORDER MARK}")
 
 
 def _inflate(content: bytes) -> bytes:
+    """Gzip, zlib or bare deflate data inflated. Crawlers cut long payloads short, so a beginning is accepted."""
     for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
         inflater = zlib.decompressobj(framing)
         try:
             inflated = inflater.decompress(content, MAX_PAYLOAD_BYTES)
         except zlib.error:
             continue
-        if not inflater.unconsumed_tail:
+        if inflater.eof or not content or inflated and not inflater.unconsumed_tail:
             return inflated
     raise DamagedRecord("the payload cannot be inflated")
