@@ -55,17 +55,18 @@ def find_contamination(
     """
     corpus = Corpus(docs, id_col, text_col)
     hits = _hits(corpus, benchmark, window_words, item_col, item_text_col)
+    # The words are counted before the join, so the text is shuffled only for a caller who wants it back.
+    counted = Corpus(docs.withColumn("n_words", by_block(_word_counts, "long", corpus.body)), id_col, text_col)
 
     def columns(found: Column) -> dict[str, Column]:
         return {
-            "n_words": by_block(_word_counts, "long", corpus.body),
             "n_hit": F.coalesce(found["n_hit"], F.lit(0)),
             "hit_spans": F.coalesce(found["hit_spans"], F.array()),
             "item_ids": F.coalesce(found["item_ids"], F.array()),
             "contaminated": found.isNotNull(),
         }
 
-    return corpus.with_findings(hits, columns)
+    return counted.with_findings(hits, columns)
 
 
 def drop_contaminated(
