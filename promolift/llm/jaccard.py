@@ -120,20 +120,40 @@ def _members(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _links(members: DataFrame, threshold: Fraction, complete: bool) -> DataFrame:
-    """Rows that tie a linked member, ``node``, to a ``peer`` in its component. All links are counted if ``complete``."""
-    neighbours = materialize(_neighbouring_labels(members, threshold))
-    unsettled = members.withColumn("settled", F.lit(None).cast(members.schema["node"].dataType))
+    """Rows that tie each linked ``node`` to a ``peer`` in its component. If ``complete``, all links are counted."""
+    placed = materialize(_under_hosts(members.select("twins", "node", "load", "size", "prefix", "label")))
+    neighbours = materialize(_neighbouring_labels(placed, threshold))
+    unsettled = placed.withColumn("settled", F.lit(None).cast(members.schema["node"].dataType))
     cells, measured = materialize_measured(_cells(unsettled), most_blocks=F.max("blocks"))
     if complete or (measured["most_blocks"] or 0) <= FEW_BLOCKS:
-        return _solve(unsettled, cells, _all_tiles(cells, neighbours), threshold)
+        return _solve(members, _homes(unsettled, cells), _all_tiles(cells, neighbours), threshold)
 
-    early = _solve(unsettled, cells, _tree_tiles(cells.where("blocks > 1"), neighbours), threshold)
-    labelled = members.select("node", "label", "load").join(_components(early), "node")
+    early = _solve(members, _homes(unsettled, cells), _tree_tiles(cells.where("blocks > 1"), neighbours), threshold)
+    labelled = placed.select("node", "label", "load").join(_components(early), "node")
     large = labelled.groupBy("label", "root").agg(F.sum("load").alias("total")).where("total > 1")
     known = lookup(labelled, materialize(large), "label", "root", how="left_semi")
-    settled = members.join(materialize(known.selectExpr("node", "root AS settled")), "node", "left")
+    settled = placed.join(materialize(known.selectExpr("node", "root AS settled")), "node", "left")
     cells = materialize(_cells(settled))
-    return early.unionByName(_solve(settled, cells, _all_tiles(cells, neighbours), threshold))
+    return early.unionByName(_solve(members, _homes(settled, cells), _all_tiles(cells, neighbours), threshold))
+
+
+def _under_hosts(members: DataFrame) -> DataFrame:
+    """Move each label's members to the most populous label that shares a prefix shingle with it, and on from there.
+
+    A large group of near copies has many stray labels. Left apart, each would need its own copy of the group.
+    """
+    weighed = lookup(members.select("label", "prefix"), members.groupBy("label").count(), "label")
+    holders = materialize(weighed.select("label", "count", F.explode("prefix").alias("shingle")).distinct())
+    leaders = holders.groupBy("shingle").agg(F.max(F.struct("count", "label")).alias("host"), F.count("*").alias("n"))
+    contested = lookup(holders, leaders.where("n > 1"), "shingle", how="inner")
+    hosts = materialize(contested.groupBy("label").agg(F.max("host")["label"].alias("host")).where("host <> label"))
+    release(holders)
+    while True:
+        onward = lookup(hosts, hosts.selectExpr("label AS host", "host AS onward"), "host")
+        hosts, measured = materialize_measured(onward, moves=F.count("onward"))
+        hosts = hosts.selectExpr("label", "coalesce(onward, host) AS host")
+        if not measured["moves"]:
+            return lookup(members, hosts, "label").withColumn("label", F.coalesce("host", "label")).drop("host")
 
 
 def _neighbouring_labels(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -192,14 +212,18 @@ def _tree_tiles(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
     return rows.withColumn("j", F.expr("if(a.cell = b.cell, i div 2, i)"))
 
 
-def _solve(members: DataFrame, cells: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
+def _homes(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """The ``block`` of each member."""
+    block = F.xxhash64("cell", F.pmod(F.xxhash64("twins"), "blocks"))
+    return lookup(members.select("twins", _cell()), cells, "cell").select("twins", block.alias("block"))
+
+
+def _solve(members: DataFrame, homes: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
     """Send each member to the tiles of its block, and store what the grouped prefix join finds there."""
     pair = F.array_distinct(F.array(F.xxhash64("a.cell", "i"), F.xxhash64("b.cell", "j")))
     seats = tiles.select(pair.alias("pair"), F.posexplode(pair).alias("side", "block"))
     side = F.when(F.size("pair") == 1, BOTH).otherwise(F.col("side"))
     seats = materialize(seats.select(F.xxhash64("pair").alias("tile"), side.alias("side"), "block"))
-    block = F.xxhash64("cell", F.pmod(F.xxhash64("twins"), "blocks")).alias("block")
-    homes = lookup(members.select("twins", _cell()), cells, "cell").select("twins", block)
     routes = lookup(seats, homes, "block", how="inner").drop("block")
     seated = members.select("twins", "node", "copies", "size", "shared", "prefix").join(routes, "twins").drop("twins")
 
