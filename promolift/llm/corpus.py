@@ -48,7 +48,9 @@ class Corpus:
     def with_findings(self, findings: DataFrame, columns: ColumnsFrom) -> DataFrame:
         """Add columns to all rows, made from a struct of the row of ``findings`` with their key, or from null."""
         found = spare_name()
-        joined = self._join(findings.select(*KEY, F.struct("*").alias(found)), "left")
+        # Findings are never broadcast. They grow with the corpus, and their lists compress so well that the size
+        # of their files, by which Spark would decide, says little about the memory they take.
+        joined = self._join(findings.select(*KEY, F.struct("*").alias(found)).hint("merge"), "left")
         return joined.withColumns(dict(columns(F.col(found)))).drop(found)
 
     def among(self, keys: DataFrame) -> DataFrame:
