@@ -1,7 +1,7 @@
 """Jobs that fill a live table by replaying stored rows as a stream, and return its final state.
 
-Run again with the same ``output_dir``, a job resumes from its checkpoint. To follow a real source, give that
-stream to the table's ``start`` instead.
+Run again with the same ``output_dir``, a job resumes from its checkpoint, and refuses an input that has changed
+since. To follow a source that grows, give its stream to the table's ``start`` instead.
 """
 
 from __future__ import annotations

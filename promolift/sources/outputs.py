@@ -15,6 +15,7 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from promolift.sources.storage import file_names, fresh_folder, locate
@@ -31,6 +32,13 @@ class Version(NamedTuple):
     folder: str
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A label for a table's content, whatever its order and files: its row count, "-" and a sum of row hashes."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 class VersionedTable:
     """A folder of numbered versions. A version's label records what it took in, such as a batch."""
 

@@ -7,23 +7,22 @@ from pyspark.sql import functions as F
 
 from promolift.analysis import coupons, profiles
 from promolift.analysis.profiles import AMOUNT
-from promolift.functions.dates import utc_date
+from promolift.functions.dates import add_hours, utc_date
 from promolift.operators.inference import MEANS, SIZES, welch_test
 from promolift.operators.joins import HotKeys, lookup
-from promolift.operators.merging import latest_per_key
-from promolift.operators.shaping import named, union_all
+from promolift.operators.shaping import each_of, named, sum_or_zero, union_all
 from promolift.operators.summaries import pool, side_by_side, summarize
 from promolift.sources.outputs import Outputs
-from promolift.sources.storage import cached, materialize
+from promolift.sources.storage import materialize
 from promolift.streaming.accumulating import AccumulatingTable
-from promolift.streaming.live_table import LiveTable
+from promolift.streaming.live_table import LiveTable, add_stateful
 
 
 class DailyArmKpis(LiveTable):
     """Orders, exact distinct buyers and sales per UTC date and arm. Non-members have a null arm.
 
-    Distinct counts cannot be added up, so the customers seen on each date are stored too, and a batch
-    counts only those who are new to their date.
+    Distinct counts cannot be added up, so Spark's keyed state remembers the customers seen on each date, and a
+    batch counts only those who are new to their date. It looks up its own pairs and reads no others.
     """
 
     name = "daily_arm_kpis"
@@ -32,37 +31,25 @@ class DailyArmKpis(LiveTable):
         super().__init__(outputs)
         self.members = materialize(profiles.members(assignments))
         self.days = AccumulatingTable(outputs.table(self.name), self._merge, max_parts=1)
-        self.seen = AccumulatingTable(outputs.table("buyer_days"), lambda rows: rows.sortWithinPartitions("order_date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset="order_created_at").select(utc_date().alias("order_date"), "customer_id", AMOUNT)
+        orders = stream.dropna(subset="order_created_at").select(utc_date().alias("order_date"), "customer_id", AMOUNT)
+        sales = orders.selectExpr("*", "1L AS order_count", f"bigint({AMOUNT} IS NOT NULL) AS priced_orders")
+        first_visits = orders.drop(AMOUNT).dropna().dropDuplicates().selectExpr("*", "1L AS buyers")
+        return union_all([sales.withColumnRenamed(AMOUNT, "total_sales"), first_visits]).fillna(0, "buyers")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        visit = ["order_date", "customer_id"]
-        totals = batch.groupBy(*visit).agg(
-            *named(order_count=F.count("*"), priced_orders=F.count(AMOUNT), total_sales=F.sum(AMOUNT))
-        )
-        is_new = F.col("customer_id").isNotNull()
-        if self.seen.applied():
-            # The stored customers are sorted by date, so only the dates of this batch are read.
-            dates = [row.order_date for row in batch.select("order_date").distinct().collect()]
-            same_dates = self.seen.unmerged().where(F.col("order_date").isin(dates))
-            repeats = lookup(same_dates, totals.select(*visit), *visit, how="left_semi")
-            totals = totals.join(repeats.withColumn("repeat", F.lit(True)), visit, "left")
-            is_new &= F.isnull("repeat")
-        with cached(totals.withColumn("buyers", is_new.cast("long"))) as visits:
-            # The counts go first: until they are stored, a repeated batch must find its buyers unseen.
-            self.days.add(self._merge(visits.join(self.members, "customer_id", "left")), batch_id)
-            self.seen.add(self.seen.merge(visits.where("buyers = 1").select(*visit)), batch_id)
+        visits = self._merge(batch, by="customer_id").join(self.members, "customer_id", "left")
+        add_stateful(self.days, self._merge(visits), batch_id)
 
     def read(self) -> DataFrame:
         ticket = F.try_divide("total_sales", "priced_orders")
         return self.days.read().withColumn("avg_ticket", ticket).drop("priced_orders")
 
     @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
+    def _merge(rows: DataFrame, by: str = "is_target") -> DataFrame:
         figures = ("order_count", "buyers", "priced_orders", "total_sales")
-        return rows.groupBy("order_date", "is_target").agg(*(F.sum(name).alias(name) for name in figures))
+        return rows.groupBy("order_date", by).agg(*(F.sum(name).alias(name) for name in figures))
 
 
 class LocationTests(LiveTable):
@@ -99,39 +86,51 @@ class LocationTests(LiveTable):
 class CouponUsage(LiveTable):
     """Whether and when each coupon was used while valid, from the ``merged`` streams of sends and redemptions.
 
-    A stream-stream join would send all redemptions of a much-shared code to one task, and could report an
-    unused coupon only behind a watermark. Instead, both logs are stored, and each batch works out afresh
-    the coupons it mentions. So either side may come first, any time apart, and any number of times.
+    Redemptions are deduplicated and joined to their coupons in Spark's keyed state, so a batch touches only the
+    coupons it mentions. Either side may come first, any time apart, and any number of times. Each valid use comes
+    out once, and is added to its coupon's row; sends pass straight through, so unused coupons appear at once.
+
+    Args:
+        shards: The redemptions of one code are spread over this many tasks, at the price of keeping each send as
+            many times. It cannot change once the stream has started.
     """
 
     name = "coupon_states"
 
-    def __init__(self, outputs: Outputs, offers: DataFrame) -> None:
+    def __init__(self, outputs: Outputs, offers: DataFrame, shards: int = 8) -> None:
         super().__init__(outputs)
-        self.offers = offers
-        self.events = AccumulatingTable(
-            outputs.table("coupon_events"), lambda rows: rows.distinct().sortWithinPartitions("coupon_id")
-        )
-        self.states = AccumulatingTable(
-            outputs.table(self.name), lambda rows: latest_per_key(rows, "coupon_id", "batch_id")
-        )
+        self.validities = {offer.offer_id: offer.validity_hours for offer in coupons.offer_list(offers)}
+        self.shards = shards
+        self.states = AccumulatingTable(outputs.table(self.name), self._merge)
 
     @staticmethod
     def merged(sends: DataFrame, redemptions: DataFrame) -> DataFrame:
         """The two logs as one stream of events, in which only redemptions have a ``redemption_id``."""
-        sent = sends.select("coupon_id", "customer_id", "offer_id", "channel", "sent_at")
+        sent = sends.select("coupon_id", "customer_id", "offer_id", "sent_at")
         return union_all([sent, redemptions.select("coupon_id", "redemption_id", "used_at").dropna()])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        hours = (F.when(F.col("offer_id") == offer, validity) for offer, validity in self.validities.items())
+        expiry = add_hours("sent_at", F.coalesce(*hours, F.lit(None)))
+        sent = stream.drop("redemption_id", "used_at").withColumn("expires_at", expiry).dropna(subset="expires_at")
+        windows = sent.select("coupon_id", "sent_at", "expires_at").dropDuplicates(["coupon_id"])
+        attempts = stream.select("coupon_id", "redemption_id", "used_at").dropna().dropDuplicates(["redemption_id"])
+        uses = (
+            attempts.withColumn("shard", F.pmod(F.hash("redemption_id"), F.lit(self.shards)))
+            .join(windows.withColumn("shard", each_of(range(self.shards))), ["coupon_id", "shard"])
+            .where("used_at >= sent_at AND used_at < expires_at")
+            .selectExpr("coupon_id", "1L AS uses", "used_at AS first_used_at")
+        )
+        return union_all([sent, uses])
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.add(self.events.merge(batch), batch_id)
-        # The stored events are sorted by coupon, so those outside this batch's range are not read.
-        lowest, highest = batch.agg(F.min("coupon_id"), F.max("coupon_id")).first()
-        nearby = self.events.unmerged().where(F.col("coupon_id").between(lowest, highest))
-        related = lookup(nearby, batch.select("coupon_id").distinct(), "coupon_id", how="left_semi")
-        sends, redemptions = related.where("redemption_id IS NULL"), related.where("redemption_id IS NOT NULL")
-        states = coupons.usage(sends, redemptions, self.offers).dropna(subset="expires_at")
-        columns = ["coupon_id", "customer_id", "offer_id", "expires_at", "uses", "first_used_at"]
-        self.states.add(states.select(*columns, F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
+        add_stateful(self.states, self._merge(batch), batch_id)
 
     def read(self) -> DataFrame:
-        return self.states.read().drop("batch_id")
+        return self.states.read()
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        terms = (F.max(name).alias(name) for name in ("customer_id", "offer_id", "expires_at"))
+        uses = named(uses=sum_or_zero("uses"), first_used_at=F.min("first_used_at"))
+        return rows.groupBy("coupon_id").agg(*terms, *uses)

@@ -8,7 +8,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from promolift.sources.outputs import Outputs, VersionedTable
+from promolift.sources.outputs import Outputs, VersionedTable, fingerprint
+from promolift.streaming.accumulating import AccumulatingTable
 
 # A backfill that is stopped loses one batch of work at most, so a very large table gets more batches.
 MAX_FILES_PER_BATCH = 5_000
@@ -51,16 +52,30 @@ class LiveTable(ABC):
         return self.read()
 
 
+def add_stateful(table: AccumulatingTable, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch that comes from Spark's keyed state."""
+    if not table.add(rows, batch_id):
+        # The state store moves on only when the batch is computed, even if its rows are already stored.
+        rows.write.format("noop").mode("append").save()
+
+
 def replay(rows: DataFrame, deliveries: VersionedTable, batches: int = 3) -> DataFrame:
     """A stored table as a stream of ``batches`` or more batches, to backfill a live table from history.
 
     The rows are laid out as files once. A later call with the same ``deliveries`` streams those same
-    files, so a stopped backfill resumes.
+    files, so a stopped backfill resumes. If the rows have changed since, it raises ValueError rather than
+    leave the result stale.
     """
-    spark = rows.sparkSession
+    spark, content = rows.sparkSession, fingerprint(rows)
     if not deliveries.versions():
-        with deliveries.new_version() as folder:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        row_count = int(content.partition("-")[0])
+        with deliveries.new_version(content) as folder:
+            rows.write.option("maxRecordsPerFile", math.ceil(row_count / batches)).parquet(folder)
+    elif deliveries.latest().label != content:
+        raise ValueError(
+            f"the input has changed since it was replayed into {deliveries.folder}; backfill into a new output "
+            "folder, or follow a growing source by giving its stream to the live table's start()"
+        )
     files = len(deliveries.read(rows.schema).inputFiles())
     files_per_batch = min(max(1, files // batches), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)

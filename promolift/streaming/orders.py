@@ -17,7 +17,7 @@ from promolift.sources.outputs import Outputs
 from promolift.sources.schemas import ORDER_FEED, ORDERS
 from promolift.sources.storage import cached
 from promolift.streaming.accumulating import AccumulatingTable
-from promolift.streaming.live_table import LiveTable
+from promolift.streaming.live_table import LiveTable, add_stateful
 
 
 class CurrentOrders(LiveTable):
@@ -97,9 +97,7 @@ class CustomerState(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.changes.add(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id):
-            # The state store moves on only when the batch is computed, even if its rows are already stored.
-            batch.write.format("noop").mode("append").save()
+        add_stateful(self.changes, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     def read(self) -> DataFrame:
         return self.changes.read().drop("batch_id")
@@ -117,6 +115,10 @@ class CustomerMetrics:
 
     def fold(self, orders: DataFrame, batch: str) -> bool:
         """Merge a batch of orders into the table. Returns False, doing nothing, if it was applied before."""
+        return self.totals.add(self.of_orders(orders), batch)
+
+    def of_orders(self, orders: DataFrame) -> DataFrame:
+        """The metrics of some orders alone."""
         singles = orders.dropna(subset="customer_id").selectExpr(
             "customer_id",
             "bigint(order_id IS NOT NULL) AS order_count",
@@ -125,7 +127,7 @@ class CustomerMetrics:
             "order_created_at AS first_order_at",
             "order_created_at AS last_order_at",
         )
-        return self.totals.add(self._merge(singles), batch)
+        return self._merge(singles)
 
     def read(self) -> DataFrame:
         """One row per customer, over all the batches applied."""
