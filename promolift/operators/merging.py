@@ -29,10 +29,13 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
     A change replaces all stored rows of its key ("updated") or is added ("inserted"). The other stored
     rows are "kept", repeated and null keys included. With a small set of changes, they are not shuffled.
+    If ``stored`` is itself such a result, the outcomes stay relative to the table that it started from.
     """
+    if "outcome" not in stored.columns:
+        stored = stored.withColumn("outcome", F.lit("kept"))
     changed, hot = changes.select(key), HotKeys(stored, key)
-    kept = lookup(stored, changed, key, how="left_anti", hot=hot).withColumn("outcome", F.lit("kept"))
-    replaced = lookup(stored.select(key), changed, key, how="left_semi", hot=hot).distinct()
+    untouched = lookup(stored, changed, key, how="left_anti", hot=hot)
+    original_keys = stored.where("outcome <> 'inserted'").select(key)
+    replaced = lookup(original_keys, changed, key, how="left_semi", hot=hot).distinct()
     applied = changes.join(replaced.withColumn("outcome", F.lit("updated")), key, "left")
-    columns = [*stored.columns, "outcome"]
-    return kept.select(*columns).unionByName(applied.fillna({"outcome": "inserted"}).select(*columns))
+    return untouched.select(*stored.columns).union(applied.fillna({"outcome": "inserted"}).select(*stored.columns))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolift.analysis import quality
+from promolift.analysis.restatement import DailyResults
 from promolift.functions.dates import month_of, utc_date
 from promolift.operators.merging import latest_per_key, upsert
 from promolift.sources import catalog, ingest
@@ -109,8 +110,8 @@ def upsert_consumers(spark: SparkSession, data_dir: str, output_dir: str | None
 def incremental_customer_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the orders into stored per-customer metrics one month at a time, skipping months already applied.
 
-    Orders without a time form a batch of their own. Rows that reach an applied month later must be given
-    to ``CustomerMetrics.fold`` under a new batch name.
+    Orders without a time form a batch of their own. A batch counts as applied only once it has had rows; rows
+    that reach it later must be given to ``CustomerMetrics.fold`` under a new batch name.
     """
     orders = Inputs(spark, data_dir).orders.select(*ORDER_OUTLINE).drop("merchant_id")
     metrics = CustomerMetrics(Outputs(spark, output_dir))
@@ -120,10 +121,23 @@ def incremental_customer_metrics(spark: SparkSession, data_dir: str, output_dir:
     pending = orders.withColumn("batch", F.coalesce(F.trunc(utc_date(), "month").cast("string"), F.lit(UNDATED)))
     # Laid out in a folder per month, each batch is read without touching the others.
     batches = materialize(pending, partition_by=["batch"])
-    month_names = {row.batch for row in batches.select("batch").distinct().collect()}
-    for batch in sorted(month_names | {UNDATED}):
+    for batch in sorted(row.batch for row in batches.select("batch").distinct().collect()):
         metrics.fold(batches.where(F.col("batch") == batch), batch)
-    return metrics.read()
+    return metrics.read() if metrics.applied() else metrics.of_orders(batches)
+
+
+def restate_daily_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restate the published daily results on the days that late and corrected orders touch, and list the changes."""
+    data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    corrections = _last_valid_lines(data.order_feed, "food_orders", outputs)
+    return outputs.write("daily_changes", DailyResults(outputs).restate(data.orders, data.assignments, corrections))
+
+
+def _last_valid_lines(feed: DataFrame, name: str, outputs: Outputs) -> DataFrame:
+    """The row of each key's last valid line. The invalid lines are quarantined."""
+    export = ingest.EXPORTS[name]
+    valid = ingest.load_lines(feed, export, outputs.table(f"{name}_feed")).rows(ingest.ACCEPTED)
+    return latest_per_key(valid, export.key, "received_at", "line_id")
 
 
 def _ingest(feed: DataFrame, name: str, table: str, outputs: Outputs) -> DataFrame:
@@ -136,9 +150,8 @@ def _merge_feed(original: DataFrame, feed: DataFrame, name: str, outputs: Output
     """Apply each key's last valid line to the stored table, which starts out as a copy of ``original``.
 
     The merged table is a new version, so a stopped merge leaves the old one and can simply be run again.
+    Each row's ``outcome`` is stored with it, so that it stays relative to the original over any number of merges.
     """
     export, table = ingest.EXPORTS[name], outputs.table(name)
-    stored = table.read(export.schema) if table.versions() else table.write(original, "original")
-    valid = ingest.load_lines(feed, export, outputs.table(f"{name}_feed")).rows(ingest.ACCEPTED)
-    changes = latest_per_key(valid, export.key, "received_at", "line_id")
-    return table.write(upsert(stored, changes, export.key), "merged")
+    stored = table.read() if table.versions() else table.write(original, "original")
+    return table.write(upsert(stored, _last_valid_lines(feed, name, outputs), export.key), "merged")

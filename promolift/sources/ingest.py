@@ -61,25 +61,30 @@ class Load:
 
 
 def land_lines(feed: DataFrame, export: Export, landing: VersionedTable) -> str:
-    """Write the lines of a feed as the text files they stand for, and return their folder."""
+    """Write the lines of a feed as the text files they stand for, a subfolder for each, and return the folder."""
     with landing.new_version() as folder:
-        feed.select("line").dropna().write.text(folder, compression=export.compression)
+        feed.select("file_name", "line").dropna().write.partitionBy("file_name").text(folder, compression=export.compression)
     return folder
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of plain or compressed text files, with their ``file_name``. Lines end in LF or CRLF."""
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"), F.rtrim("value", F.lit("\r")).alias("line")
-    )
+    lines = spark.read.text(path, lineSep="\n")
+    origin = F.col("file_name" if "file_name" in lines.columns else "_metadata.file_name")
+    return lines.select(origin.cast("string").alias("file_name"), F.rtrim("value", F.lit("\r")).alias("line"))
 
 
 def load_lines(lines: DataFrame, export: Export, loads: VersionedTable, label: str = "full") -> Load:
     """Decode each line once, and commit the accepted rows and the quarantine together."""
+    return store_load(export.decode(lines), loads, label)
+
+
+def store_load(decoded: DataFrame, loads: VersionedTable, label: str = "full") -> Load:
+    """Commit decoded rows, each with its ``line`` and the ``reason`` for which it is rejected, if any."""
     rejected = F.col("reason").isNotNull()
-    decoded = export.decode(lines).withColumn("line", F.when(rejected, F.col("line")))
+    decoded = decoded.withColumn("line", F.when(rejected, F.col("line")))
     with loads.new_version(label) as folder:
-        load = Load(lines.sparkSession, folder, decoded.schema)
+        load = Load(decoded.sparkSession, folder, decoded.schema)
         routed = decoded.withColumn("status", F.when(rejected, QUARANTINED).otherwise(ACCEPTED))
         routed.write.partitionBy("status").parquet(folder)
         for status in (ACCEPTED, QUARANTINED):

@@ -40,24 +40,46 @@ JSON_OPTIONS = {
 }
 
 
-def decode_json(lines: DataFrame, schema: T.StructType, key: str) -> DataFrame:
+def decode_json(lines: DataFrame, schema: T.StructType, key: str | None) -> DataFrame:
     """Decode one JSON object per line. Absent fields are null and unknown ones are ignored.
 
-    A line is rejected unless it is exactly one object whose values fit their types and which has a ``key``.
+    A line is rejected unless it is exactly one object whose values fit their types and which has the ``key``,
+    if one is asked for.
     """
-    # Inside this envelope, anything that follows the object breaks the syntax or lengthens the list.
-    envelope = T.StructType().add("found", T.ArrayType(_as_written(schema))).add("closed", BOOLEAN)
-    wrapped = F.concat(F.lit('{"found":['), "line", F.lit('],"closed":true}'))
-    decoded = F.from_json(wrapped, envelope.add("corrupt", STRING), JSON_OPTIONS)
-    rows = _filled(lines).withColumn("_json", decoded).withColumn("_record", F.get("_json.found", 0))
-
     record = F.col("_record")
-    whole = F.expr("_json.closed AND size(_json.found) = 1 AND _record IS NOT NULL")
     values = {field.name: _json_value(record[field.name], field.dataType) for field in schema}
-    checks = {"malformed_json": whole, "wrong_type": F.col("_json.corrupt").isNull()}
+    checks = {"malformed_json": F.col("_whole") & record.isNotNull(), "wrong_type": F.col("_typed")}
     checks |= {f"bad_{field.name}": _json_fits(record[field.name], field.dataType) for field in schema}
-    checks[f"missing_{key}"] = values[key].isNotNull()
-    return rows.withColumns({**values, "reason": _first_failure(checks)}).drop("_json", "_record")
+    if key:
+        checks[f"missing_{key}"] = values[key].isNotNull()
+    rows = _parsed(_filled(lines), F.col("line"), schema)
+    return rows.withColumns({**values, "reason": _first_failure(checks)}).drop("_record", "_whole", "_typed")
+
+
+def decode_json_column(rows: DataFrame, name: str, kind: T.DataType) -> DataFrame:
+    """Decode a column of already decoded lines that holds JSON text, and reject the lines where it does not fit."""
+    record = F.col("_record")
+    failure = _first_failure({f"bad_{name}": F.col("_whole") & F.col("_typed") & _json_fits(record, kind)})
+    decoded = {name: _json_value(record, kind), "reason": F.coalesce("reason", failure)}
+    text = F.coalesce(F.col(name).cast(STRING), F.lit("null"))
+    return _parsed(rows, text, kind).withColumns(decoded).drop("_record", "_whole", "_typed")
+
+
+def _parsed(rows: DataFrame, text: Column, kind: T.DataType) -> DataFrame:
+    """Add the ``_record`` in a text, whether it is the ``_whole`` text, and whether it is ``_typed`` as ``kind``.
+
+    Inside the envelope, anything that follows the value breaks the syntax, lengthens the list or adds a field.
+    Nor can a text end the envelope early, for it would have to contain its own digest.
+    """
+    envelope = T.StructType().add("found", T.ArrayType(_as_written(kind))).add("seal", STRING).add("corrupt", STRING)
+    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"seal":"'), F.md5(text), F.lit('"}'))
+    sealed = (F.col("_json.seal") == F.md5(text)) & (F.size(F.json_object_keys(wrapped)) == 2)
+    parts = {
+        "_record": F.get("_json.found", 0),
+        "_whole": sealed & (F.size("_json.found") == 1),
+        "_typed": F.col("_json.corrupt").isNull(),
+    }
+    return rows.withColumn("_json", F.from_json(wrapped, envelope, JSON_OPTIONS)).withColumns(parts).drop("_json")
 
 
 def decode_csv(
