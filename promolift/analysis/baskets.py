@@ -42,6 +42,23 @@ def order_items(orders: DataFrame) -> DataFrame:
     )
 
 
+def menus(orders: DataFrame) -> DataFrame:
+    """Per restaurant and dish: its items, units and sales, and its latest known price, the highest on a tie."""
+    fields = ["name", "quantity", "unit_price"]
+    lists = orders.select("merchant_id", "order_created_at", *(f"items.{field}" for field in fields))
+    dated_price = F.when(F.isnotnull("unit_price"), F.struct("order_created_at", "unit_price"))
+    return (
+        lists.select("merchant_id", "order_created_at", F.inline(F.arrays_zip(*fields)))
+        .withColumn("dish", dish_name(F.col("name")))
+        .dropna(subset="dish")
+        .groupBy("merchant_id", "dish")
+        .agg(
+            *named(item_count=F.count("*"), units=sum_or_zero("quantity")),
+            *named(sales=sum_or_zero(F.expr("quantity * unit_price")), last_price=F.max(dated_price)["unit_price"]),
+        )
+    )
+
+
 def reconcile_totals(orders: DataFrame) -> DataFrame:
     """Per restaurant, how many order totals match, exceed or fall short of their items, and by how much.
 

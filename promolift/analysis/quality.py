@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,24 @@ def table_shapes(**tables: DataFrame) -> DataFrame:
     )
 
 
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each top-level column of each named table: its rows, nulls, exact distinct values and length of text."""
+
+    def profile(name: str, table: DataFrame) -> DataFrame:
+        cases = {
+            column: {
+                "row_count": F.count("*"),
+                "null_count": F.count_if(F.isnull(column)),
+                "distinct_count": F.count_distinct(column),
+                "text_length": sum_or_zero(F.length(column)) if kind == "string" else F.lit(None).cast("long"),
+            }
+            for column, kind in table.dtypes
+        }
+        return table.agg(F.lit(name).alias("table_name"), stacked("column_name", cases))
+
+    return union_all(profile(name, table) for name, table in tables.items())
+
+
 def audit_keys(orders: DataFrame, assignments: DataFrame, consumers: DataFrame, merchants: DataFrame) -> DataFrame:
     """For each table and check, the ``bad_rows`` with broken keys, dangling ids or unusable values.
 

@@ -1,17 +1,22 @@
-"""The command line: list the jobs, or run one."""
+"""The command line: list the jobs, run one, or start from your own files."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
+from pathlib import Path
 
 from promolift.campaign import Campaign
+from promolift.plans.onboarding import onboard
 from promolift.plans.registry import jobs
 from promolift.session import build_session
+from promolift.sources.inputs import CATALOG
 from promolift.sources.outputs import Outputs
+from promolift.sources.own_files import ItemLayout, OwnInput
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -23,7 +28,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job = jobs().get(arguments.job)
+    if arguments.command == "onboard":
+        job, source = onboard, arguments.inputs
+    else:
+        job, source = jobs().get(arguments.job), arguments.data or dict(arguments.table)
     if job is None:
         parser.error(f"there is no job called {arguments.job!r}; 'list' shows them all")
     try:
@@ -32,30 +40,57 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     accepted = inspect.signature(job).parameters
     if arguments.budget is not None and "budget" not in accepted:
-        parser.error(f"{arguments.job} takes no budget")
+        parser.error(f"{job.__name__} takes no budget")
     options = {"campaign": campaign, "output_dir": arguments.output, "budget": arguments.budget}
 
     spark = build_session(arguments.master)
-    result = job(spark, arguments.data, **{name: value for name, value in options.items() if name in accepted})
+    result = job(spark, source, **{name: value for name, value in options.items() if name in accepted})
     if arguments.output:
-        result = Outputs(spark, arguments.output).write(f"{arguments.job}_result", result)
+        result = Outputs(spark, arguments.output).write(f"{job.__name__}_result", result)
     result.show(arguments.show, truncate=False)
 
 
+def _named_table(text: str) -> tuple[str, str]:
+    name, table = text.split("=", 1)
+    return name, CATALOG + table
+
+
+def _own_inputs(path: str) -> dict[str, OwnInput]:
+    try:
+        described = json.loads(Path(path).read_text(encoding="utf-8"))
+        return {
+            name: OwnInput(**source | {"items": source.get("items") and ItemLayout(**source["items"])})
+            for name, source in described.items()
+        }
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="promolift", description="Evaluate A/B-tested coupon campaigns.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run one job")
+    shared = [_shared_options()]
+    run = commands.add_parser("run", parents=shared, help="run one job")
     run.add_argument("job", help="the job's name")
-    run.add_argument("--data", required=True, help="a folder of <table>.parquet, or catalog:<name prefix>")
-    run.add_argument("--output", help="the folder for the job's tables and its result, <job>_result")
-    run.add_argument("--master", help="the Spark master, if spark-submit does not set it")
-    run.add_argument("--show", type=int, default=20, help="how many result rows to print (default: %(default)s)")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="a folder of <table>.parquet, or catalog:<name prefix>")
+    source.add_argument("--table", type=_named_table, action="append", help="<input>=<catalog table>, for each input")
     run.add_argument("--budget", type=float, help="reais to spend, for budgeted_offer_allocation")
-    assumptions = run.add_argument_group("campaign", "the fields of promolift.Campaign; dates are YYYY-MM-DD")
+    own = commands.add_parser("onboard", parents=shared, help="load your own files and write the report from them")
+    own.add_argument("inputs", type=_own_inputs, help="a JSON file with each input's table, path, format and options")
+    own.set_defaults(budget=None)
+    return parser
+
+
+def _shared_options() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--output", help="the folder for the job's tables and its result, <job>_result")
+    shared.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    shared.add_argument("--show", type=int, default=20, help="how many result rows to print (default: %(default)s)")
+    assumptions = shared.add_argument_group("campaign", "the fields of promolift.Campaign; dates are YYYY-MM-DD")
     for field in fields(Campaign):
         kind = date.fromisoformat if isinstance(field.default, date) else type(field.default)
         option = f"--{field.name.replace('_', '-')}"
         assumptions.add_argument(option, type=kind, default=field.default, help="default: %(default)s")
-    return parser
+    return shared

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,28 +18,36 @@ class Inputs:
 
     ``location`` is a folder that holds each table as ``<name>.parquet``, or "catalog:" followed by the
     prefix of the table names: with "catalog:sales.", the orders are the table ``sales.food_orders``.
+    It may also map each input that is needed to its own place: a Parquet path, or "catalog:" and any table name.
     Timestamps stored without a zone are taken to be UTC.
     """
 
-    def __init__(self, spark: SparkSession, location: str | os.PathLike) -> None:
+    def __init__(self, spark: SparkSession, location: str | os.PathLike | Mapping[str, str]) -> None:
         self.spark = spark
-        self.location = os.fspath(location)
+        self.location = location if isinstance(location, Mapping) else os.fspath(location)
 
     def stored(self, name: str) -> DataFrame:
         """A table exactly as it is stored, after checking it against its declared schema."""
-        if self.location.startswith(CATALOG):
-            return check_schema(self.spark.table(self.location.removeprefix(CATALOG) + name), name)
-        return check_schema(self.spark.read.parquet(self._path(name)), name)
+        place = self._place(name)
+        if place.startswith(CATALOG):
+            return check_schema(self.spark.table(place.removeprefix(CATALOG)), name)
+        return check_schema(self.spark.read.parquet(place), name)
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a table. Declaring them saves Spark a job to infer the schema."""
-        if not self.location.startswith(CATALOG):
-            return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
+        if not (place := self._place(name)).startswith(CATALOG):
+            return self.spark.read.schema(TABLES[name]).parquet(place)
         table = self.stored(name).select(*TABLES[name].names)
         zoneless = [column for column, kind in table.dtypes if kind == "timestamp_ntz"]
         return table.withColumns({column: F.expr(f"timestamp({column} || 'Z')") for column in zoneless})
 
-    def _path(self, name: str) -> str:
+    def _place(self, name: str) -> str:
+        if isinstance(self.location, Mapping):
+            if name not in self.location:
+                raise ValueError(f"this job needs the input {name}, but no place is given for it")
+            return self.location[name]
+        if self.location.startswith(CATALOG):
+            return self.location + name
         return f"{self.location.rstrip('/')}/{name}.parquet"
 
     @property
