@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 
 def cents(reais: Column) -> Column:
-    """An amount in whole cents, halves away from zero.
+    """An amount in whole cents, halves away from zero; null if that does not fit a bigint.
 
     Sums of cents are exact, so ties and tier cuts do not depend on the order in which rows are added.
     """
-    return (reais * 100 + F.signum(reais) / 2).cast("long")
+    scaled = reais * 100
+    # Near a half, the amount as written decides, not its binary neighbour. Decimals are slow, so only there.
+    as_written = (reais.try_cast("decimal(20, 2)") * 100).try_cast("long")
+    return F.when(F.abs(scaled - F.rint(scaled)) < 0.4, F.rint(scaled).try_cast("long")).otherwise(as_written)
 
 
 def format_reais(amount: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from promolift.operators.joins import TRIVIAL_BYTES, HotKeys, estimated_bytes, lookup, shuffle_partitions
 from promolift.operators.shaping import named, union_all
-from promolift.sources.storage import cached, materialize, materialize_measured
+from promolift.sources.storage import cached, materialize, materialize_measured, release
 
 # The two right-hand sides: the regressor and the outcome.
 SIDES = ("x", "y")
@@ -34,12 +34,11 @@ def absorbed_slope(
     weight: str,
     factors: Sequence[str],
     tolerance: float = 1e-11,
-    max_steps: int = 1_000,
 ) -> float | None:
     """The weighted least-squares slope of ``outcome`` on ``regressor``, with a constant per factor level.
 
-    Returns None if the constants alone can reproduce the regressor, and raises RuntimeError rather than
-    return an unconverged slope.
+    Returns None if the constants alone can reproduce the regressor. There is no limit on the steps. Should
+    rounding leave no direction in which the fit improves before it has converged, RuntimeError is raised.
 
     Args:
         rows: The observations, without nulls. They are read twice.
@@ -54,10 +53,13 @@ def absorbed_slope(
     if raw["xx"] is None or raw["xx"] <= raw["noise_x"]:
         return None
     system = _NormalEquations(centred)
+    release(centred)
     state, searches = system.starting_state(), [_Search(side, raw[f"noise_{side}"]) for side in SIDES]
     with cached(system.ordinary_links):
-        for _ in range(max_steps):
-            state, dots = _stored_with_dot_products(system.with_product(state))
+        stored = state
+        while True:
+            superseded, (stored, dots) = stored, _stored_with_dot_products(system.with_product(state))
+            release(superseded)
             unexplained = raw["xx"] - dots["explained_x"]
             if unexplained <= COLLINEAR * raw["xx"]:
                 return None
@@ -65,8 +67,9 @@ def absorbed_slope(
             if all(dots[f"error_{side}"] <= tolerance * variation[side] + raw[f"noise_{side}"] for side in SIDES):
                 return (raw["xy"] - dots["explained_y"]) / unexplained
             updates = [update for search in searches for update in search.advance(dots)]
-            state = state.selectExpr("level", "diagonal", "goal", *updates)
-    raise RuntimeError(f"the fixed effects did not converge in {max_steps} steps")
+            if not any(search.length for search in searches):
+                raise RuntimeError("the fixed effects stopped improving before they converged")
+            state = stored.selectExpr("level", "diagonal", "goal", *updates)
 
 
 def _centred(rows: DataFrame, outcome: str, regressor: str, weight: str, factors: Sequence[str]) -> DataFrame:

@@ -2,6 +2,9 @@
 
 MLlib's FP-growth cannot stop at a size, so one long basket that is repeated often makes it list all 2^n
 subsets. Here a set is counted only if it is frequent both without its first and without its last item.
+
+Infrequent items are dropped at once and the others are numbered. The candidates of each level are stored, spread by
+their prefix, so that no level repeats an earlier one and a long basket grows in many tasks.
 """
 
 from __future__ import annotations
@@ -12,9 +15,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolift.operators.joins import lookup
+from promolift.operators.joins import lookup, shuffle_partitions
 from promolift.operators.shaping import sum_or_zero, union_all
-from promolift.sources.storage import materialize, materialize_measured
+from promolift.sources.storage import materialize, materialize_measured, release
 
 
 def frequent_itemsets(rows: DataFrame, items: str, max_size: int, min_baskets: int, min_support: float) -> DataFrame:
@@ -26,34 +29,47 @@ def frequent_itemsets(rows: DataFrame, items: str, max_size: int, min_baskets: i
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
     basket = F.sort_array(F.array_distinct(F.array_compact(items)))
-    distinct = rows.groupBy(basket.alias("rest")).agg(F.count_if(F.exists(items, F.isnotnull)).alias("copies"))
-    baskets, measured = materialize_measured(distinct, size=sum_or_zero("copies"))
+    distinct = rows.groupBy(basket.alias("items")).agg(F.count_if(F.exists(items, F.isnotnull)).alias("copies"))
+    numbered = distinct.withColumn("basket", F.monotonically_increasing_id())
+    baskets, measured = materialize_measured(numbered, size=sum_or_zero("copies"))
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * measured["size"]))
 
+    def frequent(candidates: DataFrame, key: str) -> DataFrame:
+        counts = candidates.groupBy(key).agg(F.sum("copies").alias("baskets"))
+        return counts.where(F.col("baskets") >= needed).withColumn("support", F.col("baskets") / measured["size"])
+
+    contents = baskets.select("basket", "copies", F.explode("items").alias("item"))
+    singles = materialize(frequent(contents, "item").withColumn("code", F.monotonically_increasing_id()))
+    coded = (
+        lookup(contents, singles.select("item", "code"), "item", how="inner")
+        .groupBy("basket", "copies")
+        .agg(F.sort_array(F.collect_list("code")).alias("rest"))
+    )
     levels: list[DataFrame] = []
-    candidates = baskets.withColumn("itemset", F.slice("rest", 1, 0))
-    for _ in range(max_size):
-        candidates = _extended(candidates, levels[-1] if levels else None)
-        counts = candidates.groupBy("itemset").agg(F.sum("copies").alias("baskets"))
-        frequent = counts.where(F.col("baskets") >= needed).withColumn("support", F.col("baskets") / measured["size"])
-        levels.append(materialize(frequent))
-
-    singles = levels[0].selectExpr("itemset[0] AS item", "support AS own_support")
+    stored, growing = baskets, _grown(coded.withColumn("itemset", F.slice("rest", 1, 0)))
+    for _ in range(max_size - 1):
+        spread = growing.where("size(rest) > 0").repartition(shuffle_partitions(rows), "itemset", "rest")
+        superseded, stored = stored, materialize(spread)
+        release(superseded)
+        candidates = _grown(stored)
+        if levels:
+            tails = candidates.withColumn("tail", F.expr("slice(itemset, 2, size(itemset))"))
+            candidates = lookup(tails, levels[-1].selectExpr("itemset AS tail"), "tail", how="left_semi").drop("tail")
+        levels.append(materialize(frequent(candidates, "itemset")))
+        if len(levels) < max_size - 1:
+            growing = lookup(candidates, levels[-1].select("itemset"), "itemset", how="left_semi")
+
+    members = union_all(levels).withColumn("code", F.explode("itemset"))
     return (
-        lookup(union_all(levels[1:]).withColumn("item", F.explode("itemset")), singles, "item")
+        lookup(members, singles.selectExpr("code", "item", "support AS own_support"), "code")
         .groupBy("itemset", "baskets", "support")
-        .agg((F.col("support") / F.product("own_support")).alias("lift"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"), F.product("own_support").alias("expected"))
+        .selectExpr("items AS itemset", "baskets", "support", "support / expected AS lift")
     )
 
 
-def _extended(candidates: DataFrame, frequent: DataFrame | None) -> DataFrame:
-    """Grow each basket's candidate sets by one of its later items, ``rest``, where the result could be frequent."""
-    if frequent is not None:
-        candidates = lookup(candidates.where("size(rest) > 0"), frequent.select("itemset"), "itemset", how="left_semi")
-    grown = candidates.select("*", F.posexplode("rest").alias("position", "item")).selectExpr(
-        "array_append(itemset, item) AS itemset", "slice(rest, position + 2, size(rest)) AS rest", "copies"
+def _grown(candidates: DataFrame) -> DataFrame:
+    """Grow each basket's candidate sets by each of its later items, ``rest``."""
+    return candidates.select("*", F.posexplode("rest").alias("position", "code")).selectExpr(
+        "array_append(itemset, code) AS itemset", "slice(rest, position + 2, size(rest)) AS rest", "copies"
     )
-    if frequent is None:
-        return grown
-    tails = grown.withColumn("tail", F.expr("slice(itemset, 2, size(itemset))"))
-    return lookup(tails, frequent.selectExpr("itemset AS tail"), "tail", how="left_semi").drop("tail")

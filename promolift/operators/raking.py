@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolift.operators.joins import lookup
-from promolift.sources.storage import materialize, materialize_measured
+from promolift.sources.storage import materialize, materialize_measured, release
 
 # A contingency table with up to this many cells is fitted inside tasks; a larger one takes a job per step.
 MAX_CELLS_IN_TASK = 200_000
@@ -49,5 +49,6 @@ def _fit_by_joins(cells: DataFrame, keys: list[str], group: str, sweeps: int) ->
     for key in keys * sweeps:
         present = cells.groupBy(group, key).agg(F.expr("sum(weight * _rows) AS _present"))
         scaled = lookup(cells, present, group, key).withColumn("weight", F.expr(f"weight * {key}_wanted / _present"))
-        cells = materialize(scaled.drop("_present"))
+        superseded, cells = cells, materialize(scaled.drop("_present"))
+        release(superseded)
     return cells

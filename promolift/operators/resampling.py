@@ -24,8 +24,6 @@ from promolift.operators.running import Fold, running, total
 BLOCK_ROWS = 8_192
 # The number of the draw that is the data as they are.
 OBSERVED = 0
-# NumPy draws hypergeometric variates only from populations below this size.
-HYPERGEOMETRIC_LIMIT = 10**9
 
 Split = Callable[[np.random.Generator, np.ndarray, int, int], np.ndarray]
 
@@ -118,9 +116,20 @@ def _with_replacement(random: np.random.Generator, picks: np.ndarray, left: int,
 
 
 def _without_replacement(random: np.random.Generator, picks: np.ndarray, left: int, right: int) -> np.ndarray:
-    if max(left, right) < HYPERGEOMETRIC_LIMIT:
-        return random.hypergeometric(left, right, picks)
-    # At a billion rows the normal limit is as good, and the two sides still add up exactly.
-    size, share = left + right, left / (left + right)
-    drawn = random.normal(picks * share, np.sqrt(share * (1 - share) * picks * ((size - picks) / (size - 1))))
-    return np.clip(np.rint(drawn).astype(np.int64), np.maximum(picks - right, 0), np.minimum(picks, left))
+    """Exact hypergeometric draws at any size; NumPy's own stop at a billion rows.
+
+    Picking each row independently gives a uniform subset of nearly the right size. The surplus is then drawn from
+    the picked rows, or the shortfall from the others, in the same way. What is left to draw shrinks to about its
+    square root each time.
+    """
+    lefts, rights = np.full_like(picks, left), np.full_like(picks, right)
+    drawn, sign = np.zeros_like(picks), np.ones_like(picks)
+    while picks.any():
+        chance = picks / np.maximum(lefts + rights, 1)
+        on_left, on_right = random.binomial(lefts, chance), random.binomial(rights, chance)
+        drawn += sign * on_left
+        surplus = on_left + on_right - picks
+        over = surplus > 0
+        lefts, rights = np.where(over, on_left, lefts - on_left), np.where(over, on_right, rights - on_right)
+        picks, sign = np.abs(surplus), np.where(over, -sign, sign)
+    return drawn
