@@ -129,7 +129,8 @@ def validity_curve(sends: DataFrame, orders: DataFrame, longest_days: int = 14)
     )
     positions = value_positions(delays, "hours", by=["offer_id"])
     keys = ["offer_id", "validity_days"]
-    counts = (
+    # Stored, so that its true size is known: a few rows per offer, which can be broadcast.
+    counts = materialize(
         positions.withColumn("validity_days", each_of(range(1, longest_days + 1)))
         .groupBy(*keys)
         .agg(

@@ -27,7 +27,12 @@ def viability(orders: DataFrame, assignments: DataFrame, campaign: Campaign = DE
     Each coupon is taken to bring in one order of the control arm's mean value. The campaign is ``viable``
     if the margin on that ``revenue`` is strictly above the coupons' ``cost``.
     """
-    totals = _listed_sales(orders, assignments).agg(*_pricing_basis(), F.count_if(in_arm(TARGET)).alias("buyers"))
+    return viability_of(_listed_sales(orders, assignments), campaign)
+
+
+def viability_of(listed: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """The ``viability`` from the rows of ``profiles.listed_totals``."""
+    totals = listed.agg(*_pricing_basis(), F.count_if(in_arm(TARGET)).alias("buyers"))
     counts = {"order": {"coupons": F.col("coupons")}, "customer": {"coupons": F.col("buyers")}}
     revenue = F.col("coupons") * F.col("control_avg_ticket")
     cost = F.col("coupons") * float(campaign.coupon_value)
@@ -151,18 +156,15 @@ def payback(
 
 
 def _listed_sales(orders: DataFrame, assignments: DataFrame, *by: str) -> DataFrame:
-    """Each buyer's order rows, amounts and sales, beside each of their listings in the two arms."""
-    sales = orders.groupBy("customer_id", *by).agg(
-        *named(orders=F.count("*"), priced=F.count(AMOUNT), sales=F.sum(AMOUNT))
-    )
-    return sales.join(profiles.listings(assignments.where(in_arm(*ARMS))), "customer_id")
+    """Each buyer's totals beside each of their listings in the two arms."""
+    return profiles.listed_totals(profiles.buyer_totals(orders, *by), assignments).where(in_arm(*ARMS))
 
 
 def _pricing_basis() -> list[Column]:
     """Aggregates over ``_listed_sales``: the target arm's orders and the control arm's mean order."""
 
     def listed(arm: str, figure: str) -> Column:
-        return sum_or_zero(of_arm(arm, F.col(figure) * F.col("copies")))
+        return sum_or_zero(of_arm(arm, figure))
 
     control_mean = F.try_divide(listed(CONTROL, "sales"), listed(CONTROL, "priced"))
     return named(coupons=listed(TARGET, "orders"), control_avg_ticket=control_mean)

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promolift.analysis.profiles import AMOUNT, listings, order_totals
+from promolift.analysis.profiles import buyer_totals, listed_totals, order_totals
 from promolift.campaign import ARMS, DEFAULT_CAMPAIGN, Campaign
 from promolift.functions.dates import Period
 from promolift.functions.labels import in_arm, of_arm
@@ -31,7 +31,7 @@ def enrich_orders(
     """Every order with its arm, restaurant and account, whose columns are null where there is none.
 
     An order appears once for each assignment row of its customer. Names that would clash get the prefix
-    ``merchant_`` or ``consumer_``. Leave out a register whose columns are not needed.
+    ``merchant_`` or ``consumer_``. Pass only the registers, and the columns of them, that are needed.
     """
     columns = [*orders.columns, "is_target"]
     arms = assignments.select("customer_id", "is_target")
@@ -59,16 +59,13 @@ def customer_metrics(orders: DataFrame, assignments: DataFrame) -> DataFrame:
     Unlisted buyers have a null arm, and the orders without a customer form one row. ``order_count``
     counts the orders that have an id.
     """
-    totals = orders.groupBy("customer_id").agg(
-        *named(order_count=F.count("order_id"), total_spend=F.sum(AMOUNT), avg_ticket=F.avg(AMOUNT))
-    )
-    return totals.join(listings(assignments), "customer_id", "left").selectExpr(
-        "customer_id",
-        "is_target",
-        "order_count * coalesce(copies, 1) AS order_count",
-        "total_spend * coalesce(copies, 1) AS total_spend",
-        "avg_ticket",
-    )
+    return metrics_of(listed_totals(buyer_totals(orders), assignments))
+
+
+def metrics_of(listed: DataFrame) -> DataFrame:
+    """The ``customer_metrics`` in the rows of ``profiles.listed_totals``."""
+    figures = "identified AS order_count", "sales AS total_spend", "ticket AS avg_ticket"
+    return listed.selectExpr("customer_id", "is_target", *figures)
 
 
 def ticket_test(metrics: DataFrame, value: str = "avg_ticket") -> DataFrame:
@@ -97,6 +94,12 @@ def conversion_by_arm(orders: DataFrame, assignments: DataFrame, periods: Mappin
     )
 
 
+def lifetime_conversion(listed: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Counts that ``conversion_test`` adds up for the period "all", from the rows of ``profiles.listed_totals``."""
+    counts = [assignments.selectExpr("is_target", "1L AS assigned"), listed.selectExpr("is_target", "1L AS converted")]
+    return union_all(counts).withColumn("period", F.lit("all"))
+
+
 def conversion_test(conversion: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     """One row per period: the two-proportion z-test of the rates from ``conversion_by_arm``."""
     counts = [

@@ -65,6 +65,28 @@ def with_location(rows: DataFrame, merchants: DataFrame) -> DataFrame:
     return lookup(rows, merchant_locations(merchants), "merchant_id")
 
 
+def buyer_totals(orders: DataFrame, *by: str) -> DataFrame:
+    """The all-time totals of each customer, null included, within each group.
+
+    They are the ``orders`` (rows), how many of those are ``identified`` by an id and ``priced``, their ``sales``,
+    and their mean ``ticket``, which for equal amounts is exactly that amount.
+    """
+    figures = (
+        "count(*) AS orders",
+        "count(order_id) AS identified",
+        f"count({AMOUNT}) AS priced",
+        f"sum({AMOUNT}) AS sales",
+        f"if(min({AMOUNT}) = max({AMOUNT}), min({AMOUNT}), avg({AMOUNT})) AS ticket",
+    )
+    return orders.groupBy("customer_id", *by).agg(*map(F.expr, figures))
+
+
+def listed_totals(totals: DataFrame, assignments: DataFrame) -> DataFrame:
+    """``buyer_totals`` once for each arm that a buyer is listed in, or null, counted as often as they are listed."""
+    repeated = {name: F.expr(f"{name} * coalesce(copies, 1)") for name in ("orders", "identified", "priced", "sales")}
+    return totals.join(listings(assignments), "customer_id", "left").withColumns(repeated)
+
+
 def order_totals(orders: DataFrame, *extra: Column, **periods: Period) -> DataFrame:
     """One row per customer with an order in the time that ``periods`` span; only that time is read.
 
@@ -74,15 +96,16 @@ def order_totals(orders: DataFrame, *extra: Column, **periods: Period) -> DataFr
     see the whole span.
     """
     figures = {
-        "orders": "count(*)",
-        "priced": f"count({AMOUNT})",
-        "spend": f"sum({AMOUNT})",
-        "cents": "sum(amount_cents)",
-        "ticket": f"avg({AMOUNT})",
-        "last_at": "max(order_created_at)",
+        "orders": "count(*) {rows}",
+        "priced": "count({amount}) {rows}",
+        "spend": "sum({amount}) {rows}",
+        "cents": "sum(amount_cents) {rows}",
+        # The mean of equal amounts must be that amount to the last bit, or tests would see a variance in it.
+        "ticket": "if(min({amount}) {rows} = max({amount}) {rows}, min({amount}) {rows}, avg({amount}) {rows})",
+        "last_at": "max(order_created_at) {rows}",
     }
     aggregates = (
-        F.expr(f"{aggregate} FILTER (WHERE {period.condition()}) AS {name}_{figure}")
+        F.expr(aggregate.format(amount=AMOUNT, rows=f"FILTER (WHERE {period.condition()})") + f" AS {name}_{figure}")
         for name, period in periods.items()
         for figure, aggregate in figures.items()
     )

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from promolift.analysis import finance, headline, quality, segments
+from promolift.analysis import finance, headline, profiles, quality, segments
 from promolift.campaign import DEFAULT_CAMPAIGN, TARGET, Campaign
 from promolift.functions.dates import Period
 from promolift.functions.labels import in_arm
+from promolift.operators.shaping import named, sum_or_zero
 from promolift.sources.outputs import VersionedTable
 from promolift.sources.schemas import check_schema
-from promolift.sources.storage import materialize
+from promolift.sources.storage import materialize, release
 
 
 def write_report(
@@ -26,28 +31,53 @@ def write_report(
     The report is one version of ``reports``, with a subfolder for each section. It is committed after the
     last section, so readers see a complete report or the previous one. The coupon's value and the margin
     come from ``campaign``.
+
+    The orders are read once, into one row per customer and location. The sections are derived from those rows,
+    side by side, because most of them are too small to keep a cluster busy.
     """
-    inputs = {"food_orders": orders, "ab_assignments": assignments, "consumers": consumers, "merchants": merchants}
-    shapes = quality.table_shapes(**{name: check_schema(table, name) for name, table in inputs.items()})
-    with reports.new_version() as folder:
+    spark = reports.spark
+    registers = {"ab_assignments": assignments, "consumers": consumers, "merchants": merchants}
+    for name, table in {"food_orders": orders, **registers}.items():
+        check_schema(table, name)
+    cells = materialize(segments.location_cells(orders, merchants, campaign, F.count("order_id").alias("identified")))
+
+    with reports.new_version() as folder, ThreadPoolExecutor() as pool:
 
         def section(name: str, rows: DataFrame) -> DataFrame:
             rows.write.parquet(f"{folder}/{name}")
-            return reports.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-        section("input_shapes", shapes)
-        metrics = section("customer_metrics", headline.customer_metrics(orders, assignments))
-
-        summaries = materialize(segments.summaries_crossed(orders, assignments, consumers, merchants, campaign))
-        kpis = section("segment_kpis", segments.kpis(summaries))
-        section("segment_kpis_target", kpis.where(in_arm(TARGET)))
-        tests = section("segment_tests", segments.amount_tests(summaries))
-        section("segment_ranking", segments.rank(tests))
-
-        periods = {"all": Period()}
-        verdict = headline.headline_row(
-            headline.ticket_test(metrics),
-            headline.conversion_test(headline.conversion_by_arm(orders, assignments, periods), periods),
-            finance.viability(orders, assignments, campaign).where("coupon_per = 'order'"),
-        )
-        return section("headline", verdict)
+            return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+        def write_shapes() -> None:
+            counts = named(row_count=sum_or_zero("location_rows"), column_count=F.lit(len(orders.columns)))
+            order_shape = cells.agg(F.lit("food_orders").alias("table_name"), *counts)
+            section("input_shapes", order_shape.unionByName(quality.table_shapes(**registers)))
+
+        def write_headline() -> DataFrame:
+            listed = materialize(profiles.listed_totals(_buyer_totals(cells), assignments))
+            verdict = headline.headline_row(
+                headline.ticket_test(section("customer_metrics", headline.metrics_of(listed))),
+                headline.conversion_test(headline.lifetime_conversion(listed, assignments), {"all": Period()}),
+                finance.viability_of(listed, campaign).where("coupon_per = 'order'"),
+            )
+            return section("headline", verdict)
+
+        def write_kpis(summaries: DataFrame) -> None:
+            section("segment_kpis_target", section("segment_kpis", segments.kpis(summaries)).where(in_arm(TARGET)))
+
+        in_session = inheritable_thread_target(spark)
+        verdict, shapes = pool.submit(in_session(write_headline)), pool.submit(in_session(write_shapes))
+        crossed = materialize(segments.cross_cells(cells, assignments, consumers))
+        kpis = pool.submit(in_session(write_kpis), crossed)
+        section("segment_ranking", segments.rank(section("segment_tests", segments.amount_tests(crossed))))
+        for written in (verdict, shapes, kpis):
+            written.result()
+    release(cells, crossed)
+    return verdict.result()
+
+
+def _buyer_totals(cells: DataFrame) -> DataFrame:
+    """The ``profiles.buyer_totals`` from each customer's cells."""
+    return cells.groupBy("customer_id").agg(
+        *named(orders=F.sum("location_rows"), identified=F.sum("identified"), priced=F.sum("n"), sales=F.sum("total")),
+        F.expr("if(min(low) = max(high), min(low), try_divide(sum(total), sum(n))) AS ticket"),
+    )

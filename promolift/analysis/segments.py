@@ -47,7 +47,8 @@ def label_orders(
     campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> DataFrame:
     """Every order with its arm, its three labels and its amount, once for each assignment row."""
-    return enrich_orders(orders, assignments, consumers, merchants).select(
+    registers = consumers.select("customer_id", "active"), merchants.select("id", "merchant_state")
+    return enrich_orders(orders, assignments, *registers).select(
         "order_id",
         "customer_id",
         "is_target",
@@ -66,7 +67,7 @@ def label_orders_crossed(
     campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> DataFrame:
     """Every order once for each arm and crossed segment of its customer, with the ``weight`` it has there."""
-    crossed = _crossed(orders, assignments, consumers, merchants, campaign)
+    crossed = _crossed(location_cells(orders, merchants, campaign), assignments, consumers)
     labels = crossed.select("customer_id", "is_target", *SEGMENT, F.col("weight").cast("double"))
     labelled = lookup(orders, labels, "customer_id").fillna({"activity": INACTIVE, "weight": 1.0})
     return labelled.select("order_id", "customer_id", "is_target", *SEGMENT, AMOUNT, "weight")
@@ -97,14 +98,34 @@ def summaries_crossed(
     campaign: Campaign = DEFAULT_CAMPAIGN,
 ) -> DataFrame:
     """The amounts per customer, arm and segment, with each customer's labels crossed over all their orders."""
-    crossed = _crossed(orders, assignments, consumers, merchants, campaign)
+    return cross_cells(location_cells(orders, merchants, campaign), assignments, consumers)
+
+
+def location_cells(orders: DataFrame, merchants: DataFrame, campaign: Campaign, *extra: Column) -> DataFrame:
+    """Per customer and location: the ``location_rows``, those in each tier, and the summary of their amounts."""
+    tier = tier_of_amount(F.col(AMOUNT), campaign)
+    return (
+        profiles.with_location(orders, merchants)
+        .groupBy("customer_id", F.when(F.isnotnull("customer_id"), F.col("location")).alias("location"))
+        .agg(
+            F.count("*").alias("location_rows"),
+            *(F.count_if(tier == label).alias(label) for label in TIERS),
+            *summarize(AMOUNT),
+            *extra,
+        )
+    )
+
+
+def cross_cells(cells: DataFrame, assignments: DataFrame, consumers: DataFrame) -> DataFrame:
+    """The ``summaries_crossed`` from ``location_cells``."""
+    crossed = _crossed(cells, assignments, consumers)
     return repeated(crossed, F.col("weight")).select("customer_id", "is_target", *SEGMENT, *SUMMARY)
 
 
 def kpis(summaries: DataFrame) -> DataFrame:
     """Customers, sales, mean ticket and priced orders per segment and arm.
 
-    A count that does not fit a bigint, as crossing a customer with millions of orders gives, is null.
+    Crossed counts are exact decimals, since a customer with millions of orders takes them beyond a bigint.
     """
     figures = _kpi_figures(F.count("customer_id"))
     return summaries.groupBy(*SEGMENT, "is_target").agg(*named(**figures))
@@ -128,8 +149,7 @@ def kpi_cube(summaries: DataFrame) -> DataFrame:
 
 def amount_tests(summaries: DataFrame, by: Sequence[str] = SEGMENT) -> DataFrame:
     """Welch's test of the order amounts in each segment. Untestable segments stay, with null results."""
-    tests = welch_test(pooled_arm_moments(summaries, by))
-    return tests.withColumns({size: F.col(size).try_cast("long") for size in SIZES})
+    return welch_test(pooled_arm_moments(summaries, by))
 
 
 def rank(tests: DataFrame, top: int = 20, by: Sequence[str] = SEGMENT) -> DataFrame:
@@ -226,9 +246,7 @@ def merchant_tests(moments: DataFrame) -> DataFrame:
     return with_q_values(tests.select("merchant_id", *SIZES, *MEANS, "t_stat", "dof", "p_value"))
 
 
-def _crossed(
-    orders: DataFrame, assignments: DataFrame, consumers: DataFrame, merchants: DataFrame, campaign: Campaign
-) -> DataFrame:
+def _crossed(cells: DataFrame, assignments: DataFrame, consumers: DataFrame) -> DataFrame:
     """Per customer, arm and crossed segment: the summary of all the customer's amounts, and its ``weight``.
 
     The k^3 rows are never built. In a segment, each of a customer's amounts occurs once for every pairing
@@ -236,21 +254,11 @@ def _crossed(
     Orders without a customer occur once, with no tier or location.
     """
     known = F.col("customer_id").isNotNull()
-    tier = tier_of_amount(F.col(AMOUNT), campaign)
-    by_location = (
-        profiles.with_location(orders, merchants)
-        .groupBy("customer_id", F.when(known, F.col("location")).alias("location"))
-        .agg(
-            F.count("*").alias("location_rows"),
-            *(F.count_if(tier == label).alias(label) for label in TIERS),
-            *summarize(AMOUNT),
-        )
-    )
     # A customer's partition holds one row per restaurant state, or per arm, however much they order.
     customer = Window.partitionBy("customer_id")
     tier_rows = {label: F.sum(label).over(customer) for label in TIERS}
     arms = profiles.listings(assignments).withColumn("listings", F.sum("copies").over(customer))
-    whole = _with_account(pooled_over(by_location.withColumns(tier_rows), customer), arms, consumers)
+    whole = _with_account(pooled_over(cells.withColumns(tier_rows), customer), arms, consumers)
 
     tiers = {label: {"tier_rows": F.when(known, F.col(label))} for label in TIERS}
     tiers[None] = {"tier_rows": F.when(~known, F.col("location_rows"))}
@@ -283,6 +291,6 @@ def _kpi_figures(customers: Column) -> dict[str, Column]:
         "total_customers": customers,
         "total_sales": sales,
         "avg_ticket": F.try_divide(sales, priced),
-        "priced_orders": priced.try_cast("long"),
+        "priced_orders": priced,
         "orders_per_100_customers": F.try_divide(priced.cast("double") * 100, customers),
     }

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolift.analysis import headline, profiles, segments
 from promolift.analysis.profiles import AMOUNT
 from promolift.campaign import ARMS, CONTROL, DEFAULT_CAMPAIGN, TARGET, Campaign
 from promolift.functions.dates import Period
-from promolift.functions.labels import activity_label, in_arm, tier_of_amount
+from promolift.functions.labels import activity_label, in_arm, of_arm, tier_of_amount
 from promolift.functions.money import format_percent, format_reais
 from promolift.operators.inference import MEANS, welch_test
-from promolift.operators.shaping import named
+from promolift.operators.shaping import named, sum_or_zero
 from promolift.sources.inputs import Inputs
 
 
@@ -79,27 +79,28 @@ def top_spenders(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame
 
 def orders_with_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its arm and its account's language and flag, null where the customer is unknown."""
-    data = Inputs(spark, data_dir)
-    wide = headline.enrich_orders(data.orders, data.assignments, data.consumers)
-    return wide.select("order_id", "customer_id", "is_target", "language", "active")
+    return _orders_with_account(Inputs(spark, data_dir), "language", "active")
 
 
 def orders_with_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its arm and its restaurant's city and price range, null where that is unknown."""
     data = Inputs(spark, data_dir)
-    wide = headline.enrich_orders(data.orders, data.assignments, merchants=data.merchants)
+    merchants = data.merchants.select("id", "merchant_city", "price_range")
+    wide = headline.enrich_orders(data.orders, data.assignments, merchants=merchants)
     return wide.select("order_id", "is_target", "merchant_id", "merchant_city", "price_range")
 
 
 def target_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of the target arm."""
-    return _orders_with_arms(spark, data_dir).where(in_arm(TARGET)).select("order_id", "customer_id", AMOUNT)
+    data = Inputs(spark, data_dir)
+    with_arms = headline.enrich_orders(data.orders, data.assignments)
+    return with_arms.where(in_arm(TARGET)).select("order_id", "customer_id", AMOUNT)
 
 
 def order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its arm and activity segment. An unknown account is inactive."""
-    activity = activity_label(F.col("active")).alias("activity")
-    return orders_with_accounts(spark, data_dir).select("order_id", "customer_id", "is_target", activity)
+    flagged = _orders_with_account(Inputs(spark, data_dir), "active")
+    return flagged.withColumn("activity", activity_label(F.col("active"))).drop("active")
 
 
 def order_tiers(spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
@@ -116,13 +117,13 @@ def order_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order rows there are once the arms are joined, in all and in the target arm."""
-    counts = named(joined_rows=F.count("*"), target_rows=F.count_if(in_arm(TARGET)))
-    return _orders_with_arms(spark, data_dir).agg(*counts)
+    counts = named(joined_rows=sum_or_zero("orders"), target_rows=sum_or_zero(of_arm(TARGET, "orders")))
+    return _totals_with_arms(Inputs(spark, data_dir)).agg(*counts)
 
 
 def control_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average order of the control arm: what an order is worth without a coupon."""
-    return _orders_with_arms(spark, data_dir).where(in_arm(CONTROL)).agg(F.avg(AMOUNT).alias("avg_ticket"))
+    return _totals_with_arms(Inputs(spark, data_dir)).where(in_arm(CONTROL)).agg(_mean_order())
 
 
 def arm_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +151,9 @@ def buyers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, sales and average ticket per ordering channel and arm."""
-    figures = named(order_count=F.count("order_id"), total_sales=F.sum(AMOUNT), avg_ticket=F.avg(AMOUNT))
-    return _orders_with_arms(spark, data_dir).groupBy("origin_platform", "is_target").agg(*figures)
+    figures = named(order_count=F.sum("identified"), total_sales=F.sum("sales"))
+    totals = _totals_with_arms(Inputs(spark, data_dir), "origin_platform")
+    return totals.groupBy("origin_platform", "is_target").agg(*figures, _mean_order())
 
 
 def channel_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,6 +224,15 @@ def segments_by_p_value(spark: SparkSession, data_dir: str, campaign: Campaign =
     return testable.orderBy("p_value", *segments.SEGMENT)
 
 
-def _orders_with_arms(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Inputs(spark, data_dir)
-    return headline.enrich_orders(data.orders, data.assignments)
+def _orders_with_account(data: Inputs, *columns: str) -> DataFrame:
+    wide = headline.enrich_orders(data.orders, data.assignments, data.consumers.select("customer_id", *columns))
+    return wide.select("order_id", "customer_id", "is_target", *columns)
+
+
+def _totals_with_arms(data: Inputs, *by: str) -> DataFrame:
+    """Totals that count as the orders would once joined to the arms, without joining any order."""
+    return profiles.listed_totals(profiles.buyer_totals(data.orders, *by), data.assignments)
+
+
+def _mean_order() -> Column:
+    return F.try_divide(F.sum("sales"), F.sum("priced")).alias("avg_ticket")
