@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolift.analysis import profiles
-from promolift.campaign import ACTIVE, ARMS, BRONZE, DEFAULT_CAMPAIGN, Campaign
+from promolift.campaign import ACTIVE, ARMS, BRONZE, DEFAULT_CAMPAIGN, INACTIVE, Campaign
 from promolift.functions.dates import days_before, utc_date
-from promolift.functions.labels import in_arm
+from promolift.functions.labels import in_arm, tier_of_mean
+from promolift.functions.money import cents
 from promolift.operators.components import connected_components, link_by_shared_value
 from promolift.operators.joins import lookup
 from promolift.operators.quantiles import value_at, value_positions
 from promolift.operators.running import numbered
-from promolift.operators.shaping import named, stacked, union_all
+from promolift.operators.shaping import named, stacked
 from promolift.sources.storage import materialize
 
 
@@ -34,6 +35,34 @@ def historical_tier(consumers: DataFrame, orders: DataFrame, campaign: Campaign
     )
 
 
+def segment_history(orders: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Each buyer's activity and tier as maximal periods, from ``valid_from`` up to ``valid_to``.
+
+    A date's segment rests on the orders of earlier dates, so a history starts the day after the first order. Its
+    last period has no end. Orders are summed by day first, so the windows see two rows per day at most.
+    """
+    days = (
+        orders.dropna(subset=["customer_id", "order_created_at"])
+        .groupBy("customer_id", utc_date().alias("day"))
+        .agg(*named(priced=F.count(profiles.AMOUNT), cents=F.sum(cents(F.col(profiles.AMOUNT)))))
+    )
+    by_day, by_start = (Window.partitionBy("customer_id").orderBy(name) for name in ("day", "valid_from"))
+    so_far = {name: F.sum(name).over(by_day) for name in ("priced", "cents")}
+    changes = {
+        ACTIVE: {"valid_from": F.date_add("day", 1)},
+        INACTIVE: {"valid_from": F.date_add("day", campaign.recent_days + 1)},
+    }
+    segment = F.struct("activity", "tier")
+    return (
+        days.withColumns({**so_far, "next_day": F.lead("day").over(by_day)})
+        .select("*", tier_of_mean("cents", "priced", campaign).alias("tier"), stacked("activity", changes))
+        .where("next_day IS NULL OR valid_from <= next_day")
+        .withColumn("continues", segment.eqNullSafe(F.lag(segment).over(by_start)))
+        .where("NOT continues")
+        .select("customer_id", "valid_from", F.lead("valid_from").over(by_start).alias("valid_to"), "activity", "tier")
+    )
+
+
 def behaviour(orders: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
     """How often each buyer orders, how long ago they last did, and their most used channel.
 
@@ -104,10 +133,22 @@ def next_audience(consumers: DataFrame, orders: DataFrame, campaign: Campaign =
 
 
 def linked_accounts(consumers: DataFrame, orders: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Group the accounts that share a tax number or a phone, directly or through any chain of others.
+    """The ``account_groups``, flagged where their accounts are listed in both arms.
 
     Large groups suggest coupon farming. A group with ``mixed_arms`` is one person or household that sits
-    in both arms, which blurs the test. ``group_id`` is the group's least ``customer_id``.
+    in both arms, which blurs the test.
+    """
+    accounts = account_groups(consumers, orders)
+    listed = profiles.listings(assignments.where(in_arm(*ARMS))).join(accounts.drop("group_size"), "customer_id")
+    mixed = F.least(*(F.bool_or(in_arm(arm)) for arm in ARMS)).alias("mixed_arms")
+    flagged = lookup(accounts, listed.groupBy("group_id").agg(mixed), "group_id").fillna({"mixed_arms": False})
+    return flagged.select(*accounts.columns, "mixed_arms")
+
+
+def account_groups(consumers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Group the accounts that share a tax number or a phone, directly or through any chain of others.
+
+    Each account of either table gets a ``group_id``, its group's least ``customer_id``, and the ``group_size``.
     """
     taxed = orders.dropna(subset="customer_id").selectExpr(
         "customer_id", "if(cpf <> '', 'cpf ' || cpf, NULL) AS token"
@@ -122,19 +163,7 @@ def linked_accounts(consumers: DataFrame, orders: DataFrame, assignments: DataFr
     tokens = materialize(taxed.distinct().unionByName(phoned))
     roots = connected_components(link_by_shared_value(tokens, "customer_id", "token"))
 
-    facts = union_all(
-        [
-            tokens.select("customer_id", F.lit(True).alias("known")),
-            roots.selectExpr("node AS customer_id", "root"),
-            assignments.dropna().select("customer_id", "is_target"),
-        ]
-    )
-    group_id = F.coalesce(F.min("root"), "customer_id").alias("group_id")
-    listed_in = [F.count_if(in_arm(arm)).alias(arm) for arm in ARMS]
-    accounts = materialize(
-        facts.groupBy("customer_id").agg(group_id, F.bool_or("known").alias("known"), *listed_in).where("known")
-    )
-    groups = accounts.groupBy("group_id").agg(
-        F.count("*").alias("group_size"), (F.least(*map(F.max, ARMS)) > 0).alias("mixed_arms")
-    )
-    return lookup(accounts, groups, "group_id").select("customer_id", "group_id", "group_size", "mixed_arms")
+    rooted = tokens.select("customer_id").distinct().join(roots, F.col("customer_id") == F.col("node"), "left")
+    accounts = materialize(rooted.select("customer_id", F.coalesce("root", "customer_id").alias("group_id")))
+    sizes = accounts.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return materialize(lookup(accounts, sizes, "group_id").select("customer_id", "group_id", "group_size"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolift.analysis import profiles
+from promolift.analysis.customers import account_groups
 from promolift.analysis.profiles import AMOUNT
 from promolift.campaign import CONTROL, DEFAULT_CAMPAIGN, TARGET, Campaign
 from promolift.functions.dates import days_before, utc_date
@@ -29,18 +30,34 @@ HALVINGS = 32
 
 
 def assign_arms(
-    customers: DataFrame, weights: Mapping[str, int] = NEXT_TEST_ARMS, salt: str = "next_test"
+    customers: DataFrame,
+    weights: Mapping[str, int] = NEXT_TEST_ARMS,
+    salt: str = "next_test",
+    unit: str = "customer_id",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Give each customer an ``arm`` at random, in proportion to whole-number ``weights``.
 
     The arm depends only on the id and the salt, so reruns agree and new customers move no one. Use a new
     salt for each test.
+
+    Args:
+        unit: The id that is drawn. Customers who share it share an arm.
+        keep: Further columns to return.
     """
     if not weights or min(weights.values()) <= 0:
         raise ValueError("every arm needs a positive weight")
-    bucket = hash_bucket(salt, sum(weights.values()))
+    bucket = hash_bucket(salt, sum(weights.values()), unit)
     ranges = (F.when(F.col("hash_bucket") < end, arm) for arm, end in zip(weights, accumulate(weights.values())))
-    return customers.select("customer_id", bucket.alias("hash_bucket")).withColumn("arm", F.coalesce(*ranges))
+    return customers.select("customer_id", *keep, bucket.alias("hash_bucket")).withColumn("arm", F.coalesce(*ranges))
+
+
+def assign_households(
+    consumers: DataFrame, orders: DataFrame, weights: Mapping[str, int] = NEXT_TEST_ARMS, salt: str = "next_test"
+) -> DataFrame:
+    """``assign_arms`` by group of linked accounts, so that no coupon reaches the control arm through a household."""
+    registered = account_groups(consumers, orders).join(consumers, "customer_id", "left_semi")
+    return assign_arms(registered, weights, salt, unit="group_id", keep=["group_id", "group_size"])
 
 
 def stratified_assignment(

@@ -22,6 +22,14 @@ def segment_historical_tier(spark: SparkSession, data_dir: str, campaign: Campai
     return customers.historical_tier(data.consumers, data.orders, campaign)
 
 
+def customer_segment_history(
+    spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN, output_dir: str | None = None
+) -> DataFrame:
+    """Write each buyer's activity and tier as dated periods, to look up their segment on any day."""
+    history = customers.segment_history(Inputs(spark, data_dir).orders, campaign)
+    return Outputs(spark, output_dir).write("segment_history", history)
+
+
 def segment_behaviour(spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
     """Each buyer's order frequency, days since the last order and preferred channel."""
     return customers.behaviour(Inputs(spark, data_dir).orders, campaign)

@@ -1,19 +1,4 @@
-WITH RECURSIVE accounts AS (
-    SELECT customer_id FROM consumers UNION SELECT customer_id FROM food_orders WHERE customer_id IS NOT NULL
-),
-taxed AS (SELECT DISTINCT customer_id, cpf FROM food_orders WHERE cpf <> '' AND customer_id IS NOT NULL),
-links AS (
-    SELECT a.customer_id AS one, b.customer_id AS other FROM taxed a JOIN taxed b USING (cpf)
-    UNION
-    SELECT a.customer_id, b.customer_id
-    FROM consumers a JOIN consumers b USING (customer_phone_area, customer_phone_number)
-    WHERE customer_phone_area <> '' AND customer_phone_number <> ''
-),
-reachable AS (
-    SELECT customer_id, customer_id AS reached FROM accounts
-    UNION
-    SELECT customer_id, other FROM reachable JOIN links ON one = reached
-)
+WITH RECURSIVE {{reachable_accounts}}
 SELECT r.customer_id, min(reached) AS group_id, count(DISTINCT reached) AS group_size,
     count(DISTINCT is_target) FILTER (is_target IN ('target', 'control')) = 2 AS mixed_arms
 FROM reachable r LEFT JOIN ab_assignments a ON a.customer_id = reached

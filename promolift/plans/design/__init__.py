@@ -15,6 +15,12 @@ def assign_arms(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return Outputs(spark, output_dir).write("next_arms", design.assign_arms(Inputs(spark, data_dir).consumers))
 
 
+def household_arm_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a split of all accounts into the next test's arms that keeps linked accounts together."""
+    data = Inputs(spark, data_dir)
+    return Outputs(spark, output_dir).write("household_arms", design.assign_households(data.consumers, data.orders))
+
+
 def stratified_assignment(
     spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolift.analysis import segments
+from promolift.analysis import competition, segments
 from promolift.campaign import ARMS, DEFAULT_CAMPAIGN, TARGET, Campaign
 from promolift.functions.labels import in_arm
 from promolift.operators.inference import MEANS, SIZES
@@ -110,6 +110,16 @@ def lift_heterogeneity(spark: SparkSession, data_dir: str, campaign: Campaign =
     return segments.lift_heterogeneity(data.orders, data.assignments, campaign)
 
 
+def local_competition_lift(
+    spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN, output_dir: str | None = None
+) -> DataFrame:
+    """Write how many restaurants each member has within 3 km, and compare the lift where they are few and many."""
+    data = Inputs(spark, data_dir)
+    members = competition.member_competition(data.orders, data.assignments, campaign)
+    stored = Outputs(spark, output_dir).write("member_competition", members)
+    return competition.lift_by_band(stored, data.orders, campaign)
+
+
 def merchant_welch_fdr(
     spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN, output_dir: str | None = None
 ) -> DataFrame:
