@@ -15,7 +15,6 @@ Equal suffixes are counted, never gathered, so a run with a million copies is on
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from promolift.llm.corpus import KEY, Corpus, id_of
 from promolift.operators.joins import lookup
 from promolift.operators.running import greatest, running, total
+from promolift.operators.shaping import union_all
 from promolift.sources.storage import materialize, materialize_measured, release
 
 # A tie of more suffixes than this is split by a running total over slices, not by a window in one task.
@@ -105,17 +105,18 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     """
     start = {"rank": F.lit(0).cast("long"), "ties": F.lit(0).cast("long"), "ranks": F.array().cast("array<long>")}
     active = symbols.withColumns(start).withColumnRenamed("symbol", "tiebreak")
-    finished, depth, largest_tie = [], 1, symbols.count()
-    while True:
+    steps, depth, largest_tie = [], 1, symbols.count()
+    while largest_tie or not steps:
         step, measured = materialize_measured(
             _look_ahead(_break_ties(active, largest_tie), depth),
             partition_by=["goes_on"],
             largest_tie=F.max(F.when(F.col("tiebreak").isNotNull(), F.col("ties"))),
         )
-        finished.append(step.where("goes_on = 0").select(*PLACE, "end", "rank", "ties", "ranks"))
+        steps.append(step)
         active, depth, largest_tie = step.where("goes_on = 1"), 2 * depth, measured["largest_tie"]
-        if not largest_tie:
-            return materialize(reduce(DataFrame.unionByName, finished))
+    ranked = materialize(union_all(steps).where("goes_on = 0").select(*PLACE, "end", "rank", "ties", "ranks"))
+    release(*steps)
+    return ranked
 
 
 def _break_ties(suffixes: DataFrame, largest_tie: int) -> DataFrame:
@@ -160,7 +161,7 @@ def lcp_array(suffixes: DataFrame) -> DataFrame:
         step, measured = materialize_measured(jumped, going_on=F.sum("goes_on"))
         finished.append(step.where("goes_on = 0").select("rank", "ties", "length", "first", "lcp"))
         if not measured["going_on"]:
-            return reduce(DataFrame.unionByName, finished)
+            return union_all(finished)
         pairs = _ranks_after_jump(step.where("goes_on = 1"), suffixes)
 
 
@@ -182,8 +183,9 @@ def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
         F.min(F.when(opens, F.col("length")).otherwise(F.col("lcp"))).alias("length"),
         F.sum("ties").alias("copies"),
     )
-    runs = materialize(lookup(members.select("rank", "interval"), intervals.where("copies > 1"), "interval", how="inner"))
-    return lookup(suffixes.select(*PLACE, "rank"), runs, "rank", how="inner").where(F.struct(*PLACE) != F.col("first"))
+    runs = lookup(members.select("rank", "interval"), intervals.where("copies > 1"), "interval", how="inner")
+    copies = lookup(suffixes.select(*PLACE, "rank"), materialize(runs), "rank", how="inner")
+    return copies.where(F.struct(*PLACE) != F.col("first"))
 
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:

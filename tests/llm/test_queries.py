@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,13 +11,13 @@ import corpus_pipeline
 from promolift.llm import queries
 from promolift.plans.registry import sql_definition
 from promolift.sources.storage import materialize
-from tests.comparing import assert_same
+from tests.comparing import assert_same, query
 from tests.frames import bag, frame, keyed, records
 from tests.llm.corpora import CLASHING
 
 
 @pytest.mark.parametrize(
-    "query",
+    "job",
     [
         queries.embedding_neighbours,
         queries.unrepeated_bytes,
@@ -28,12 +27,9 @@ from tests.llm.corpora import CLASHING
         queries.benchmark_contamination,
     ],
 )
-def test_query_matches_its_sql(spark, data_root, query):
+def test_query_matches_its_sql(spark, data_root, job):
     data = data_root / "sf0.001"
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "benchmark"):
-            connection.read_parquet(str(data / f"{name}.parquet")).create_view(name)
-        assert_same(query(spark, str(data)), connection.sql(sql_definition(query)).to_arrow_table())
+    assert_same(job(spark, str(data)), query(data, sql_definition(job)))
 
 
 def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, data_root):
