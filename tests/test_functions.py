@@ -52,6 +52,8 @@ def test_chi_square_tail_matches_closed_forms(spark):
 def test_cents_are_exact_and_halves_go_away_from_zero(spark):
     amounts = [(0.29,), (1.15,), (0.125,), (-0.125,), (-19.99,), (0.0,), (None,)]
     assert evaluate(spark, "x double", amounts, money.cents(F.col("x"))) == [29, 115, 13, -13, -1999, 0, None]
+    edges = [(39.995,), (69.995,), (-1.005,), (1e17,)]
+    assert evaluate(spark, "x double", edges, money.cents(F.col("x"))) == [4000, 7000, -101, None]
 
 
 def test_report_formats(spark):

@@ -103,7 +103,7 @@ def test_crossing_millions_of_orders_of_one_customer_neither_builds_nor_overflow
     )
     registers = table(spark, "ab_assignments"), table(spark, "consumers"), table(spark, "merchants")
     kpis = only(segment_analysis.kpis(segment_analysis.summaries_crossed(orders, *registers)))
-    assert kpis["priced_orders"] is None
+    assert kpis["priced_orders"] == 3_000_000**3
     assert (kpis["avg_ticket"], kpis["orders_per_100_customers"]) == pytest.approx((10.5, 100 * 3e6**3))
 
 

@@ -11,9 +11,10 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from promolift.plans import loading
 from promolift.sources import ingest
 from promolift.sources.outputs import VersionedTable
-from tests.frames import at, bag, frame, keyed
+from tests.frames import at, bag, frame, keyed, write_inputs
 
 SKIPPED = "skipped"
 FIELD_TEXT = st.text(alphabet=' ,"\\#\t\'0aç😀', min_size=1, max_size=6)
@@ -37,6 +38,10 @@ def test_every_json_line_is_accepted_skipped_or_rejected_for_a_reason(spark):
         '{"order_id": "a"} and more': "malformed_json",
         '{"order_id": "a"},{"order_id": "b"}': "malformed_json",
         '[{"order_id": "a"}]': "malformed_json",
+        '{"order_id":"b"}],"x":[1': "malformed_json",
+        '{"order_id":"a"}],"closed":true}': "malformed_json",
+        '{"order_id":"a"}],"seal":"x"}': "malformed_json",
+        '{"order_id":"a"}],"found":[{"order_id":"b"}': "malformed_json",
         "{'order_id': 'a'}": "malformed_json",
         "null": "malformed_json",
         "42": "malformed_json",
@@ -123,3 +128,10 @@ def test_loading_files_publishes_the_good_rows_and_quarantines_the_rest(spark, t
         assert bag(spark.table("loaded_arms")) == Counter({("a", "target"): 2, ("b", "control"): 1})
     quarantine = spark.read.parquet(f"{loads.latest().folder}/status={ingest.QUARANTINED}")
     assert list(bag(quarantine, "file_name", "line", "reason")) == [("two.csv", "c,holdout", "unknown_is_target")]
+
+
+def test_a_quarantined_feed_line_names_the_file_it_came_from(spark, tmp_path):
+    lines = [("monday.json.gz", '{"order_id": "a"}'), ("a/tuesday 1.json.gz", '{"order_id":"b"}],"x":[1')]
+    loading.ingest_orders_json(spark, write_inputs(tmp_path / "data", order_feed=("file_name line", lines)), tmp_path)
+    quarantined = VersionedTable(spark, tmp_path / "food_orders_loads").read().dropna(subset="reason")
+    assert list(bag(quarantined, "file_name", "line")) == lines[1:]

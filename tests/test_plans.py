@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from promolift.plans import baskets, coupons, effects, monitoring, report, segments
+from promolift.plans import baskets, coupons, effects, exploration, monitoring, report, segments
 from tests.frames import plan_of
 
 
@@ -56,3 +57,39 @@ def test_customer_tables_meet_without_a_second_shuffle(huge, data_root):
     plan = plan_of(effects.cuped_spend_lift(huge, data_root / "sf0.001"))
     assert len(re.findall(r"Arguments: hashpartitioning", plan)) == 2
     assert "Broadcast" not in plan
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is written to Parquet, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+def test_the_whole_report_reads_the_orders_once(spark, data_root, written_plans):
+    report.campaign_report(spark, data_root / "sf0.001")
+    (scan,) = order_scans("\n\n".join(written_plans))
+    assert columns_read(scan) == {"order_id", "customer_id", "merchant_id", "order_total_amount"}
+
+
+@pytest.mark.parametrize("job", [segments.export_arm_samples, exploration.order_activity])
+def test_no_personal_details_are_stored_on_the_way_to_a_label(huge, data_root, written_plans, job):
+    job(huge, data_root / "sf0.001")
+    assert written_plans and not re.search("customer_name|customer_phone|language", "".join(written_plans))
+
+
+@pytest.mark.parametrize("job", [exploration.order_counts, exploration.control_ticket, exploration.channel_tickets])
+def test_orders_are_aggregated_below_their_join_to_the_arms(huge, data_root, job):
+    steps = job(huge, data_root / "sf0.001")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    (join,) = [number for number, step in enumerate(steps) if "Join" in step]
+    assert "Aggregate [customer_id" in steps[join + 1]
+
+
+def test_the_few_validity_counts_are_broadcast(spark, data_root):
+    assert "SortMergeJoin" not in plan_of(coupons.coupon_validity_curve(spark, data_root / "sf0.01"))

@@ -6,14 +6,16 @@ import math
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from promolift.analysis import effects
-from promolift.operators import raking
+from promolift.operators import raking, resampling
 from promolift.operators.components import connected_components
+from promolift.operators.fixed_effects import absorbed_slope
 from promolift.operators.itemsets import frequent_itemsets
 from promolift.operators.regression import fit_logistic, least_squares
 from tests.frames import at, bag, frame, keyed, only, records, table
@@ -69,6 +71,34 @@ def test_itemsets_match_counting_every_subset(any_size):
         assert row["lift"] == pytest.approx(counts[subset] / len(sets) / expected)
 
 
+def test_itemsets_in_a_basket_of_three_hundred_frequent_items(spark):
+    dishes = [f"d{n:03}" for n in range(300)]
+    baskets = [dishes, *(dishes[first : first + 4] for first in range(0, 300, 4))]
+    found = frequent_itemsets(frame(spark, "items array<string>", zip(baskets)), "items", 4, 2, 0)
+    expected = [list(subset) for basket in baskets[1:] for size in (2, 3, 4) for subset in combinations(basket, size)]
+    assert sorted(row["itemset"] for row in records(found)) == sorted(expected)
+
+
+def test_draws_without_replacement_are_hypergeometric_at_any_size():
+    generator, draws = np.random.default_rng(1), 100_000
+    small = resampling._without_replacement(generator, np.full(draws, 5), 4, 7)
+    exact = [math.comb(4, n) * math.comb(7, 5 - n) / math.comb(11, 5) for n in range(5)]
+    assert np.bincount(small) / draws == pytest.approx(exact, abs=0.006)
+    large = resampling._without_replacement(generator, np.full(draws, 10**10), 10**10, 3 * 10**10)
+    assert (large.mean(), large.var()) == (pytest.approx(2.5e9, abs=500), pytest.approx(1e10 * 9 / 64, rel=0.02))
+
+
+def test_fixed_effects_converge_along_a_chain_and_keep_few_scratch_tables(spark):
+    draw, scratch = random.Random(8), Path(spark.conf.get("spark.checkpoint.dir"))
+    rows = [(n, n + step % 2, draw.random(), draw.random() + n, 1) for n in range(24) for step in range(3)]
+    design = [[x, *np.eye(24)[unit], *np.eye(25)[level]] for unit, level, x, _, _ in rows]
+    before = set(scratch.glob("*/scratch-*"))
+    observations = frame(spark, "customer int, merchant int, a double, b double, w int", rows)
+    slope = absorbed_slope(observations, "b", "a", "w", ["customer", "merchant"])
+    assert slope == pytest.approx(np.linalg.lstsq(design, [row[3] for row in rows])[0][0], rel=1e-7)
+    assert len(set(scratch.glob("*/scratch-*")) - before) <= 3
+
+
 def test_adjusted_lift_matches_dense_least_squares(spark):
     orders = random_orders(3)
 
@@ -139,7 +169,7 @@ def test_fixed_effects_are_zero_when_all_amounts_are_equal(spark):
     assert only(effects.fixed_effects_lift(orders, assignments(spark)))["effect"] == pytest.approx(0, abs=1e-12)
 
 
-@pytest.mark.parametrize(("cell_limit", "sweeps"), [(raking.MAX_CELLS_IN_TASK, 20), (0, 2)])
+@pytest.mark.parametrize(("cell_limit", "sweeps"), [(raking.MAX_CELLS_IN_TASK, 20), (0, 20)])
 def test_raked_weights_match_row_by_row_raking(spark, monkeypatch, cell_limit, sweeps):
     monkeypatch.setattr(raking, "MAX_CELLS_IN_TASK", cell_limit)
     draw, orders = random.Random(7), random_orders(7)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from promolift.analysis.restatement import DailyResults
 from promolift.plans import loading
 from promolift.sources import catalog, schemas, storage
 from promolift.sources.inputs import Inputs
@@ -94,4 +96,42 @@ def test_a_stopped_merge_can_be_rerun_and_repeated(spark, tmp_path, monkeypatch)
     merged = {("a", 3.0): "updated", ("b", 5.0): "kept", (None, 6.0): "kept", ("new", None): "inserted"}
     first, again = (loading.upsert_orders(spark, data, tmp_path) for _ in range(2))
     assert bag(first, "order_id", "order_total_amount", "outcome") == {(*row, how): 1 for row, how in merged.items()}
-    assert bag(again, "order_id", "order_total_amount") == dict.fromkeys(merged, 1)
+    assert bag(again) == bag(first)
+
+
+def test_merging_accounts_again_keeps_their_outcomes(spark, data_root, tmp_path):
+    first, again = (bag(loading.upsert_consumers(spark, data_root / "sf0.001", tmp_path)) for _ in range(2))
+    assert again == first and {row[-1] for row in first} == {"kept", "updated", "inserted"}
+
+
+def test_undated_orders_count_even_if_they_arrive_last(spark, tmp_path):
+    orders = [("a", "1", at("2019-01-01")), ("a", "2", None)]
+    for count in (0, 1, 2, 2):
+        data = write_inputs(tmp_path / "data", food_orders=("customer_id order_id order_created_at", orders[:count]))
+        metrics = loading.incremental_customer_metrics(spark, data, tmp_path)
+        assert list(bag(metrics, "order_count")) == [(count,)][:count]
+
+
+def test_only_scratch_tables_are_ever_released(spark, tmp_path):
+    scratch, published = storage.materialize(spark.range(5)), VersionedTable(spark, tmp_path).write(spark.range(5))
+    folder = Path(scratch.inputFiles()[0].removeprefix("file:")).parent
+    storage.release(scratch.select("id"), published)
+    assert folder.exists() and published.count() == 5
+    storage.release(scratch)
+    assert not folder.exists() and spark.conf.get(storage.SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_a_restatement_rewrites_only_the_touched_dates_and_never_twice(spark, tmp_path):
+    orders = [("a", at("2019-01-01"), 1.0), ("a", at("2019-01-01"), 1.0), ("b", at("2019-01-05"), 7.0)]
+    line = '{"order_id": "a", "order_total_amount": 3.5}'
+    data = write_inputs(
+        tmp_path / "data",
+        food_orders=("order_id order_created_at order_total_amount", orders),
+        order_feed=("line_id received_at line", [(1, at("2019-03-01"), line)]),
+    )
+    for _ in range(2):
+        changes = loading.restate_daily_results(spark, data, tmp_path)
+        assert set(bag(changes)) == {(date(2019, 1, 1), None, 2, 0, 200, 0), (None, None, 0, 1, 0, 350)}
+    results = DailyResults(Outputs(spark, tmp_path))
+    assert (len(results.published.versions()), results.restated.read().count()) == (1, 2)
+    assert set(bag(results.read())) == {(date(2019, 1, 5), None, 1, 700), (None, None, 1, 350)}

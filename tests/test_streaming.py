@@ -14,6 +14,7 @@ from promolift.sources import schemas
 from promolift.sources.outputs import Outputs, VersionedTable
 from promolift.streaming.accumulating import AccumulatingTable
 from promolift.streaming.experiment import CouponUsage
+from promolift.streaming.live_table import replay
 from promolift.streaming.orders import CurrentOrders, CustomerState
 from tests.comparing import assert_same, query
 from tests.frames import at, bag, frame, only, records, table
@@ -75,14 +76,37 @@ def test_a_redemption_may_arrive_before_its_coupon_and_again_after_it(spark, tmp
     usage = CouponUsage(Outputs(spark, tmp_path), table(spark, "coupon_offers", "offer_id validity_hours", [(1, 24)]))
     send, use, too_late = (7, 1, at("2019-01-01")), (1, 7, at("2019-01-01T05:00")), (2, 7, at("2019-01-02"))
     seen = []
-    for batch, (sent, used) in enumerate([([], [use]), ([send], []), ([send], [use, too_late])]):
+    for sent, used in [([], [use]), ([send], []), ([send], [use, too_late])]:
         sends = table(spark, "coupon_sends", "coupon_id offer_id sent_at", sent)
         redemptions = table(spark, "coupon_redemptions", "redemption_id coupon_id used_at", used)
-        usage.apply(usage.merged(sends, redemptions), batch)
-        seen.append([row["uses"] for row in records(usage.read())])
+        events = usage.merged(sends, redemptions)
+        events.write.mode("append").parquet(f"{tmp_path}/inbox")
+        states = usage.catch_up(spark.readStream.schema(events.schema).parquet(f"{tmp_path}/inbox"))
+        seen.append([row["uses"] for row in records(states)])
     assert seen == [[], [1], [1]]
 
 
+@pytest.mark.parametrize("job", [live.stream_coupon_matching, live.stream_daily_arm_kpis])
+def test_many_shuffled_batches_never_reread_stored_history(spark, data_root, tmp_path, monkeypatch, job):
+    data, read, folders = data_root / "sf0.001", AccumulatingTable._read, []
+    monkeypatch.setattr(live, "replay", lambda rows, to: replay(rows.orderBy(F.hash(*rows.columns)), to, batches=11))
+    monkeypatch.setattr(AccumulatingTable, "_read", lambda own, parts: folders.append(own.table) or read(own, parts))
+    assert_same(job(spark, data, output_dir=tmp_path), query(data, sql_definition(job)))
+    # Only the result is ever read back: once at the end or, for the few rows of the days, once a batch.
+    (result,) = set(folders)
+    assert len(result.versions()) >= 10
+    assert len(folders) == (1 if job is live.stream_coupon_matching else len(result.versions()))
+
+
+def test_a_replay_resumes_on_the_same_rows_and_refuses_others(spark, tmp_path):
+    deliveries = VersionedTable(spark, tmp_path)
+    for same in (spark.range(9), spark.range(9).repartition(2)):
+        replay(same, deliveries)
+    for changed in (spark.range(10), spark.range(1, 10), spark.range(9).union(spark.range(9))):
+        with pytest.raises(ValueError, match="has changed"):
+            replay(changed, deliveries)
+
+
 def test_a_running_stream_writes_only_the_customers_that_change(spark, tmp_path):
     inbox, state = tmp_path / "inbox", CustomerState(Outputs(spark, tmp_path))
     inbox.mkdir()
