@@ -84,7 +84,7 @@ def drop_near_duplicates(
 
 
 def _findings(corpus: Corpus, threshold: float, shingle_words: int, count_links: bool) -> DataFrame:
-    """For each document's key, its number of ``rows``, its set's ``size``, its component's ``root`` and its ``links``."""
+    """For each key: its number of ``rows``, its set's ``size``, its component's ``root`` and its ``links``."""
     if not (0 < threshold <= 1 and shingle_words > 0):
         raise ValueError("the threshold must lie in (0, 1], and a shingle must hold at least one word")
     ratio = Fraction(threshold).limit_denominator(10**6)

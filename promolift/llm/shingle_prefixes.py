@@ -117,7 +117,9 @@ def _frequencies(counters: np.ndarray, replies: pa.Table) -> np.ndarray:
     return np.where(known[place] == counters, counts[place], 1).astype(np.int64)
 
 
-def _prefixes(docs: pa.Table, replies: pa.Table, shingle_words: int, bucket_count: int, threshold: Fraction) -> pa.Table:
+def _prefixes(
+    docs: pa.Table, replies: pa.Table, shingle_words: int, bucket_count: int, threshold: Fraction
+) -> pa.Table:
     shingles, offsets = shingle_sets(docs["body"].to_pylist(), shingle_words)
     frequencies = _frequencies(_counters(shingles, bucket_count), replies)
     sizes, shared_sizes = np.diff(offsets), np.diff(offsets_of(frequencies > 1)[offsets])

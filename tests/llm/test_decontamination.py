@@ -26,7 +26,8 @@ def test_hits_match_brute_force(request, monkeypatch, mode):
         monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 64)
     passages = [[f"q{rng.randrange(999)}" for _ in range(size)] for size in (1, 3, 9, 10, 11, 40, 40, 25)]
     items = [(number, " ".join(words)) for number, words in enumerate(passages[:-1])]
-    items += [(5, items[3][1]), (20, items[5][1]), (None, " ".join(passages[-1])), (21, None), (22, "?!"), (23, "no " * 12)]
+    items += [(5, items[3][1]), (20, items[5][1]), (None, " ".join(passages[-1]))]
+    items += [(21, None), (22, "?!"), (23, "no " * 12)]
     items += [(30 + number, " ".join(rng.choices("xy", k=14))) for number in range(30)]
     texts = [None, "", "No, " * 30, " ".join(babble(rng, 40_000) + passages[4])]
     texts += [" ".join(rng.choices("xy", k=30)) for _ in range(20)]

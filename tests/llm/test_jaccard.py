@@ -38,7 +38,8 @@ def corpus() -> list[Document]:
     # Three shingles of four are shared: exactly on the threshold.
     texts += ["a b c d e f g", "A b c d e f g h"]
     rng.shuffle(texts)
-    return [*enumerate(texts), (None, " ".join(base)), (None, "no id"), (900, "once more"), (900, "once more"), (900, "")]
+    odd = [(None, " ".join(base)), (None, "no id"), (900, "once more"), (900, "once more"), (900, "")]
+    return [*enumerate(texts), *odd]
 
 
 def brute_force(rows: list[Document], threshold: float, size: int) -> list[tuple]:

@@ -26,7 +26,8 @@ def test_deleted_lines_match_brute_force(request, monkeypatch, min_lines, mode):
     if mode == "huge":
         monkeypatch.setattr(line_dedup, "MAX_WINDOW_ROWS", 26)
     rows = corpus()
-    filled = [[(n, line.strip()) for n, line in enumerate((text or "").split("\n")) if line.strip()] for _, text in rows]
+    split = [(text or "").split("\n") for _, text in rows]
+    filled = [[(n, line.strip()) for n, line in enumerate(lines) if line.strip()] for lines in split]
     sequences = [(doc_id, [line for _, line in lines]) for (doc_id, _), lines in zip(rows, filled)]
     result = remove_repeated_lines(documents(request.getfixturevalue(mode), rows), min_lines)
     assert "Python" not in plan_of(result)
@@ -52,7 +53,7 @@ def test_a_run_is_reported_once_and_whole_and_takes_only_its_inner_blank_lines(s
 
 def test_suffix_and_lcp_arrays_match_sorting(spark):
     words = ["mississippi", "mississippi", "missis", "a" * 15, "a" * 7 + "b", "s"]
-    rows = [(doc, 0, position, len(word), symbol) for doc, word in enumerate(words) for position, symbol in enumerate(word)]
+    rows = [(doc, 0, at, len(word), symbol) for doc, word in enumerate(words) for at, symbol in enumerate(word)]
     suffixes = suffix_array(frame(spark, "doc long, variant int, position int, end int, symbol string", rows))
     ordered = sorted(word[start:] for word in words for start in range(len(word)))
     for row in records(suffixes):

@@ -38,7 +38,8 @@ def test_ties_copies_and_uneven_norms_match_brute_force(spark, k):
 
 def test_clustered_data_is_replicated_only_to_nearby_queries(spark):
     rng = np.random.default_rng(7)
-    data = list(enumerate((np.repeat(np.eye(8, dtype=int), 100, axis=0) * 1_000 + rng.integers(-9, 9, (800, 8))).tolist()))
+    centres = np.repeat(np.eye(8, dtype=int), 100, axis=0) * 1_000
+    data = list(enumerate((centres + rng.integers(-9, 9, (800, 8))).tolist()))
     rows, dealt, deal = frame(spark, INTEGERS, data), [], neighbours._dealt
     with mock.patch.object(neighbours, "_dealt", lambda *arguments: dealt.append(deal(*arguments)) or dealt[-1]):
         found = top_k_inner_products(rows.where("vec_id < 100"), rows, 5)

@@ -38,7 +38,8 @@ def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, dat
     words = " ".join(sorted(row["text"] for row in records(good.where("quality = 1 AND lang = 'en'")))).split()
     leak = max(row["text"] for row in records(queries.read_table(spark, data, "benchmark")))
     a, b, c, d, e, f = (" ".join(rng.choices(words, k=300)) for _ in range(6))
-    texts = {1: f"{a}\n{b}", 2: "BUY!! " * 99, 3: f"{c}\n{a}\n{b}", 4: f"{a}\n{b}", 5: d, 6: f"{d} more", 7: f"{e} {leak}"}
+    texts = {1: f"{a}\n{b}", 2: "BUY!! " * 99, 3: f"{c}\n{a}\n{b}", 4: f"{a}\n{b}"}
+    texts |= {5: d, 6: f"{d} more", 7: f"{e} {leak}"}
     rows = [*texts.items(), (5, d), (8, None), (9, ""), (None, f)]
     docs = frame(spark, "doc_id long, text string", rows).withColumn("n_chars", F.length("text").cast("long"))
     docs = docs.withColumns({name: F.lit(None).cast("int") for name in (*CLASHING, "score", "n_lines_removed")})

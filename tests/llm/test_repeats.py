@@ -42,7 +42,8 @@ def test_bytes_match_brute_force(spark, keep_first):
     rows = corpus()
     bodies = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     found = in_order(remove_repeated_bytes(documents(spark, rows), 40, keep_first))
-    for row, (_, text), (_, body), gone in zip(found, rows, bodies, repeated_units(bodies, 40, keep_first), strict=True):
+    expected = repeated_units(bodies, 40, keep_first)
+    for row, (_, text), (_, body), gone in zip(found, rows, bodies, expected, strict=True):
         assert (row["n_bytes"], row["n_removed"], row["removed_spans"]) == (len(body), len(gone), spans_of(gone))
         assert row["kept_bytes"] == bytes(byte for position, byte in enumerate(body) if position not in gone)
         assert len(row["text"].encode()) <= len(row["kept_bytes"]) if gone else row["text"] == text

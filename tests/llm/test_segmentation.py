@@ -62,7 +62,8 @@ def test_draws_are_without_replacement_and_their_weights_are_unbiased(spark, voc
 
 
 def test_odd_texts_survive_the_round_trip_whatever_the_partitioning(spark, vocabulary):
-    texts = ["", " ", "  two  spaces ", "tab\tline\r\n\0", "▁mark <s> <0x41>", "ｆ梦🦀é\U0010fffd", "a" * 3_000, "so long " * 9_000]
+    texts = ["", " ", "  two  spaces ", "tab\tline\r\n\0", "▁mark <s> <0x41>", "ｆ梦🦀é\U0010fffd"]
+    texts += ["a" * 3_000, "so long " * 9_000]
     rows = [*enumerate(texts), (50, None), (None, "without an id")]
     sampled = sample_segmentations(documents(spark, rows), vocabulary, samples=3)
     found = keyed(decode_pieces(sampled, vocabulary), "doc_id", "sample")
@@ -73,7 +74,8 @@ def test_odd_texts_survive_the_round_trip_whatever_the_partitioning(spark, vocab
     assert len({(doc_id, *row["piece_ids"]) for (doc_id, _), row in found.items()}) == len(found)
     assert [number for doc_id, number in found if doc_id == 0] == [1]
 
-    twice = records(sample_segmentations(documents(spark, rows[::-1] * 2).coalesce(1), vocabulary, 3).dropna(subset="sample"))
+    rearranged = documents(spark, rows[::-1] * 2).coalesce(1)
+    twice = records(sample_segmentations(rearranged, vocabulary, 3).dropna(subset="sample"))
     assert len(twice) == 2 * len(found)
     assert all(row["piece_ids"] == found[row["doc_id"], row["sample"]]["piece_ids"] for row in twice)
     reseeded = keyed(sample_segmentations(documents(spark, rows), vocabulary, seed=1), "doc_id", "sample")

@@ -29,7 +29,8 @@ def sha1(data: bytes) -> str:
 def response(body: bytes, headers: str = "Content-Type: text/html", kind: str = "response", extra: str = "") -> bytes:
     block = f"HTTP/1.1 200 All Good\r\n{headers}\r\n\r\n".encode() + body
     header = (
-        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:test:{len(body)}>\r\nWARC-Date: 2020-02-02T00:00:00Z\r\n"
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:test:{len(body)}>\r\n"
+        "WARC-Date: 2020-02-02T00:00:00Z\r\n"
         f"WARC-Target-URI: http://example.org/\r\nWARC-Block-Digest: {sha1(block)}\r\n{extra}"
         f"Content-Length: {len(block)}\r\n\r\n"
     )
@@ -86,6 +87,7 @@ def test_derivatives_are_linked_and_keep_the_source_headers_and_digests(spark):
 
 
 def test_odd_records_give_what_they_can_and_name_their_problem(spark):
+    zipped = "Content-Type: text/html\r\nContent-Encoding: gzip"
     cases = [
         (None, False, None, "no complete WARC header"),
         (b"", False, None, "no complete WARC header"),
@@ -95,7 +97,7 @@ def test_odd_records_give_what_they_can_and_name_their_problem(spark):
         (response(b"\x89PNG", "Content-Type: image/png"), True, None, None),
         (response(b"a <b>\xff", "Content-Type: text/plain; charset=nonsense"), True, "a <b>�".encode(), None),
         (response(b"good").replace(b"good", b"evil"), True, b"evil", "the block does not match its digest"),
-        (response(b"\xff", "Content-Type: text/html\r\nContent-Encoding: gzip"), True, None, "the payload cannot be inflated"),
+        (response(b"\xff", zipped), True, None, "the payload cannot be inflated"),
         (response(b"<p>long</p>" * 200_000), True, b"\n".join([b"long"] * 200_000), None),
     ]
     for row, (_, has_metadata, text, problem) in zip(derive(spark, *(case[0] for case in cases)), cases, strict=True):
@@ -107,7 +109,7 @@ def test_odd_records_give_what_they_can_and_name_their_problem(spark):
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_files_hold_exactly_the_records_written(spark, tmp_path, compression):
     stored = [response(bytes(range(256))), response(b"\r\n\r\nWARC/1.0\r\n"), response(b""), response(b"")]
-    write_records(frame(spark, "r binary", [(record,) for record in [*stored, None]]), "r", f"{tmp_path}/w", compression)
+    write_records(frame(spark, "r binary", zip([*stored, None])), "r", f"{tmp_path}/w", compression)
     assert sorted(bag(read_records(spark, f"{tmp_path}/w"), "record").elements()) == sorted(zip(stored))
 
 
