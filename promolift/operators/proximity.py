@@ -19,7 +19,7 @@ CUBE = ["x", "y", "z"]
 
 
 def count_within(points: DataFrame, sites: DataFrame, key: str, km: float) -> DataFrame:
-    """Each distinct ``latitude`` and ``longitude`` of ``points``, with the distinct keys that have a site ``nearby``."""
+    """Each distinct ``latitude`` and ``longitude`` of ``points``, with how many keys have a site ``nearby``."""
     probes = materialize(points.select(*PLACE).distinct().withColumns(_cube(km)))
     reached = materialize(sites.select(key, *PLACE).distinct().withColumns(_cube(km)))
     for axis in CUBE:

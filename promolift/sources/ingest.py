@@ -63,7 +63,8 @@ class Load:
 def land_lines(feed: DataFrame, export: Export, landing: VersionedTable) -> str:
     """Write the lines of a feed as the text files they stand for, a subfolder for each, and return the folder."""
     with landing.new_version() as folder:
-        feed.select("file_name", "line").dropna().write.partitionBy("file_name").text(folder, compression=export.compression)
+        lines = feed.select("file_name", "line").dropna()
+        lines.write.partitionBy("file_name").text(folder, compression=export.compression)
     return folder
 
 

@@ -87,7 +87,8 @@ def load_orders_with_items(spark: SparkSession, path: str, layout: ItemLayout, l
 def _read_dialect(spark: SparkSession, source: OwnInput, schema: T.StructType) -> DataFrame:
     """The rows as Spark's reader understands them, with each unreadable ``line``. NaN becomes null."""
     options = {**source.options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "line"}
-    rows = spark.read.load(source.path, source.format, T.StructType([*schema, T.StructField("line", STRING)]), **options)
+    with_line = T.StructType([*schema, T.StructField("line", STRING)])
+    rows = spark.read.load(source.path, source.format, with_line, **options)
     numbers = {column.name: F.nanvl(column.name, F.lit(None)) for column in schema if column.dataType == DOUBLE}
     reason = F.when(F.isnotnull("line"), f"malformed_{source.format}")
     return rows.withColumns({"file_name": F.col("_metadata.file_name"), "reason": reason, **numbers})

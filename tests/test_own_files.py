@@ -34,7 +34,7 @@ def test_gzipped_files_become_freely_named_tables_and_a_report(spark, tmp_path):
     assert list(profile["grupos", "customer_id"].values())[2:] == [3, 0, 3, 6]
     assert list(profile["lojas", "average_ticket"].values())[2:] == [1, 1, 0, None]
     quarantine = outputs.table("ab_assignments_loads").read().dropna(subset="reason")
-    assert list(bag(quarantine, "file_name", "line", "reason")) == [("grupos.csv.gz", "too;many;fields", "malformed_csv")]
+    assert bag(quarantine, "file_name", "line", "reason") == {("grupos.csv.gz", "too;many;fields", "malformed_csv"): 1}
 
     names = [f"--table={name}={source['table']}" for name, source in inputs.items()]
     main(["run", "campaign_report", *names, "--output", outputs.folder])

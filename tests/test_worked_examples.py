@@ -66,7 +66,7 @@ def test_fatigue_and_survival_of_the_one_returning_user(spark, small_test):
 
 @pytest.mark.parametrize("control_amount", [29.9, 49.9])
 def test_equal_amounts_have_no_variance_however_many_orders_there_are(spark, tmp_path, control_amount):
-    amounts = {f"{arm}{count}": amount for arm, amount in (("t", 49.9), ("c", control_amount)) for count in range(1, 10)}
+    amounts = {f"{arm}{n}": amount for arm, amount in (("t", 49.9), ("c", control_amount)) for n in range(1, 10)}
     orders = [(who, when, amount) for who, amount in amounts.items() for when in [BEFORE, DURING] * int(who[1:])]
     data = write_inputs(tmp_path, food_orders=(ORDERS, orders), ab_assignments=arms(*amounts))
     assert only(report.ticket_welch_test(spark, data))["t_stat"] is None
@@ -99,11 +99,13 @@ def test_a_history_changes_the_day_after_an_order_and_thirty_days_later(spark, t
 
 
 def test_a_household_shares_the_arm_of_its_least_account_even_an_unregistered_one(spark, tmp_path):
-    accounts = "customer_id customer_phone_area customer_phone_number", [("b", "1", "2"), ("c", "1", "2"), ("d", "", "")]
+    phones = [("b", "1", "2"), ("c", "1", "2"), ("d", "", "")]
+    accounts = "customer_id customer_phone_area customer_phone_number", phones
     data = write_inputs(tmp_path, consumers=accounts, food_orders=("customer_id cpf", [("a", "7"), ("c", "7")]))
     found = keyed(design.household_arm_assignment(spark, data), "customer_id")
     assert found["b"] | {"customer_id": "c"} == found["c"]
-    assert [(found[who]["group_id"], found[who]["group_size"]) for who in sorted(found)] == [("a", 3), ("a", 3), ("d", 1)]
+    groups = [(found[who]["group_id"], found[who]["group_size"]) for who in sorted(found)]
+    assert groups == [("a", 3), ("a", 3), ("d", 1)]
 
 
 def test_sites_are_counted_across_the_date_line_and_the_pole(any_size):
