@@ -32,9 +32,6 @@ from promolift.llm.arrays import lists, mix, offsets_of
 from promolift.llm.corpus import blocks, named
 from promolift.llm.lattice import Lattice, Vocabulary
 
-# The more text shares a lattice, the more of its words are segmented only once.
-TEXT_PER_LATTICE = 2 << 20
-
 SAMPLE_SCHEMA = "sample int, piece_ids array<int>, log_probability double, log_inclusion double, round_trip boolean"
 
 
@@ -93,31 +90,37 @@ def decode_pieces(
 def _sample(
     vocabulary: Vocabulary, samples: int, alpha: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    trie = None
-    for block in blocks(batches, TEXT_PER_LATTICE):
-        trie = vocabulary.trie() if trie is None else trie
-        bodies, seeds = block["body"].to_pylist(), block["seed"].to_numpy().view(np.uint64)
-        lattice = Lattice(bodies, vocabulary, trie, alpha)
-        dives = [lattice.draw(mix(seeds + np.uint64(number))) for number in range(samples)]
-        found = [
-            (row, number, *sample)
-            for row, seed in enumerate(seeds.tolist())
-            for number, sample in enumerate(_Search(lattice, dives, row, seed).top(), 1)
-        ]
-        rows, numbers, paths, log_probabilities, log_inclusions = map(list, zip(*found))
-        ids, offsets = lattice.piece[np.concatenate(paths)], offsets_of([len(path) for path in paths])
-        decoded = vocabulary.decode(ids, offsets)
-        missing = block["body"].is_null().take(rows)
-        yield pa.record_batch(
-            {
-                "id": block["id"].take(rows),
-                "sample": pa.array(numbers, pa.int32(), mask=missing),
-                "piece_ids": lists(ids, offsets, missing),
-                "log_probability": pa.array(log_probabilities, pa.float64(), mask=missing),
-                "log_inclusion": pa.array(log_inclusions, pa.float64(), mask=missing),
-                "round_trip": pa.array([text == bodies[row] for row, text in zip(rows, decoded)], mask=missing),
-            }
-        )
+    trie = vocabulary.trie()
+    for block in blocks(batches):
+        yield _sample_block(block, vocabulary, trie, samples, alpha)
+
+
+def _sample_block(
+    block: pa.RecordBatch, vocabulary: Vocabulary, trie: np.ndarray, samples: int, alpha: float
+) -> pa.RecordBatch:
+    """The samples of one block. Its lattice, which takes far more memory than its text, is freed on return."""
+    bodies, seeds = block["body"].to_pylist(), block["seed"].to_numpy().view(np.uint64)
+    lattice = Lattice(bodies, vocabulary, trie, alpha)
+    dives = [lattice.draw(mix(seeds + np.uint64(number))) for number in range(samples)]
+    found = [
+        (row, number, *sample)
+        for row, seed in enumerate(seeds.tolist())
+        for number, sample in enumerate(_Search(lattice, dives, row, seed).top(), 1)
+    ]
+    rows, numbers, paths, log_probabilities, log_inclusions = map(list, zip(*found))
+    ids, offsets = lattice.piece[np.concatenate(paths)], offsets_of([len(path) for path in paths])
+    decoded = vocabulary.decode(ids, offsets)
+    missing = block["body"].is_null().take(rows)
+    return pa.record_batch(
+        {
+            "id": block["id"].take(rows),
+            "sample": pa.array(numbers, pa.int32(), mask=missing),
+            "piece_ids": lists(ids, offsets, missing),
+            "log_probability": pa.array(log_probabilities, pa.float64(), mask=missing),
+            "log_inclusion": pa.array(log_inclusions, pa.float64(), mask=missing),
+            "round_trip": pa.array([text == bodies[row] for row, text in zip(rows, decoded)], mask=missing),
+        }
+    )
 
 
 class _Path(NamedTuple):
