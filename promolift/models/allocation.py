@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from promolift.analysis import profiles
 from promolift.analysis.offers import offer_trials, offers_received
 from promolift.campaign import DEFAULT_CAMPAIGN, TARGET, Campaign
-from promolift.functions.hashing import salted_digest
+from promolift.functions.hashing import is_held_out, salted_digest
 from promolift.functions.labels import of_arm
-from promolift.operators.inference import arm_moments
+from promolift.operators.inference import MOMENTS, SIZES, arm_moments
 from promolift.operators.running import numbered
+from promolift.operators.shaping import sum_or_zero
 
 # An activity and a tier.
 Segment = tuple[str, str | None]
 SEGMENT = ["activity", "tier"]
+EXPECTED = ["expected_cost", "expected_profit"]
+# The parts of the members on which each offer is measured.
+EVERYONE, TRAINING, HELD_OUT = "everyone", "training", "held_out"
 
 
 class Option(NamedTuple):
@@ -41,55 +45,65 @@ class Upgrade(NamedTuple):
     customers: int
 
 
-def offer_economics(
+def trial_results(
     orders: DataFrame,
     assignments: DataFrame,
     sends: DataFrame,
     redemptions: DataFrame,
     offers: DataFrame,
     campaign: Campaign = DEFAULT_CAMPAIGN,
-    prior_recipients: int = 100,
 ) -> DataFrame:
-    """The ``expected_cost`` and ``expected_profit`` per recipient of each offer tried in each segment.
+    """The mean ``cost`` and extra ``profit`` per recipient of each offer tried in each segment.
 
-    A small cell can look very profitable by luck, and an optimiser would pick just those. So each cell is
-    averaged with ``prior_recipients`` imaginary ones who behave like all of that offer's recipients.
+    They are given for each ``part``: all members, the training ones and the held-out ones. The arms' moments
+    are those of the margin on a member's spend, less their discounts.
     """
     people = profiles.member_profiles(orders, assignments, campaign)
-    cells = (
+    parts = F.array(F.lit(EVERYONE), F.when(is_held_out(), HELD_OUT).otherwise(TRAINING))
+    discount = F.coalesce("discount", F.lit(0.0))
+    earned = F.col("campaign_spend") * campaign.margin - discount
+    return (
         offer_trials(people, offers_received(sends, redemptions), offers)
-        .groupBy(*SEGMENT, "offer_id")
-        .agg(*arm_moments("campaign_spend"), F.avg(of_arm(TARGET, F.coalesce("discount", F.lit(0.0)))).alias("cost"))
+        .withColumn("part", F.explode(parts))
+        .groupBy("part", *SEGMENT, "offer_id")
+        .agg(*arm_moments(earned), F.avg(of_arm(TARGET, discount)).alias("cost"))
         .where("target_n > 0 AND control_n > 0")
-        .withColumn("profit", F.expr("target_mean - control_mean") * campaign.margin - F.col("cost"))
+        .withColumn("profit", F.expr("target_mean - control_mean"))
     )
+
+
+def offer_economics(trials: DataFrame, part: str = EVERYONE, prior_recipients: int = 100) -> DataFrame:
+    """The ``expected_cost`` and ``expected_profit`` per recipient, from one part of the ``trial_results``.
+
+    A small cell can look very profitable by luck, and an optimiser would pick just those. So each cell is
+    averaged with ``prior_recipients`` imaginary ones who behave like all of that offer's recipients.
+    """
     size, offer = F.col("target_n"), Window.partitionBy("offer_id")
 
     def shrunk(name: str) -> Column:
         overall = F.sum(size * F.col(name)).over(offer) / F.sum(size).over(offer)
         return ((size * F.col(name) + prior_recipients * overall) / (size + prior_recipients)).alias(f"expected_{name}")
 
+    cells = trials.where(F.col("part") == part)
     return cells.select(*SEGMENT, "offer_id", size.alias("recipients"), shrunk("cost"), shrunk("profit"))
 
 
-def allocate(
-    consumers: DataFrame,
-    orders: DataFrame,
-    economics: DataFrame,
-    budget: float,
-    campaign: Campaign = DEFAULT_CAMPAIGN,
-) -> DataFrame:
-    """Each account with its current segment and the ``offer_id`` it should get, null for none.
+def account_queue(consumers: DataFrame, orders: DataFrame, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
+    """Each account with its current segment and its ``turn`` within that, which a hash of its id decides."""
+    segmented = profiles.with_segments(consumers.select("customer_id"), orders, campaign.as_of, campaign)
+    shuffled = segmented.select("customer_id", *SEGMENT, salted_digest("allocation").alias("digest"))
+    return numbered(shuffled, ["digest", "customer_id"], "turn", SEGMENT)
+
+
+def allocate(queue: DataFrame, economics: DataFrame, budget: float) -> DataFrame:
+    """Each account of an ``account_queue`` with the ``offer_id`` it should get, null for none.
 
     The expected costs add up to ``budget`` at most. Customers of a segment are interchangeable, so the
     choice is made on the few rows of ``economics`` and the segment sizes. Where the money runs out within
-    a segment, a hash decides who gets the dearer offer.
+    a segment, those whose turn comes first get the dearer offer.
     """
     if budget < 0:
         raise ValueError("the budget must not be negative")
-    segmented = profiles.with_segments(consumers.select("customer_id"), orders, campaign.as_of, campaign)
-    shuffled = segmented.select("customer_id", *SEGMENT, salted_digest("allocation").alias("digest"))
-    queue = numbered(shuffled, ["digest", "customer_id"], "turn", SEGMENT)
     sizes = {(activity, tier): size for activity, tier, size in queue.groupBy(*SEGMENT).count().collect()}
     options = {segment: [] for segment in sizes}
     for row in economics.collect():
@@ -106,6 +120,44 @@ def allocate(
     return chosen.select("customer_id", *SEGMENT, "choice.*")
 
 
+def held_out_profit(queue: DataFrame, trials: DataFrame, budget: float) -> DataFrame:
+    """One row: what a plan made from the training members expects, and what the held-out ones say it earns.
+
+    The plan favours the estimates that luck has raised, so its ``expected_profit`` errs on the high side.
+    ``held_out_cost`` and ``held_out_profit`` have no such bias. They cover the ``measured`` ones among the
+    ``recipients``: those whose segment and offer also have a held-out trial. The profit's ``std_error`` counts
+    the offers of a segment as sharing its control members, and is null if a trial has one member in an arm.
+    """
+    planned = (
+        allocate(queue, offer_economics(trials, TRAINING), budget)
+        .where("offer_id IS NOT NULL")
+        .groupBy(*SEGMENT, "offer_id")
+        .agg(F.count("*").alias("recipients"), *(F.sum(name).alias(name) for name in EXPECTED))
+    )
+    cell = F.struct(*SEGMENT, "offer_id").alias("cell")
+    held_out = trials.where(F.col("part") == HELD_OUT).select(cell, *MOMENTS, "cost", "profit")
+    figures = {
+        "recipients": "sum(recipients)",
+        "measured": "sum(if(profit IS NULL, 0, recipients))",
+        **{name: f"sum({name})" for name in EXPECTED},
+        "held_out_cost": "sum(recipients * cost)",
+        "held_out_profit": "sum(recipients * profit)",
+    }
+    segments = (
+        planned.select("*", cell)
+        .join(held_out, "cell", "left")
+        .groupBy(*SEGMENT)
+        .agg(
+            *(F.expr(figure).alias(name) for name, figure in figures.items()),
+            F.expr("sum(pow(recipients, 2) * target_var / target_n) AS target_variance"),
+            F.expr("pow(sum(recipients * sqrt(control_var / control_n)), 2) AS control_variance"),
+            F.min(F.least(*SIZES)).alias("smallest_arm"),
+        )
+    )
+    std_error = F.when(F.min("smallest_arm") > 1, F.sqrt(F.expr("sum(target_variance + control_variance)")))
+    return segments.agg(*(sum_or_zero(name).alias(name) for name in figures), std_error.alias("std_error"))
+
+
 def plan_upgrades(
     options: Mapping[Segment, Iterable[Option]], sizes: Mapping[Segment, int], budget: float
 ) -> list[Upgrade]:

@@ -9,6 +9,7 @@ from promolift.models import allocation, clusters, matching, rules, scores
 from promolift.operators.shaping import sum_or_zero
 from promolift.sources.inputs import Inputs
 from promolift.sources.outputs import Outputs
+from promolift.sources.storage import materialize
 
 
 def customer_clusters(spark: SparkSession, data_dir: str, campaign: Campaign = DEFAULT_CAMPAIGN) -> DataFrame:
@@ -62,15 +63,17 @@ def budgeted_offer_allocation(
     """Choose each account's offer, or none, for the most expected profit within a budget.
 
     The ``budget`` is in reais, and is by default half of what the logged redemptions cost. The estimates
-    behind the choice are written as ``offer_economics``.
+    behind the choice are written as ``offer_economics``, and what such a choice earns on held-out members as
+    ``allocation_check``.
     """
     data, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     if budget is None:
         granted = data.redemptions.select("redemption_id", "discount_amount").distinct()
         budget = max(0, round(granted.agg(sum_or_zero("discount_amount")).first()[0] / 2))
-    measured = allocation.offer_economics(
-        data.orders, data.assignments, data.sends, data.redemptions, data.offers, campaign
+    trials = materialize(
+        allocation.trial_results(data.orders, data.assignments, data.sends, data.redemptions, data.offers, campaign)
     )
-    economics = outputs.write("offer_economics", measured)
-    plan = allocation.allocate(data.consumers, data.orders, economics, budget, campaign)
-    return outputs.write("offer_allocation", plan)
+    queue = allocation.account_queue(data.consumers, data.orders, campaign)
+    economics = outputs.write("offer_economics", allocation.offer_economics(trials))
+    outputs.write("allocation_check", allocation.held_out_profit(queue, trials, budget))
+    return outputs.write("offer_allocation", allocation.allocate(queue, economics, budget))

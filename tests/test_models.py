@@ -18,7 +18,7 @@ from promolift.models.allocation import NO_OFFER, Option
 from promolift.plans import targeting
 from promolift.sources.inputs import Inputs
 from promolift.sources.outputs import Outputs
-from tests.frames import at, bag, keyed, records, table
+from tests.frames import at, bag, frame, keyed, only, records, table
 
 ORDER_COLUMNS = "customer_id order_created_at order_total_amount"
 OCTOBER, NOVEMBER, DECEMBER = at("2018-10-15"), at("2018-11-15"), at("2018-12-15")
@@ -152,11 +152,43 @@ def test_rules_find_a_planted_segment(spark):
     assert best["members"] + rest["members"] == len(arms) and best["p_value"] < 1e-6
 
 
-def test_allocation_covers_every_account_within_the_budget(spark, large):
-    plan = targeting.budgeted_offer_allocation(spark, large.location, budget=9_000).toPandas()
+def test_allocation_covers_every_account_within_the_budget(spark, large, tmp_path):
+    plan = targeting.budgeted_offer_allocation(spark, large.location, output_dir=str(tmp_path), budget=9_000).toPandas()
     assert plan.customer_id.is_unique and len(plan) == large.consumers.count()
     assert 9_000 - 30 < plan.expected_cost.sum() <= 9_000
     assert (plan.expected_profit > 0).equals(plan.offer_id.notna())
+    check = only(Outputs(spark, str(tmp_path)).table("allocation_check").read())
+    assert 0 < check["measured"] <= check["recipients"] and check["expected_cost"] <= 9_000 and check["std_error"] > 0
+
+
+def test_an_allocation_is_chosen_on_training_members_and_judged_on_the_others(spark):
+    ids = frame(spark, "customer_id string", [(f"c{n}",) for n in range(60)])
+    training, held_out = (sorted(who for (who,) in bag(ids.where(is_held_out() == flag)))[:4] for flag in (False, True))
+    # Two recipients, then two control members. The coupon pays in training, and loses on those held out.
+    members = [*zip(training, (100.0, 100.0, 20.0, 20.0)), *zip(held_out, (20.0, 40.0, 20.0, 30.0))]
+    arms = [(who, "target" if n % 4 < 2 else "control") for n, (who, _) in enumerate(members)]
+    sent = [(n, who, 1) for n, (who, arm) in enumerate(arms) if arm == "target"]
+    trials = allocation.trial_results(
+        table(spark, "food_orders", ORDER_COLUMNS, [(who, DECEMBER, amount) for who, amount in members]),
+        table(spark, "ab_assignments", "customer_id is_target", arms),
+        table(spark, "coupon_sends", "coupon_id customer_id offer_id", sent),
+        table(spark, "coupon_redemptions", "coupon_id redemption_id discount_amount", [(n, n, 4.0) for n, *_ in sent]),
+        table(spark, "coupon_offers", "offer_id", [(1,)]),
+    )
+    queue = allocation.account_queue(ids, table(spark, "food_orders"))
+    assert only(allocation.held_out_profit(queue, trials, budget=41)) == pytest.approx(
+        {
+            "recipients": 10,
+            "measured": 10,
+            "expected_cost": 10 * 4,
+            "expected_profit": 10 * (0.2 * 80 - 4),
+            "held_out_cost": 10 * 4,
+            "held_out_profit": 10 * (0.2 * 5 - 4),
+            "std_error": 10 * 0.2 * (200 / 2 + 50 / 2) ** 0.5,
+        }
+    )
+    untried = only(allocation.held_out_profit(queue, trials.where("part = 'training'"), budget=41))
+    assert [untried[name] for name in ("recipients", "measured", "held_out_profit", "std_error")] == [10, 0, 0, None]
 
 
 @settings(deadline=None, database=None, derandomize=True)
