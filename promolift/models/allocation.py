@@ -14,9 +14,10 @@ from promolift.analysis.offers import offer_trials, offers_received
 from promolift.campaign import DEFAULT_CAMPAIGN, TARGET, Campaign
 from promolift.functions.hashing import is_held_out, salted_digest
 from promolift.functions.labels import of_arm
-from promolift.operators.inference import MOMENTS, SIZES, arm_moments
+from promolift.operators.inference import MOMENTS, SIZES, arm_moments, sample_variance
 from promolift.operators.running import numbered
 from promolift.operators.shaping import sum_or_zero
+from promolift.sources.storage import materialize
 
 # An activity and a tier.
 Segment = tuple[str, str | None]
@@ -56,12 +57,12 @@ def trial_results(
     """The mean ``cost`` and extra ``profit`` per recipient of each offer tried in each segment.
 
     They are given for each ``part``: all members, the training ones and the held-out ones. The arms' moments
-    are those of the margin on a member's spend, less their discounts.
+    are those of the margin on a member's unexpected spend, less their discounts.
     """
-    people = profiles.member_profiles(orders, assignments, campaign)
+    people = _with_unexpected_spend(profiles.member_profiles(orders, assignments, campaign))
     parts = F.array(F.lit(EVERYONE), F.when(is_held_out(), HELD_OUT).otherwise(TRAINING))
     discount = F.coalesce("discount", F.lit(0.0))
-    earned = F.col("campaign_spend") * campaign.margin - discount
+    earned = F.col("unexpected_spend") * campaign.margin - discount
     return (
         offer_trials(people, offers_received(sends, redemptions), offers)
         .withColumn("part", F.explode(parts))
@@ -72,6 +73,21 @@ def trial_results(
     )
 
 
+def _with_unexpected_spend(people: DataFrame) -> DataFrame:
+    """Add each member's campaign spend, less what their earlier spend predicts within their segment.
+
+    This leaves the expected gap between random arms as it is (Deng et al., 2013), but keeps an account that has
+    always spent a lot from making its own arm or offer look good.
+    """
+    people = materialize(people.select("customer_id", "is_target", *SEGMENT, "earlier_spend", "campaign_spend"))
+    segmented = people.withColumn("segment", F.struct(*SEGMENT))
+    slope = F.try_divide(F.covar_samp("campaign_spend", "earlier_spend"), sample_variance(F.col("earlier_spend")))
+    # One row for each activity and tier.
+    slopes = F.broadcast(segmented.groupBy("segment").agg(F.coalesce(slope, F.lit(0.0)).alias("slope")))
+    unexpected = F.expr("campaign_spend - slope * earlier_spend")
+    return segmented.join(slopes, "segment").select(*people.columns, unexpected.alias("unexpected_spend"))
+
+
 def offer_economics(trials: DataFrame, part: str = EVERYONE, prior_recipients: int = 100) -> DataFrame:
     """The ``expected_cost`` and ``expected_profit`` per recipient, from one part of the ``trial_results``.
 

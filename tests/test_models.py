@@ -191,6 +191,19 @@ def test_an_allocation_is_chosen_on_training_members_and_judged_on_the_others(sp
     assert [untried[name] for name in ("recipients", "measured", "held_out_profit", "std_error")] == [10, 0, 0, None]
 
 
+def test_an_account_that_always_spent_a_lot_does_not_make_its_offer_look_profitable(spark):
+    habits = {"office": 9_000.0, "a": 80.0, "b": 90.0, "c": 100.0}
+    orders = [(who, when, amount) for who, amount in habits.items() for when in (NOVEMBER, DECEMBER)]
+    trials = allocation.trial_results(
+        table(spark, "food_orders", ORDER_COLUMNS, orders),
+        table(spark, "ab_assignments", "customer_id is_target", zip(habits, ["target"] * 2 + ["control"] * 2)),
+        table(spark, "coupon_sends", "coupon_id customer_id offer_id", [(1, "office", 1), (2, "a", 1)]),
+        table(spark, "coupon_redemptions"),
+        table(spark, "coupon_offers", "offer_id", [(1,)]),
+    )
+    assert only(allocation.offer_economics(trials))["expected_profit"] == pytest.approx(0, abs=1e-6)
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(
     menus=st.lists(st.lists(st.tuples(st.integers(0, 6), st.integers(-3, 9)), max_size=3), min_size=2, max_size=2),
