@@ -5,8 +5,11 @@ from __future__ import annotations
 import tempfile
 import threading
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -16,8 +19,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+Arguments, Result = ParamSpec("Arguments"), TypeVar("Result")
+
 # The folder behind each table that ``materialize`` has made. Nothing else is ever removed.
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The tables made so far by the innermost running function that ``frees_scratch``.
+_working_tables: ContextVar[list[DataFrame]] = ContextVar("working_tables")
 _open_writes: Counter[SparkSession] = Counter()
 _open_writes_lock = threading.Lock()
 
@@ -76,6 +83,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _scratch_tables[table] = folder
+    _working_tables.get([]).append(table)
     return table
 
 
@@ -88,6 +96,27 @@ def release(*tables: DataFrame) -> None:
             files.cancelDeleteOnExit(path)
 
 
+def frees_scratch(function: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Release the scratch tables that a function has made once it returns or fails, but for the one it returns.
+
+    The function must therefore return plain values or a materialized table, not a plan that has yet to read them.
+    """
+
+    @wraps(function)
+    def scoped(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        made, result = [], None
+        scope = _working_tables.set(made)
+        try:
+            result = function(*args, **kwargs)
+            return result
+        finally:
+            _working_tables.reset(scope)
+            _working_tables.get([]).extend(table for table in made if table is result)
+            release(*(table for table in made if table is not result))
+
+    return scoped
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection."""

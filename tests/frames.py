@@ -73,6 +73,14 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached partitions, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+
+
 @contextmanager
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Broadcast nothing, merge no partitions and count twenty rows as a hot key, in a zone other than UTC."""

@@ -7,13 +7,7 @@ import pytest
 from promolift.plans import coupons, customers, design, segments
 from promolift.plans.registry import sql_definition
 from tests.comparing import assert_same, query
-
-
-def lose_executors(spark):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for held in spark.sparkContext._jsc.getPersistentRDDs().values():
-        held.unpersist(True)
+from tests.frames import lose_executors
 
 
 @pytest.mark.parametrize(

@@ -31,6 +31,26 @@ def test_readers_see_the_last_complete_version(spark, tmp_path):
     assert (numbers.labels(), numbers.read().count(), first.count()) == (["first_load", "second"], 5, 3)
 
 
+def test_a_function_frees_its_own_scratch_tables_but_not_its_result_or_its_input(spark):
+    @storage.frees_scratch
+    def doubled(rows, fail=False):
+        halfway = storage.materialize(rows)
+        if fail:
+            raise InterruptedError
+        return storage.materialize(halfway.union(rows))
+
+    def folders():
+        return set(Path(storage.shared_folder(spark)).glob("*/scratch-*"))
+
+    given = storage.materialize(spark.range(3))
+    before = folders()
+    with pytest.raises(InterruptedError):
+        doubled(given, fail=True)
+    assert folders() == before
+    result = storage.frees_scratch(lambda: doubled(doubled(given)))()
+    assert (len(folders() - before), result.count(), given.count()) == (1, 12, 3)
+
+
 def test_publishing_again_replaces_the_rows_even_with_other_columns(spark, tmp_path):
     versions = VersionedTable(spark, tmp_path / "it's here")
     for rows in (spark.range(3), spark.range(5), spark.range(2).withColumn("twice", F.col("id") * 2)):
