@@ -1,8 +1,12 @@
 """Least squares with several sets of fixed effects, each too large to hold on one machine.
 
 The first factor, the unit, is removed exactly by subtracting its means. The effects of the other factors'
-levels then solve a sparse linear system, by conjugate gradients with a diagonal preconditioner. The matrix
-and all vectors are tables, and a matrix product is a join and a sum; only a few dot products are fetched.
+levels then solve a sparse linear system, by conjugate gradients. The matrix and all vectors are tables, and a
+matrix product is a join and a sum.
+
+A diagonal preconditioner alone carries news one link a step, and so takes as many steps as a chain of levels is
+long. The levels are therefore also merged into a bounded number of groups, whose system is solved directly at each
+step (a two-level additive Schwarz method). That decides how fast the slope is reached, never what it is.
 
 The iteration is arranged after Chronopoulos and Gear (1989), so that each step takes a single write. It runs
 for the regressor and the outcome at once, which makes the slope's error the product of their two errors.
@@ -10,14 +14,17 @@ for the regressor and the outcome at once, which makes the slope's error the pro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promolift.operators.coarsening import coarse_groups
 from promolift.operators.joins import TRIVIAL_BYTES, HotKeys, estimated_bytes, lookup, shuffle_partitions
 from promolift.operators.shaping import named, union_all
-from promolift.sources.storage import cached, materialize, materialize_measured, release
+from promolift.sources.storage import cached, frees_scratch, materialize, materialize_measured, release
 
 # The two right-hand sides: the regressor and the outcome.
 SIDES = ("x", "y")
@@ -27,6 +34,7 @@ COLLINEAR = 1e-10
 NOISE = 1e-24
 
 
+@frees_scratch
 def absorbed_slope(
     rows: DataFrame,
     outcome: str,
@@ -34,6 +42,7 @@ def absorbed_slope(
     weight: str,
     factors: Sequence[str],
     tolerance: float = 1e-11,
+    max_groups: int = 2_048,
 ) -> float | None:
     """The weighted least-squares slope of ``outcome`` on ``regressor``, with a constant per factor level.
 
@@ -44,6 +53,7 @@ def absorbed_slope(
         rows: The observations, without nulls. They are read twice.
         factors: Two or more columns, that with the most levels first.
         tolerance: Stop when the squared residuals are this small next to the variation to be explained.
+        max_groups: The most groups that are solved directly. By default their matrix takes up to 32 MB.
     """
     centred, raw = materialize_measured(
         _centred(rows, outcome, regressor, weight, factors),
@@ -54,11 +64,13 @@ def absorbed_slope(
         return None
     system = _NormalEquations(centred)
     release(centred)
+    preconditioner = _Preconditioner(system, len(factors) - 1, max_groups)
     state, searches = system.starting_state(), [_Search(side, raw[f"noise_{side}"]) for side in SIDES]
     with cached(system.ordinary_links):
         stored = state
         while True:
-            superseded, (stored, dots) = stored, _stored_with_dot_products(system.with_product(state))
+            multiplied = system.with_product(preconditioner.with_scaled(state))
+            superseded, (stored, dots) = stored, _stored_with_dot_products(multiplied)
             release(superseded)
             unexplained = raw["xx"] - dots["explained_x"]
             if unexplained <= COLLINEAR * raw["xx"]:
@@ -138,8 +150,7 @@ class _NormalEquations:
         return materialize(sums.where("diagonal > 0").selectExpr("*", *zeros))
 
     def with_product(self, state: DataFrame) -> DataFrame:
-        """Add ``scaled_*``, the preconditioned residuals, and ``product_*``, the matrix times those."""
-        state = state.selectExpr("*", *(f"residual_{side} / diagonal AS scaled_{side}" for side in SIDES))
+        """Add ``product_*``, the matrix times the ``scaled_*`` residuals."""
         vector = state.select("level", *(f"scaled_{side}" for side in SIDES))
         shared = lookup(self.overlaps, vector, "level", how="inner", hot=self.hot_overlaps).selectExpr(
             "partner AS level", *(f"weight * scaled_{side} AS product_{side}" for side in SIDES)
@@ -164,6 +175,88 @@ class _NormalEquations:
         return union_all([ordinary, hot.join(F.broadcast(totals), "unit")])
 
 
+class _Preconditioner:
+    """A rough inverse of the normal equations: exact between groups of levels, and diagonal within a group."""
+
+    def __init__(self, system: _NormalEquations, factor_count: int, max_groups: int) -> None:
+        self.groups, size = _numbered_groups(system, factor_count, max_groups)
+        shared = self._grouped(system.overlaps, system.hot_overlaps)
+        shared = self._grouped(shared.selectExpr("partner AS level", "number AS row", "weight"))
+        shared = _dense(shared.selectExpr(f"row * {size} + number AS cell", "weight AS value"), size)
+        absorbed = _dense(_absorbed_cells(self._grouped(system.links, system.hot_levels), size), size)
+        scale = 1 / np.sqrt(shared.diagonal())
+        values, vectors = np.linalg.eigh((shared - absorbed) * np.outer(scale, scale))
+        # The system is singular: a constant can move freely between the factors. Those directions are left out.
+        self.root = scale[:, None] * vectors[:, values > COLLINEAR] / np.sqrt(values[values > COLLINEAR])
+
+    def with_scaled(self, state: DataFrame) -> DataFrame:
+        """Add ``scaled_*``, the preconditioned residuals. A level that is alone in its group needs no diagonal."""
+        grouped = lookup(state, self.groups, "level")
+        totals = (F.sum(f"residual_{side}").alias(side) for side in SIDES)
+        sums = grouped.where("number IS NOT NULL").groupBy("number").agg(*totals).toArrow()
+        root = self.root[sums["number"].to_numpy()]
+        shifts = {f"shift_{side}": root @ (sums[side].to_numpy() @ root) for side in SIDES}
+        # One row for each group.
+        shifts = F.broadcast(state.sparkSession.createDataFrame(pa.table({"number": sums["number"], **shifts})))
+        scaled = "coalesce(shift_{0}, 0) + if(alone, 0, residual_{0} / diagonal) AS scaled_{0}"
+        return grouped.join(shifts, "number", "left").selectExpr(*state.columns, *map(scaled.format, SIDES))
+
+    def _grouped(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        return lookup(rows, self.groups, "level", how="inner", hot=hot)
+
+
+def _numbered_groups(system: _NormalEquations, factor_count: int, max_groups: int) -> tuple[DataFrame, int]:
+    """Each grouped ``level`` with its group's ``number`` and whether it is ``alone`` there, and the count of groups.
+
+    A group never mixes factors. Those with few levels, such as months, choose first and so stay unmerged.
+    """
+    parts, taken = [], 0
+    for factor in reversed(range(factor_count)):
+        own, allowance = F.col("level").startswith(f"{factor}:"), (max_groups - taken) // (factor + 1)
+        groups = system.overlaps.where(own).where("level = partner").selectExpr("level AS node", "level AS group")
+        if groups.count() > allowance:
+            groups = coarse_groups(_level_edges(system.links.where(own), system.hot_units), allowance)
+        # The window sees no more rows than the allowance.
+        number = F.row_number().over(Window.orderBy("group")).cast("long") + taken - 1
+        sizes = groups.groupBy("group").agg((F.count("*") == 1).alias("alone"))
+        numbers, measured = materialize_measured(sizes.withColumn("number", number), groups=F.count("*"))
+        parts.append(lookup(groups, numbers, "group").selectExpr("node AS level", "number", "alone"))
+        taken += measured["groups"]
+    return materialize(union_all(parts)), taken
+
+
+def _level_edges(links: DataFrame, hot_units: HotKeys) -> DataFrame:
+    """Edges between the levels that share a unit: a star around its heaviest, not all pairs."""
+    hubs = links.groupBy("unit").agg(F.max(F.struct("weight", "level"))["level"].alias("other"))
+    return lookup(links, hubs, "unit", hot=hot_units).selectExpr("level AS node", "other", "weight")
+
+
+def _absorbed_cells(links: DataFrame, size: int) -> DataFrame:
+    """What the units explain of each pair of groups. A task adds its units up in one matrix, and lists no pairs."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix = np.zeros(size * size)
+        for batch in batches:
+            lengths = batch["groups"].value_lengths().to_numpy()
+            number, weight, share = (field.to_numpy() for field in batch["groups"].flatten().flatten())
+            for length in np.unique(lengths):
+                places = np.flatnonzero(np.repeat(lengths == length, lengths)).reshape(-1, length)
+                for place in places.T[:, :, None]:
+                    np.add.at(matrix, number[place] * size + number[places], weight[place] * share[places])
+        yield pa.record_batch({"cell": np.flatnonzero(matrix), "value": matrix[matrix != 0]})
+
+    merged = links.groupBy("unit", "number").agg(*named(weight=F.sum("weight"), share=F.sum("share")))
+    # However hot a unit is, its list has at most one entry for each group.
+    units = merged.groupBy("unit").agg(F.collect_list(F.struct("number", "weight", "share")).alias("groups"))
+    return units.select("groups").mapInArrow(add_up, "cell long, value double")
+
+
+def _dense(cells: DataFrame, size: int) -> np.ndarray:
+    sums, matrix = cells.groupBy("cell").agg(F.sum("value")).toArrow(), np.zeros((size, size))
+    matrix.flat[sums[0].to_numpy()] = sums[1].to_numpy()
+    return matrix
+
+
 class _Search:
     """The step lengths of conjugate gradients for one right-hand side."""
 

@@ -7,13 +7,15 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from promolift.analysis import effects
-from promolift.operators import raking, resampling
+from promolift.operators import fixed_effects, raking, resampling
+from promolift.operators.coarsening import coarse_groups
 from promolift.operators.components import connected_components
 from promolift.operators.fixed_effects import absorbed_slope
 from promolift.operators.itemsets import frequent_itemsets
@@ -88,15 +90,43 @@ def test_draws_without_replacement_are_hypergeometric_at_any_size():
     assert (large.mean(), large.var()) == (pytest.approx(2.5e9, abs=500), pytest.approx(1e10 * 9 / 64, rel=0.02))
 
 
-def test_fixed_effects_converge_along_a_chain_and_keep_few_scratch_tables(spark):
+@pytest.mark.parametrize(("length", "max_groups", "most_steps"), [(24, 0, 30), (150, 75, 30), (1_200, 2_048, 3)])
+def test_fixed_effects_converge_along_a_chain_and_leave_no_scratch_tables(spark, length, max_groups, most_steps):
     draw, scratch = random.Random(8), Path(spark.conf.get("spark.checkpoint.dir"))
-    rows = [(n, n + step % 2, draw.random(), draw.random() + n, 1) for n in range(24) for step in range(3)]
-    design = [[x, *np.eye(24)[unit], *np.eye(25)[level]] for unit, level, x, _, _ in rows]
+    rows = [(n, n + step % 2, draw.random(), draw.random() + n, 1) for n in range(length) for step in range(3)]
+    units, levels, x, y, _ = map(list, zip(*rows))
+    design = np.column_stack([x, np.eye(length)[units], np.eye(length + 1)[levels]])
     before = set(scratch.glob("*/scratch-*"))
     observations = frame(spark, "customer int, merchant int, a double, b double, w int", rows)
-    slope = absorbed_slope(observations, "b", "a", "w", ["customer", "merchant"])
-    assert slope == pytest.approx(np.linalg.lstsq(design, [row[3] for row in rows])[0][0], rel=1e-7)
-    assert len(set(scratch.glob("*/scratch-*")) - before) <= 3
+    store = fixed_effects._stored_with_dot_products
+    with mock.patch.object(fixed_effects, "_stored_with_dot_products", wraps=store) as steps:
+        slope = absorbed_slope(observations, "b", "a", "w", ["customer", "merchant"], max_groups=max_groups)
+    assert slope == pytest.approx(np.linalg.lstsq(design, y)[0][0], rel=1e-7)
+    assert steps.call_count <= most_steps
+    assert set(scratch.glob("*/scratch-*")) == before
+
+
+def test_coarse_groups_are_connected_and_keep_loosely_tied_parts_apart(huge):
+    chains = [(n, n + 1, 0.01 if n == 39 else 1.0) for n in range(79)]
+    star = [(100, leaf, 1.0) for leaf in range(101, 160)]
+    found = bag(coarse_groups(frame(huge, "node int, other int, weight double", chains + star), 30), "node", "group")
+    groups = [sorted(node for node, group in found if group == name) for name in {group for _, group in found}]
+    assert 2 <= len(groups) <= 30
+    assert sorted(node for node, _ in found.elements() if node < 100) == list(range(80))
+    for nodes in (nodes for nodes in groups if nodes[0] < 100):
+        assert nodes == list(range(nodes[0], nodes[-1] + 1))
+        assert not {39, 40} <= set(nodes)
+
+
+def test_fixed_effects_do_not_depend_on_how_two_factors_are_merged(spark):
+    draw = random.Random(9)
+    rows = [(*map(draw.randrange, (30, 7, 4)), draw.random(), draw.random(), draw.randint(1, 9)) for _ in range(200)]
+    rows += [(30, 7, 0, 0.2, 0.9, 3), (30, 7, 1, 0.6, 0.1, 1)]
+    units, places, months, x, y, weights = map(list, zip(*rows))
+    design, roots = np.column_stack([x, np.eye(31)[units], np.eye(8)[places], np.eye(4)[months]]), np.sqrt(weights)
+    observations = frame(spark, "customer int, merchant int, month int, a double, b double, w int", rows)
+    slope = absorbed_slope(observations, "b", "a", "w", ["customer", "merchant", "month"], max_groups=7)
+    assert slope == pytest.approx(np.linalg.lstsq(design * roots[:, None], y * roots)[0][0], rel=1e-7)
 
 
 def test_adjusted_lift_matches_dense_least_squares(spark):
