@@ -2,11 +2,14 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken 2003) keeps, from each sliding window, the k-gram with the least hash
 as a fingerprint. Two texts that share a whole window therefore share its fingerprint, so no shared span of that
-length can be missed. Fingerprints of documents and of benchmark items are joined, and each hit is extended word
-by word in both directions. Only what the words themselves confirm is reported.
+length can be missed. Fingerprints of documents and of benchmark items are joined, and each hit is extended in both
+directions to the whole windows that chose it. Only what the words themselves confirm is reported.
 
-A fingerprint carries the words of the windows that chose it, so extending needs no second look at the texts.
-A bit filter of fixed greatest size keeps nearly all document fingerprints from ever leaving their task.
+A fingerprint carries the words of those windows, so extending needs no second look at the texts. A bit filter of
+fixed greatest size keeps nearly all document fingerprints from ever leaving their task.
+
+A hit is never paired with each item that has its fingerprint, since a stock phrase may be in most items and most
+documents. Items come in last, and only those that the result has to list.
 """
 
 from __future__ import annotations
@@ -22,15 +25,15 @@ from pyspark.sql import functions as F
 
 from promolift.llm.corpus import KEY, Corpus, blocks, by_block, named, utf8
 from promolift.llm.text import LOWER_ALPHANUMERIC, Runs, Words, minimiser_runs
-from promolift.operators.joins import fan_out
-from promolift.sources.storage import materialize, materialize_measured
+from promolift.operators.joins import fan_out, lookup
+from promolift.sources.storage import frees_scratch, materialize, materialize_measured
 
 # The filter has this many bits for each benchmark fingerprint, up to 16 MB. A fuller one only lets more through.
 FILTER_BITS_PER_FINGERPRINT = 4_096
 MAX_FILTER_BITS = 1 << 27
 
-# ``position`` is the word at which the k-gram starts; ``behind`` runs backwards from there and ``ahead`` forwards.
-FINGERPRINT_SCHEMA = "length int, fingerprint long, position int, behind array<binary>, ahead array<binary>"
+# ``words`` spans the windows of ``length`` words that chose the fingerprint, from word number ``start`` of the text.
+FINGERPRINT_SCHEMA = "length int, fingerprint long, start long, words array<binary>"
 
 
 def find_contamination(
@@ -83,6 +86,7 @@ def drop_contaminated(
     return corpus.without(_hits(corpus, benchmark, window_words, item_col, item_text_col))
 
 
+@frees_scratch
 def _hits(corpus: Corpus, benchmark: DataFrame, window_words: int, item_col: str, item_text_col: str) -> DataFrame:
     """The key, ``n_hit``, ``hit_spans`` and ``item_ids`` of each contaminated document."""
     if window_words < 1:
@@ -98,34 +102,46 @@ def _hits(corpus: Corpus, benchmark: DataFrame, window_words: int, item_col: str
     fingerprints = partial(_document_fingerprints, sorted(measured["lengths"]), wanted)
     training = materialize(corpus.bodies().mapInArrow(fingerprints, f"doc long, variant int, {FINGERPRINT_SCHEMA}"))
 
-    partners = tests.select("fingerprint", F.struct("item", "length", "behind", "ahead").alias("test"))
-    spans = fan_out(training, partners, "fingerprint").select(
-        *KEY,
-        "test.item",
-        "test.length",
-        (F.col("position") - _common_prefix("behind", "test.behind")).alias("start"),
-        (F.col("position") + _common_prefix("ahead", "test.ahead")).alias("stop"),
+    hits = lookup(training, tests.select("fingerprint").distinct(), "fingerprint", how="left_semi")
+    windows, item_sets = _benchmark_windows(tests)
+    confirmed = materialize(lookup(_extended(hits, *KEY), windows, "window", how="inner").drop("window"))
+    listed = fan_out(confirmed.select(*KEY, "item_set").distinct(), item_sets, "item_set")
+    item_ids = listed.groupBy(*KEY).agg(F.sort_array(F.collect_set("item")).alias("item_ids"))
+    return materialize(_merged_spans(confirmed).join(item_ids.hint("merge"), list(KEY)))
+
+
+def _extended(fingerprints: DataFrame, *kept: str) -> DataFrame:
+    """Each ``window`` that chose a fingerprint, as text, with the word numbers at which it starts and stops."""
+    shifts = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length")))
+    return fingerprints.withColumn("shift", shifts).selectExpr(
+        *kept,
+        "array_join(CAST(slice(words, shift + 1, length) AS array<string>), ' ') AS window",
+        "start + shift AS start",
+        "start + shift + length AS stop",
     )
-    return materialize(_per_document(spans.where("stop - start >= length")))
 
 
-def _common_prefix(ours: str, theirs: str) -> Column:
-    """How many leading words two lists share."""
-    agree = F.zip_with(ours, theirs, lambda our, their: our.eqNullSafe(their))
-    return F.array_position(F.array_append(agree, False), False) - 1
+def _benchmark_windows(tests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct ``window`` with the ``item_set`` that has it, and each such set with every ``item`` in it.
+
+    A set is named by a 128-bit hash of its items, so that all the windows of a shared passage lead to it once.
+    """
+    holders = _extended(tests, "item").select("window", "item").distinct()
+    name = F.concat_ws(" ", *(F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in range(2)))
+    windows = materialize(holders.groupBy("window").agg(name.alias("item_set")))
+    return windows, materialize(lookup(holders, windows, "window").select("item_set", "item").distinct())
 
 
-def _per_document(spans: DataFrame) -> DataFrame:
-    """Merge each document's overlapping spans: each keeps only the words that no span before it covers."""
+def _merged_spans(spans: DataFrame) -> DataFrame:
+    """Each document's ``hit_spans`` and ``n_hit``. A span that starts beyond all before it opens a new one."""
     earlier = Window.partitionBy(*KEY).orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
-    trimmed = spans.withColumn("start", F.greatest("start", F.max("stop").over(earlier)))
-    start, stop = (F.when(F.col("start") < F.col("stop"), F.col(name)) for name in ("start", "stop"))
-    starts, stops = F.collect_list(start), F.collect_list(stop)
-    edges = F.sort_array(F.array_except(starts, stops)), F.sort_array(F.array_except(stops, starts))
-    return trimmed.groupBy(*KEY).agg(
-        F.sum(stop - start).alias("n_hit"),
+    opens = F.expr("reached IS NULL OR start > reached")
+    starts, stops = (F.sort_array(F.collect_list(F.when(opens, F.col(name)))) for name in ("start", "reached"))
+    edges = starts, F.array_append(stops, F.max("stop"))
+    reaching = spans.withColumn("reached", F.max("stop").over(earlier))
+    return reaching.groupBy(*KEY).agg(
+        F.expr("sum(greatest(stop - greatest(start, reached), 0)) AS n_hit"),
         F.zip_with(*edges, lambda first, last: F.struct(first.alias("start"), last.alias("stop"))).alias("hit_spans"),
-        F.sort_array(F.collect_set("item")).alias("item_ids"),
     )
 
 
@@ -172,14 +188,12 @@ def _document_fingerprints(
 
 def _with_context(block: pa.RecordBatch, words: Words, length: int, runs: Runs, chosen: np.ndarray) -> pa.RecordBatch:
     """The chosen fingerprints after the columns that identify their text."""
-    text, start, stop, position, fingerprint = (values[chosen] for values in runs)
-    word_lists = pa.list_(pa.binary())
+    text, start, stop, _, fingerprint = (values[chosen] for values in runs)
     columns = {
         "length": np.full(len(text), length, np.int32),
         "fingerprint": fingerprint,
-        "position": (position - words.offsets[text]).astype(np.int32),
-        "behind": pa.array([found[::-1] for found in map(words.words, start, position)], word_lists),
-        "ahead": pa.array(map(words.words, position, stop + length - 1), word_lists),
+        "start": (start - words.offsets[text]).astype(np.int64),
+        "words": pa.array(map(words.words, start, stop + length - 1), pa.list_(pa.binary())),
     }
     return pa.record_batch({name: block[name].take(text) for name in block.column_names if name != "body"} | columns)
 

@@ -50,6 +50,18 @@ def test_hits_match_brute_force(request, monkeypatch, mode):
         assert row["contaminated"] == bool(covered)
 
 
+def test_stock_phrases_do_not_pair_every_document_with_every_item(huge, monkeypatch):
+    phrase, passage = "which one of the following is the best answer", " ".join(f"p{n}" for n in range(60))
+    items = [(n, f"i{n} {phrase} j{n}") for n in range(200)] + [(n, passage) for n in range(200, 230)]
+    rows = [(n, f"d{n} {phrase} e{n}") for n in range(200)] + [(200, f"{phrase} j7"), (201, f"{passage} {passage}")]
+    joined, join = [], decontamination.fan_out
+    monkeypatch.setattr(decontamination, "fan_out", lambda *sides: joined.append(join(*sides).count()) or join(*sides))
+    found = in_order(find_contamination(documents(huge, rows), frame(huge, ITEMS, items)))
+    expected = [(0, [])] * 200 + [(10, [7]), (120, list(range(200, 230)))]
+    assert [(row["n_hit"], row["item_ids"]) for row in found] == expected
+    assert joined == [31]
+
+
 def test_only_contaminated_rows_are_dropped_even_if_they_share_an_id(spark):
     docs = documents(spark, [(1, "The Secret answer."), (1, "clean"), (None, "secret answer"), (None, None)])
     kept = drop_contaminated(docs, frame(spark, "item_id string, text string", [("a", "secret answer")]))
