@@ -9,6 +9,9 @@ Inner products are not distances, so the geometry works on the unit sphere one d
 2015): data is scaled by the greatest norm and topped up to unit length, and queries are normalised. There a
 smaller distance is exactly a greater inner product. Scores come from the original vectors.
 
+Equal vectors tie, and ties go to the smaller id, so all but the first few of a group of copies provably appear in
+no result. They are left out before anything is replicated.
+
 The pivots are fitted on a bounded sample. They decide how much work is saved, never the result.
 """
 
@@ -26,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from promolift.llm.corpus import named
+from promolift.operators.joins import HotKeys, lookup
 from promolift.sources.storage import materialize
 
 SAMPLE_PER_PIVOT = 16
@@ -79,6 +83,7 @@ def top_k_inner_products(
         return data.sparkSession.createDataFrame([], f"query_id long, rank int, `{id_col}` long, score {score_type}")
 
     width = max(asking.width, offered.width)
+    queries, data = _without_spare_copies(queries, k, "id", "vector"), _without_spare_copies(data, k, "vector")
     pivots = _pivots(data, min(max_pivots, math.isqrt(offered.rows)), width, offered.norm)
     queries, data = _in_cells(queries, pivots, None), _in_cells(data, pivots, offered.norm)
     query_cells, data_cells = _summaries(queries, len(pivots)), _summaries(data, len(pivots))
@@ -87,8 +92,8 @@ def top_k_inner_products(
 
     # Small inputs get smaller blocks, so that there is a tile for every core.
     sides = math.isqrt(data.sparkSession.sparkContext.defaultParallelism) + 1
-    query_blocks = _Blocks(query_cells, min(block_rows, math.ceil(asking.rows / sides)))
-    data_blocks = _Blocks(data_cells, min(block_rows, math.ceil(offered.rows / sides)))
+    query_blocks = _Blocks(query_cells, min(block_rows, math.ceil(query_cells.count.sum() / sides)))
+    data_blocks = _Blocks(data_cells, min(block_rows, math.ceil(data_cells.count.sum() / sides)))
     wherever_needed = np.where(np.isfinite(needed_from), 0.0, np.inf)
     tile = "query_block", "data_block"
     tile_queries = _dealt(queries, query_blocks, data_blocks, wherever_needed).toDF("id", "vector", *tile)
@@ -118,6 +123,24 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & finite).withColumn("vector", F.col("vector").cast(kind))
 
 
+def _without_spare_copies(rows: DataFrame, k: int, *alike: str) -> DataFrame:
+    """Of rows that are ``alike``, those that a top k can hold: the k + 1 least ids, each at most k times.
+
+    The extra id stands in for the query's own. Only hashes are counted, so other vectors are not shuffled, and
+    Spark takes the least ids of each partition before it brings a group together.
+    """
+    hashed = rows.withColumn("digest", F.xxhash64(*alike))
+    crowded = materialize(hashed.groupBy("digest").count().where(F.col("count") > k + 1))
+    if crowded.isEmpty():
+        return rows
+    hot = HotKeys(hashed, "digest")
+    copies, others = (lookup(hashed, crowded, "digest", how=how, hot=hot) for how in ("left_semi", "left_anti"))
+    place = F.row_number().over(Window.partitionBy(*alike).orderBy("id"))
+    least = copies.groupBy("id", "vector").count().withColumn("place", place).where(F.col("place") <= k + 1)
+    needed = least.selectExpr(f"explode(array_repeat(id, int(least(count, {k})))) AS id", "vector")
+    return others.select("id", "vector").union(materialize(needed))
+
+
 def _extent(rows: DataFrame) -> Row:
     """The number of ``rows``, with their greatest ``width`` and ``norm``."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, part: total + part.cast("double") * part)
@@ -252,8 +275,10 @@ def _best_in_tile(
             if exclude_own_id:
                 scores[query_ids[:, None] == ids] = excluded
             last = np.partition(scores, -k, axis=1)[:, [-k]]
-            above, tied = scores > last, scores == last
-            chosen = above | tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True))
-            query, row = np.nonzero(chosen & (scores > excluded))
+            query, row = np.nonzero((scores >= last) & (scores > excluded))
+            # The sort is stable, so tied rows stay in the order of their ids.
+            best_first = np.lexsort((-scores[query, row], query))
+            chosen = best_first[np.arange(len(query)) - np.searchsorted(query, query) < k]
+            query, row = query[chosen], row[chosen]
             found.append(pa.table({"query_id": query_ids[query], "id": ids[row], "score": scores[query, row]}))
     return pa.concat_tables(found)

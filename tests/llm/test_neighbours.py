@@ -47,6 +47,19 @@ def test_clustered_data_is_replicated_only_to_nearby_queries(spark):
     assert {row_id for (row_id,) in bag(dealt[1], "id")} == set(range(100))
 
 
+def test_copies_of_one_vector_or_of_one_row_do_not_fill_a_tile(any_size):
+    others = list(enumerate(np.random.default_rng(8).integers(-9, 9, (30, 3)).tolist(), 1_000))
+    data = [(n, [9, 9, 9]) for n in range(400)] + [(500, [-9, 9, 0])] * 400 + [(1, [9, 9, 9])] * 50 + others
+    queries = [data[0], data[1], data[399], data[400], *others[:9]]
+    asked = frame(any_size, INTEGERS, queries + [(600, [1, 1, 1])] * 300)
+    dealt, deal = [], neighbours._dealt
+    with mock.patch.object(neighbours, "_dealt", lambda *arguments: dealt.append(deal(*arguments)) or dealt[-1]):
+        found = top_k_inner_products(asked, frame(any_size, INTEGERS, data), 3, block_rows=10)
+    shared_ranking = {(600, rank, 0, 27) for rank in (1, 2, 3)}
+    assert bag(found) == dict.fromkeys(brute_force(queries, data, 3) | shared_ranking, 1)
+    assert max(size for side in dealt for size in bag(side, *side.columns[2:]).values()) <= 20
+
+
 def test_unusable_rows_take_no_part_and_doubles_stay_doubles(spark):
     data = [(1, [0.5]), (2, [1.5]), (3, None), (4, [None]), (5, [math.nan]), (6, [-math.inf]), (None, [9.0])]
     rows = frame(spark, DOUBLES, data)
