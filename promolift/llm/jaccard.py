@@ -29,7 +29,7 @@ from promolift.llm.group_join import Block, roots, similar_members
 from promolift.llm.shingle_prefixes import prefixed_sets
 from promolift.operators.components import connected_components
 from promolift.operators.joins import HotKeys, lookup
-from promolift.sources.storage import materialize, materialize_measured, release
+from promolift.sources.storage import frees_scratch, materialize, materialize_measured, release
 
 # About the most members, and the most bytes of shingles, in one block.
 MEMBERS_PER_BLOCK = 1_024
@@ -83,6 +83,7 @@ def drop_near_duplicates(
     return kept if repeated.isEmpty() else kept.union(corpus.among(repeated).dropDuplicates([id_col, text_col]))
 
 
+@frees_scratch
 def _findings(corpus: Corpus, threshold: float, shingle_words: int, count_links: bool) -> DataFrame:
     """For each key: its number of ``rows``, its set's ``size``, its component's ``root`` and its ``links``."""
     if not (0 < threshold <= 1 and shingle_words > 0):
@@ -98,9 +99,7 @@ def _findings(corpus: Corpus, threshold: float, shingle_words: int, count_links:
     compared = lookup(placed.where("twins IS NOT NULL"), outcomes, "twins", hot=hot)
     findings = compared.unionByName(placed.where("twins IS NULL"), allowMissingColumns=True).drop("twins")
     alone = {"root": F.coalesce("root", F.struct(*KEY)), "links": F.coalesce("links", F.lit(0))}
-    findings = materialize(findings.withColumns(alone))
-    release(sets, members, outcomes)
-    return findings
+    return materialize(findings.withColumns(alone))
 
 
 def _members(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -23,7 +23,7 @@ from promolift.llm.corpus import KEY, Corpus, id_of
 from promolift.operators.joins import lookup
 from promolift.operators.running import greatest, running, total
 from promolift.operators.shaping import union_all
-from promolift.sources.storage import materialize, materialize_measured, release
+from promolift.sources.storage import frees_scratch, materialize, materialize_measured, release
 
 # A tie of more suffixes than this is split by a running total over slices, not by a window in one task.
 MAX_WINDOW_ROWS = 100_000
@@ -49,8 +49,6 @@ def remove_repeated_lines(
     if min_lines < 1:
         raise ValueError("a run must hold at least one line")
     corpus = Corpus(docs, id_col, text_col)
-    suffixes = suffix_array(_stretches(corpus, min_lines))
-    runs = materialize(_maximal_runs(_later_copies(suffixes, min_lines)))
 
     def columns(found: Column) -> dict[str, Column]:
         shown = F.transform(found["runs"], lambda run: run.dropFields("covered"))
@@ -60,7 +58,13 @@ def remove_repeated_lines(
             "removed_runs": F.coalesce(shown, F.array()),
         }
 
-    return corpus.with_findings(runs, columns)
+    return corpus.with_findings(_runs_to_remove(corpus, min_lines), columns)
+
+
+@frees_scratch
+def _runs_to_remove(corpus: Corpus, min_lines: int) -> DataFrame:
+    suffixes = suffix_array(_stretches(corpus, min_lines))
+    return materialize(_maximal_runs(_later_copies(suffixes, min_lines)))
 
 
 def _content(line: Column) -> Column:

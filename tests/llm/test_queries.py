@@ -12,7 +12,7 @@ from promolift.llm import queries
 from promolift.plans.registry import sql_definition
 from promolift.sources.storage import materialize
 from tests.comparing import assert_same, query
-from tests.frames import bag, frame, keyed, records
+from tests.frames import bag, frame, keyed, lose_executors, records
 from tests.llm.corpora import CLASHING
 
 
@@ -27,9 +27,12 @@ from tests.llm.corpora import CLASHING
         queries.benchmark_contamination,
     ],
 )
-def test_query_matches_its_sql(spark, data_root, job):
+def test_query_matches_its_sql_also_after_losing_the_executors(spark, data_root, job):
     data = data_root / "sf0.001"
-    assert_same(job(spark, str(data)), query(data, sql_definition(job)))
+    result, expected = job(spark, str(data)), query(data, sql_definition(job))
+    for _ in range(2):
+        assert_same(result, expected)
+        lose_executors(spark)
 
 
 def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, data_root):
