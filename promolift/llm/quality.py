@@ -12,7 +12,7 @@ The moments are sums over all labelled documents; nothing is sampled.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -122,10 +122,7 @@ def fit_quality(
     point = by_block(_statistics_column, "array<double>", F.col("body"))
     points = prefiltered(texts, marks, "id").select("id", point.alias("point"))
     labelled = lookup(points, marks, "id", how="inner", hot=HotKeys(texts, "id"))
-    sums = labelled.mapInArrow(_moment_sums, "cell long, value double").groupBy("cell").agg(F.sum("value")).toArrow()
-    moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    moments.flat[sums[0].to_numpy()] = sums[1].to_numpy()
-    return discriminant(moments, pooling, sphering)
+    return discriminant(_moment_sums(labelled), pooling, sphering)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
@@ -138,15 +135,18 @@ def _statistics_column(bodies: list[bytes]) -> pa.Array:
     return lists(document_statistics(bodies).ravel(), np.arange(len(bodies) + 1) * len(STATISTICS))
 
 
-def _moment_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each class, the sum of the outer products of ``(1, *point)`` with itself."""
-    moments = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
-    for batch in batches:
-        points = np.insert(batch["point"].flatten().to_numpy().reshape(-1, len(STATISTICS)), 0, 1, axis=1)
-        for label in (0, 1):
-            own = points[batch["label"].to_numpy() == label]
-            moments[label] += own.T @ own
-    yield pa.record_batch({"cell": np.arange(moments.size), "value": moments.ravel()})
+def _moment_sums(labelled: DataFrame) -> np.ndarray:
+    """For each class, the sum of the outer products of ``(1, *point)`` with itself.
+
+    Spark adds them up, because a second Python step in the same task would need a worker process of its own.
+    """
+    terms = ["1D", *(f"point[{index}]" for index in range(len(STATISTICS)))]
+    rows, columns = np.triu_indices(len(terms))
+    sums = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(rows, columns))
+    moments = np.zeros((2, len(terms), len(terms)))
+    for label, triangle in labelled.groupBy("label").agg(F.expr(f"array({sums})")).collect():
+        moments[label, rows, columns] = moments[label, columns, rows] = triangle
+    return moments
 
 
 def discriminant(moments: np.ndarray, pooling: float, sphering: float) -> QualityModel:
