@@ -7,7 +7,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolift.llm.arrays import even_cuts
@@ -16,6 +16,7 @@ from promolift.llm.arrays import even_cuts
 KEY = ("doc", "variant")
 # A task works on about this much text at a time, or on one longer document.
 BLOCK_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ColumnsFrom = Callable[[Column], Mapping[str, Column]]
 
@@ -29,6 +30,7 @@ class Corpus:
     """
 
     def __init__(self, rows: DataFrame, id_col: str, text_col: str) -> None:
+        bound_batches(rows.sparkSession)
         self.rows = rows
         self.id = named(id_col).cast("long")
         self.text = named(text_col).cast("string")
@@ -93,11 +95,22 @@ def with_fields(rows: DataFrame, value: Column, columns: ColumnsFrom) -> DataFra
     return rows.withColumn(name, value).withColumns(dict(columns(F.col(name)))).drop(name)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python about two blocks at a time, unless the session already has a limit of its own.
+
+    By default a batch holds ten thousand texts, and is buffered several times over outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(2 * BLOCK_BYTES))
+
+
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks whose ``body`` columns hold about ``size`` bytes."""
+    """Cut a task's batches into blocks whose ``body`` columns hold about ``size`` bytes."""
+    _return_free_memory()
     for batch in batches:
         for first, last in _block_bounds(batch["body"], size):
             yield batch[first:last]
+    _return_free_memory()
 
 
 def by_block(function: Callable[..., pa.Array], returns: str, body: Column, *others: Column) -> Column:
@@ -112,5 +125,11 @@ def by_block(function: Callable[..., pa.Array], returns: str, body: Column, *oth
     return F.arrow_udf(over_batch, returns).asNondeterministic()(body, *others)
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and Arrow's and NumPy's allocators would each keep the most that any task has needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _block_bounds(bodies: pa.Array, size: int) -> list[tuple[int, int]]:
     return even_cuts(pc.binary_length(bodies).fill_null(0).to_numpy(), size)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolift.llm.arrays import lists, run_offsets
-from promolift.llm.corpus import by_block, named, utf8
+from promolift.llm.corpus import bound_batches, by_block, named, utf8
 from promolift.llm.text import LOWER_CASE, Words, gram_hashes
 from promolift.operators.joins import HotKeys, lookup, prefiltered
 
@@ -115,6 +115,7 @@ def fit_quality(
     """
     if not (0 <= pooling <= 1 and 0 <= sphering <= 1):
         raise ValueError("pooling and sphering must lie between 0 and 1")
+    bound_batches(docs.sparkSession)
     marks = labels.select(named(id_col).cast("long").alias("id"), named(label_col).cast("int").alias("label"))
     marks = marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.min("label").alias("label"))
     texts = docs.select(named(id_col).cast("long").alias("id"), utf8(named(text_col)).alias("body"))
@@ -127,6 +128,7 @@ def fit_quality(
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """Add the probability, from 0 to 1, that each whole text is good. A null or blank text scores 0."""
+    bound_batches(docs.sparkSession)
     score = by_block(lambda bodies: pa.array(model.scores(bodies)), "double", utf8(named(text_col)))
     return docs.withColumn(score_col, score)
 

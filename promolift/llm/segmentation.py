@@ -29,9 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolift.llm.arrays import lists, mix, offsets_of
-from promolift.llm.corpus import blocks, named
+from promolift.llm.corpus import BLOCK_BYTES, blocks, bound_batches, named
 from promolift.llm.lattice import Lattice, Vocabulary
 
+# A lattice takes about a hundred times the memory of its text, so it covers less than a usual block.
+LATTICE_BYTES = BLOCK_BYTES // 2
 SAMPLE_SCHEMA = "sample int, piece_ids array<int>, log_probability double, log_inclusion double, round_trip boolean"
 
 
@@ -60,6 +62,7 @@ def sample_segmentations(
     """
     if samples < 1 or alpha < 0:
         raise ValueError("samples must be at least 1, and alpha must not be negative")
+    bound_batches(docs.sparkSession)
     rows = docs.select(
         named(id_col).alias("id"),
         F.xxhash64(named(id_col), F.lit(seed)).alias("seed"),
@@ -91,7 +94,7 @@ def _sample(
     vocabulary: Vocabulary, samples: int, alpha: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     trie = vocabulary.trie()
-    for block in blocks(batches):
+    for block in blocks(batches, LATTICE_BYTES):
         yield _sample_block(block, vocabulary, trie, samples, alpha)
 
 
