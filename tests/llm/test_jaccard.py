@@ -73,11 +73,12 @@ def test_a_huge_group_of_near_copies_takes_few_tiles_and_loses_no_link(huge, mon
     rng = random.Random(4)
     base = babble(rng, 200)
     rows = corpus() + [(1_000 + number, " ".join(edited(rng, base, 2))) for number in range(480)]
-    with mock.patch.object(jaccard, "_solve", wraps=jaccard._solve) as solve:
+    tiles, solve = [], jaccard._solve
+    with mock.patch.object(jaccard, "_solve", lambda *given: tiles.append(given[2].count()) or solve(*given)):
         found = in_order(jaccard_components(documents(huge, rows)))
     assert [row["component_id"] for row in found] == [least for _, least, _ in brute_force(rows, 0.75, 5)]
     all_pairs_of_blocks = (480 // 8) ** 2 // 2
-    assert sum(call.args[2].count() for call in solve.call_args_list) < all_pairs_of_blocks // 3
+    assert 0 < sum(tiles) < all_pairs_of_blocks // 3
 
 
 def test_one_row_of_each_group_stays(spark):
