@@ -8,7 +8,7 @@ A diagonal preconditioner alone carries news one link a step, and so takes as ma
 long. The levels are therefore also merged into a bounded number of groups, whose system is solved directly at each
 step (a two-level additive Schwarz method). That decides how fast the slope is reached, never what it is.
 
-The iteration is arranged after Chronopoulos and Gear (1989), so that each step takes a single write. It runs
+The iteration is arranged after Chronopoulos and Gear (1989), so that a step's dot products come at once. It runs
 for the regressor and the outcome at once, which makes the slope's error the product of their two errors.
 """
 
@@ -69,9 +69,10 @@ def absorbed_slope(
     with cached(system.ordinary_links):
         stored = state
         while True:
-            multiplied = system.with_product(preconditioner.with_scaled(state))
-            superseded, (stored, dots) = stored, _stored_with_dot_products(multiplied)
-            release(superseded)
+            # The product reads this vector three times, and can broadcast it only if its true size is known.
+            scaled = materialize(preconditioner.with_scaled(state))
+            superseded, (stored, dots) = stored, _stored_with_dot_products(system.with_product(scaled))
+            release(superseded, scaled)
             unexplained = raw["xx"] - dots["explained_x"]
             if unexplained <= COLLINEAR * raw["xx"]:
                 return None
