@@ -7,7 +7,8 @@ h lines on. The ranks of all steps then give the longest common prefix (LCP) of
 
 A maximal range of the suffix array whose LCPs reach the threshold is an LCP interval (Abouelhoda, Kurtz and
 Ohlebusch 2004). Its suffixes are all the copies of one run, whose length is the least LCP in it. All but the
-earliest are deleted.
+earliest are deleted. With a threshold of one line, a stray copy of a line would cut every run that starts with it
+to that line, so the intervals of two lines are taken as well.
 
 Equal suffixes are counted, never gathered, so a run with a million copies is one row in every sort.
 """
@@ -179,22 +180,26 @@ def _ranks_after_jump(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
 
 def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
     """The places in each LCP interval but the ``first``, with the ``length`` and ``copies`` of its run."""
-    opens = F.col("lcp") < min_lines
-    marked = lcp_array(suffixes).where(F.col("length") >= min_lines).withColumn("opening", F.when(opens, F.col("rank")))
-    members = running(marked, ["rank"], {"interval": greatest("opening")})
-    intervals = members.groupBy("interval").agg(
+    thresholds = sorted({min_lines, max(min_lines, 2)})
+    openings = {f"opening_{n}": F.when(F.col("lcp") < n, F.col("rank")) for n in thresholds}
+    marked = lcp_array(suffixes).where(F.col("length") >= min_lines).withColumns(openings)
+    scanned = running(marked, ["rank"], {f"start_{n}": greatest(f"opening_{n}") for n in thresholds})
+    around = F.array(*(F.struct(F.lit(n).alias("threshold"), F.col(f"start_{n}").alias("start")) for n in thresholds))
+    members = scanned.select("*", F.inline(around)).where("length >= threshold")
+    interval, opens = ("threshold", "start"), F.col("lcp") < F.col("threshold")
+    intervals = members.groupBy(*interval).agg(
         F.min("first").alias("first"),
         F.min(F.when(opens, F.col("length")).otherwise(F.col("lcp"))).alias("length"),
         F.sum("ties").alias("copies"),
     )
-    runs = lookup(members.select("rank", "interval"), intervals.where("copies > 1"), "interval", how="inner")
+    runs = lookup(members.select("rank", *interval), intervals.where("copies > 1"), *interval, how="inner")
     copies = lookup(suffixes.select(*PLACE, "rank"), materialize(runs), "rank", how="inner")
     return copies.where(F.struct(*PLACE) != F.col("first"))
 
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:
     """Each document's ``runs`` that lie within no other, and the number of lines ``removed`` with them."""
-    earlier = Window.partitionBy(*KEY).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*KEY).orderBy("position", F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
     stop = F.col("position") + F.col("length")
     source = id_of(F.col("first")).alias("first_id"), F.col("first.position").alias("first_position")
     return (

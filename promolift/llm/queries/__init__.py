@@ -98,8 +98,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of each document without the runs of two or more lines that the corpus has had before."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_lines=2)
+    """The text of each document without the lines that the corpus has had before, alone or in runs."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_lines=1)
     return cleaned.select("doc_id", "text", "n_lines_removed")
 
 

@@ -11,9 +11,10 @@ WITH lines AS (
     WHERE next_content IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY content, next_content ORDER BY doc_id, number) > 1
 ), deleted AS (
-    SELECT doc_id, inside AS number, bool_or(inside IN (later.number, next_number)) AS counts
-    FROM later, unnest(range(number, next_number + 1)) AS numbers(inside)
-    GROUP BY doc_id, inside
+    SELECT doc_id, number, true AS counts FROM pairs
+    QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
+    UNION ALL
+    SELECT doc_id, blank, false FROM later, unnest(range(number + 1, next_number)) AS numbers(blank)
 ), rest AS (
     SELECT
         doc_id,

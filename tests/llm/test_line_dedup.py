@@ -51,6 +51,13 @@ def test_a_run_is_reported_once_and_whole_and_takes_only_its_inner_blank_lines(s
     assert copy["removed_runs"] == [{"position": 1, "length": 3, "copies": 2, "first_id": 1, "first_position": 1}]
 
 
+def test_stray_copies_of_its_lines_do_not_break_up_a_run(any_size):
+    rows = [(1, "a\n\nb\n\nc"), (2, "a\n\nb\n\nc"), (3, "a\nx\nb\ny")]
+    _, copy, stray = in_order(remove_repeated_lines(documents(any_size, rows), min_lines=1))
+    assert (copy["text"], stray["text"]) == ("", "x\ny")
+    assert copy["removed_runs"] == [{"position": 0, "length": 3, "copies": 2, "first_id": 1, "first_position": 0}]
+
+
 def test_suffix_and_lcp_arrays_match_sorting(spark):
     words = ["mississippi", "mississippi", "missis", "a" * 15, "a" * 7 + "b", "s"]
     rows = [(doc, 0, at, len(word), symbol) for doc, word in enumerate(words) for at, symbol in enumerate(word)]

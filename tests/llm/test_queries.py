@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,27 @@ def test_query_matches_its_sql_also_after_losing_the_executors(spark, data_root,
         lose_executors(spark)
 
 
+def test_the_line_query_and_its_sql_keep_only_the_first_copy_of_every_line(spark, tmp_path):
+    # The texts are made up for this test. Each comes with what is left of it and the number of lines it loses.
+    cases = [
+        ("one\nAll rights reserved\ntwo", "one\nAll rights reserved\ntwo", 0),
+        ("three\n\n All rights reserved\r\nfour", "three\n\nfour", 1),
+        ("a single line", "a single line", 0),
+        ("a single line", "", 1),
+        ("echo\nfive\necho", "echo\nfive", 1),
+        ("head\n\nbody\n\nfoot", "head\n\nbody\n\nfoot", 0),
+        ("head\n\nbody\n\nfoot", "", 3),
+        ("six\nbody\n\nhead\nseven", "six\n\nseven", 2),
+        ("", "", 0),
+        (None, None, 0),
+    ]
+    docs = frame(spark, "doc_id long, text string", [(doc_id, case[0]) for doc_id, case in enumerate(cases)])
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    result = queries.unrepeated_lines(spark, str(tmp_path))
+    assert bag(result, "doc_id", "text", "n_lines_removed") == {(n, *case[1:]): 1 for n, case in enumerate(cases)}
+    assert_same(result, query(tmp_path, sql_definition(queries.unrepeated_lines)))
+
+
 def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, data_root):
     data, rng = str(data_root / "sf0.01"), random.Random(11)
     good = queries.read_table(spark, data, "documents").join(queries.read_table(spark, data, "labels"), "doc_id")
