@@ -28,11 +28,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents that consisted of nothing else.
+    """Delete every later copy of a line, and drop the documents that consisted of nothing else.
 
     ``n_chars`` follows a changed text. Null and blank texts stay, and identical rows count as one document.
     """
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")), min_lines=1)
     untouched = F.col("n_lines_removed") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

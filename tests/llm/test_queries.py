@@ -80,6 +80,16 @@ def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, dat
     assert bag(encode(spark, docs, data), "doc_id", "round_trip") == {(doc_id, True): 2 for doc_id in survivors[-1]}
 
 
+def test_the_line_stage_strips_lone_lines_that_otherwise_different_documents_share(spark, tmp_path):
+    # The texts are made up for this test.
+    notice, passage = "Subscribe to our newsletter", " ".join(f"word{n}" for n in range(80))
+    texts = {1: f"a\n{notice}\nb\n{passage}\nc", 2: f"d\n{passage}\ne\n{notice}\nf", 3: f"g\n{notice}", 4: passage}
+    docs = frame(spark, "doc_id long, text string, n_chars long", [(n, text, len(text)) for n, text in texts.items()])
+    kept = corpus_pipeline.strip_repeated_lines(spark, docs, str(tmp_path))
+    expected = {1: texts[1], 2: "d\ne\nf", 3: "g"}
+    assert bag(kept, "doc_id", "text", "n_chars") == {(n, text, len(text)): 1 for n, text in expected.items()}
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, data_root, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         queries.read_table(spark, str(data_root / "sf0.001"), name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
