@@ -66,7 +66,12 @@ class HotKeys:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left", hot: HotKeys | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    *keys: str,
+    how: str = "left",
+    hot: HotKeys | None = None,
+    prefer_shuffle: bool = False,
 ) -> DataFrame:
     """The rows of ``facts.join(dimension, keys, how)``, computed in a way that suits the inputs.
 
@@ -78,11 +83,15 @@ def lookup(
     Args:
         how: "left", "inner", "left_semi" or "left_anti".
         hot: The hot keys, if they are known or cheaper to find in an earlier form of ``facts``.
+        prefer_shuffle: Broadcast only a dimension of trivial size, and never the facts. A broadcast is gathered
+            on one machine first, which is too much where Spark underestimates a side or the join is often repeated.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"lookup cannot do a {how!r} join")
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension) and (not prefer_shuffle or estimated_bytes(dimension) <= TRIVIAL_BYTES):
         return facts.join(F.broadcast(dimension), list(keys), how)
+    if prefer_shuffle:
+        dimension = dimension.hint("merge")
     hot = hot or HotKeys(facts, *keys)
     if not hot.parts:
         return facts.join(dimension, list(keys), how)

@@ -1,37 +1,51 @@
 """Counting what lies within a distance of each point on the globe.
 
 Points are put into cubes in three dimensions, which know no poles and no date line. A cube is as wide as the
-distance, so only the 27 around a point can hold its neighbours, and the search is an equi-join on the cube.
+distance, so only the 27 around a point can hold its neighbours. The points of a cube and the sites around it are
+cut into tiles, which are shuffled to the tasks. A task compares a tile's points with its sites and returns only
+counts, so the sites are never broadcast and the pairs never become rows.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolift.operators.joins import fan_out
+from promolift.operators.joins import lookup
 from promolift.operators.shaping import each_of
-from promolift.sources.storage import materialize
+from promolift.sources.storage import frees_scratch, materialize
 
 EARTH_RADIUS_KM = 6371.0
 PLACE = ["latitude", "longitude"]
 CUBE = ["x", "y", "z"]
+TILE = ["cube", "point_part", "site_part"]
+# A tile has up to about this many points, and as many sites. A crowded cube gets more tiles.
+TILE_SIDE = 8_192
+# A task compares this many pairs at a time.
+PAIRS_AT_ONCE = 1 << 19
+# A cosine this close to that of the distance may be on the wrong side of it by rounding.
+COSINE_MARGIN = 1e-14
 
 
+@frees_scratch
 def count_within(points: DataFrame, sites: DataFrame, key: str, km: float) -> DataFrame:
     """Each distinct ``latitude`` and ``longitude`` of ``points``, with how many keys have a site ``nearby``."""
-    probes = materialize(points.select(*PLACE).distinct().withColumns(_cube(km)))
-    reached = materialize(sites.select(key, *PLACE).distinct().withColumns(_cube(km)))
+    probes = materialize(points.select(*PLACE).distinct().withColumn("cube", F.xxhash64(*_cube(km).values())))
+    keyed = sites.select(F.col(key).alias("key"), *PLACE).dropna()
+    reached = materialize(keyed.distinct().withColumns(_cube(km)))
     for axis in CUBE:
         reached = reached.withColumn("step", each_of([-1, 0, 1])).withColumn(axis, F.col(axis) + F.col("step"))
-    pairs = fan_out(
-        probes.select(*PLACE, F.xxhash64(*CUBE).alias("cube")),
-        reached.select(key, F.struct(*PLACE).alias("site"), F.xxhash64(*CUBE).alias("cube")),
-        "cube",
-    )
-    near = F.when(_great_circle_km(F.struct(*PLACE), F.col("site")) <= km, F.col(key))
-    # With the cube among the keys, the pairs of an ordinary cube are counted in the task that made them.
-    return pairs.groupBy("cube", *PLACE).agg(F.count_distinct(near).alias("nearby")).drop("cube")
+    tiled_probes, tiled_sites = _tiled(probes, reached.select("key", *PLACE, F.xxhash64(*CUBE).alias("cube")))
+
+    zeros = probes.select(*PLACE, F.lit(0).cast("long").alias("nearby"))
+    tiles = tiled_probes.groupBy(*TILE).cogroup(tiled_sites.groupBy(*TILE))
+    counts = tiles.applyInArrow(_tile_counter(km), zeros.schema.toNullable())
+    return materialize(counts.unionByName(zeros).groupBy(*PLACE).agg(F.sum("nearby").alias("nearby")))
 
 
 def _cube(km: float) -> dict[str, Column]:
@@ -40,7 +54,53 @@ def _cube(km: float) -> dict[str, Column]:
     return {axis: F.floor(part * (EARTH_RADIUS_KM / km)) for axis, part in zip(CUBE, direction)}
 
 
-def _great_circle_km(here: Column, there: Column) -> Column:
-    north, east = (F.pow(F.sin(F.radians(there[name] - here[name]) / 2), 2) for name in PLACE)
-    haversine = north + F.cos(F.radians(here["latitude"])) * F.cos(F.radians(there["latitude"])) * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(haversine))
+def _tiled(probes: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with their tiles, such that a point and a site of the same ``cube`` share exactly one.
+
+    The sites of a key stay together, so a point's counts of keys can be added up over its tiles.
+    """
+    needed = F.ceil(F.count("*") / TILE_SIDE)
+    point_parts = probes.groupBy("cube").agg(needed.alias("point_parts"))
+    site_parts = sites.groupBy("cube").agg(needed.alias("site_parts"))
+    # Spark takes the sites to be as small as before they were repeated, and would broadcast them if it could choose.
+    parts = materialize(point_parts.join(site_parts.hint("merge"), "cube"))
+    probes, sites = (lookup(rows, parts, "cube", how="inner", prefer_shuffle=True) for rows in (probes, sites))
+    own, every = "pmod(xxhash64({1}), {0}_parts) AS {0}_part", "explode(sequence(0L, {0}_parts - 1)) AS {0}_part"
+    return (
+        probes.selectExpr("cube", own.format("point", ", ".join(PLACE)), every.format("site"), *PLACE),
+        sites.selectExpr("cube", every.format("point"), own.format("site", "key"), *PLACE, "key"),
+    )
+
+
+def _tile_counter(km: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that counts the keys near each point of a tile. It needs no copy of this package where it runs."""
+    least_cosine = math.cos(min(km / EARTH_RADIUS_KM, math.pi))
+
+    def directions(places: np.ndarray) -> np.ndarray:
+        latitude, longitude = np.radians(places)
+        return np.array([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
+
+    def great_circle_km(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+        north, east = np.sin(np.radians(there - here) / 2) ** 2
+        haversine = north + np.cos(np.radians(here[0])) * np.cos(np.radians(there[0])) * east
+        return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
+
+    def count(probes: pa.Table, sites: pa.Table) -> pa.Table:
+        nearby = np.zeros(len(probes), np.int64)
+        if len(sites):
+            keys = sites["key"].combine_chunks().dictionary_encode().indices.to_numpy()
+            order = np.argsort(keys)
+            key_starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+            here, there = (np.array([rows[n].to_numpy() for n in PLACE], float) for rows in (probes, sites.take(order)))
+            towards, step = directions(there).T, max(1, PAIRS_AT_ONCE // len(sites))
+            for first in range(0, len(probes), step):
+                some = here[:, first : first + step]
+                cosines = towards @ directions(some)
+                near = cosines >= least_cosine - COSINE_MARGIN
+                site, probe = np.divmod(np.flatnonzero(near & (cosines <= least_cosine + COSINE_MARGIN)), near.shape[1])
+                near[site, probe] = great_circle_km(some[:, probe], there[:, site]) <= km
+                by_key = np.bitwise_or.reduceat(np.packbits(near, axis=1), key_starts)
+                nearby[first : first + step] = np.unpackbits(by_key, axis=1, count=near.shape[1]).sum(axis=0)
+        return probes.select(PLACE).append_column("nearby", pa.array(nearby))
+
+    return count

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -11,7 +12,7 @@ from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,6 +74,25 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def broadcast_columns(result: DataFrame) -> set[str]:
+    """The names of the columns that the physical plan broadcasts."""
+    inputs = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan_of(result))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+@contextmanager
+def noting_broadcasts() -> Iterator[set[str]]:
+    """Gather the ``broadcast_columns`` of everything that is written, while no table counts as trivially small."""
+    columns, write = set(), DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, folder: str) -> None:
+        columns.update(broadcast_columns(writer._df))
+        write(writer, folder)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write), mock.patch.object(joins, "TRIVIAL_BYTES", 0):
+        yield columns
+
+
 def lose_executors(spark: SparkSession) -> None:
     """Forget all shuffle output and cached partitions, as the loss of every executor would."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from promolift.operators import joins
 from promolift.operators.joins import HotKeys, fan_out, lookup
 from promolift.operators.merging import first_per_key, latest_per_key, upsert
 from tests.frames import bag, frame, plan_of
@@ -41,6 +42,15 @@ def test_lookup_broadcasts_a_small_dimension(spark):
     assert "BroadcastHashJoin" in plan_of(joined)
 
 
+def test_lookup_that_prefers_a_shuffle_broadcasts_only_a_trivial_dimension(spark, monkeypatch):
+    facts, dimension = frame(spark, "k string, n int", FACTS), frame(spark, "k string, v string", DIMENSION)
+    assert "BroadcastHashJoin" in plan_of(lookup(facts, dimension, "k", how="inner", prefer_shuffle=True))
+    monkeypatch.setattr(joins, "TRIVIAL_BYTES", 0)
+    joined = lookup(facts, dimension, "k", how="inner", prefer_shuffle=True)
+    assert Counter(map(tuple, joined.collect())) == bag(facts.join(dimension, "k"))
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_lookup_refuses_what_splitting_would_get_wrong(huge):
     facts = frame(huge, "k int", [(1,)] * 50)
     with pytest.raises(ValueError):
