@@ -54,5 +54,5 @@ def _moves(edges: DataFrame, draw: int) -> DataFrame:
 
 
 def _moved(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
-    joined = lookup(rows, moves.withColumnRenamed("node", column), column, how="inner")
+    joined = lookup(rows, moves.withColumnRenamed("node", column), column, how="inner", prefer_shuffle=True)
     return joined.withColumn(column, F.col("host")).drop("host")

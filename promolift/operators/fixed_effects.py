@@ -2,7 +2,8 @@
 
 The first factor, the unit, is removed exactly by subtracting its means. The effects of the other factors'
 levels then solve a sparse linear system, by conjugate gradients. The matrix and all vectors are tables, and a
-matrix product is a join and a sum.
+matrix product is a join and a sum. The matrix stays where it is and each vector is shuffled to it, so what one
+machine has to gather in a step does not grow with the number of levels.
 
 A diagonal preconditioner alone carries news one link a step, and so takes as many steps as a chain of levels is
 long. The levels are therefore also merged into a bounded number of groups, whose system is solved directly at each
@@ -15,6 +16,7 @@ for the regressor and the outcome at once, which makes the slope's error the pro
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -65,11 +67,14 @@ def absorbed_slope(
     system = _NormalEquations(centred)
     release(centred)
     preconditioner = _Preconditioner(system, len(factors) - 1, max_groups)
-    state, searches = system.starting_state(), [_Search(side, raw[f"noise_{side}"]) for side in SIDES]
-    with cached(system.ordinary_links):
+    state = materialize(preconditioner.with_groups(system.starting_state()))
+    searches = [_Search(side, raw[f"noise_{side}"]) for side in SIDES]
+    with ExitStack() as kept:
+        for layout in system.layouts:
+            kept.enter_context(cached(layout))
         stored = state
         while True:
-            # The product reads this vector three times, and can broadcast it only if its true size is known.
+            # The product reads this vector several times.
             scaled = materialize(preconditioner.with_scaled(state))
             superseded, (stored, dots) = stored, _stored_with_dot_products(system.with_product(scaled))
             release(superseded, scaled)
@@ -82,7 +87,7 @@ def absorbed_slope(
             updates = [update for search in searches for update in search.advance(dots)]
             if not any(search.length for search in searches):
                 raise RuntimeError("the fixed effects stopped improving before they converged")
-            state = stored.selectExpr("level", "diagonal", "goal", *updates)
+            state = stored.selectExpr("level", "number", "alone", "diagonal", "goal", *updates)
 
 
 def _centred(rows: DataFrame, outcome: str, regressor: str, weight: str, factors: Sequence[str]) -> DataFrame:
@@ -114,6 +119,31 @@ def _stored_with_dot_products(state: DataFrame) -> tuple[DataFrame, dict[str, fl
     return materialize_measured(state, **sums)
 
 
+class _SparseMatrix:
+    """Entries that each lead from a ``source`` to a ``target``, laid out once for many products.
+
+    They lie by source, where a shuffled vector meets them. Those of a hot source lie by target instead, and its
+    value is broadcast. Hot sources are limited in number, so neither layout overloads a task.
+    """
+
+    def __init__(self, table: DataFrame, source: str, target: str, value: str) -> None:
+        entries = table.selectExpr(f"{source} AS source", f"{target} AS target", f"{value} AS value")
+        self.hot = HotKeys(entries, "source")
+        # Spark does not merge the partitions of a cached table, so a small one is given few.
+        partitions = min(shuffle_partitions(table), 1 + estimated_bytes(table) // TRIVIAL_BYTES)
+        ordinary = entries.where(~self.hot.is_hot())
+        self.layouts = [ordinary.repartition(partitions, "source").sortWithinPartitions("source")]
+        if self.hot.parts:
+            self.layouts.append(entries.where(self.hot.is_hot()).repartition(partitions, "target"))
+
+    def terms(self, vector: DataFrame) -> DataFrame:
+        """Each entry's ``target``, with its value times each side of the vector's row for its ``source``."""
+        ordinary, *hot = self.layouts
+        joined = [ordinary.join(vector.hint("merge"), "source")]
+        joined += [entries.join(F.broadcast(vector.where(self.hot.is_hot())), "source") for entries in hot]
+        return union_all(joined).selectExpr("target", *(f"value * {side} AS {side}" for side in SIDES))
+
+
 class _NormalEquations:
     """The system for the levels' effects: how much weight two levels share, less what the units explain.
 
@@ -134,11 +164,10 @@ class _NormalEquations:
         self.overlaps = materialize(partnered.groupBy("level", "partner").agg(F.sum("weight").alias("weight")))
         self.hot_units, self.hot_levels = HotKeys(self.links, "unit"), HotKeys(self.links, "level")
         self.hot_overlaps = HotKeys(self.overlaps, "level")
-        # Laid out by unit once, these are not shuffled again as long as the vector can be broadcast.
-        ordinary = self.links.where(~self.hot_units.is_hot()).drop(*SIDES)
-        # Spark does not merge the partitions of a cached table, so a small one is given few.
-        partitions = min(shuffle_partitions(ordinary), 1 + estimated_bytes(self.links) // TRIVIAL_BYTES)
-        self.ordinary_links = ordinary.repartition(partitions, "unit").sortWithinPartitions("unit")
+        self.shared = _SparseMatrix(self.overlaps, "level", "partner", "weight")
+        self.to_units = _SparseMatrix(self.links, "level", "unit", "share")
+        self.from_units = _SparseMatrix(self.links, "unit", "level", "-weight")
+        self.layouts = [*self.shared.layouts, *self.to_units.layouts, *self.from_units.layouts]
 
     def starting_state(self) -> DataFrame:
         """All effects at zero. A level that the units absorb entirely needs none."""
@@ -148,32 +177,17 @@ class _NormalEquations:
             *(F.sum(side).alias(f"residual_{side}") for side in SIDES),
         )
         zeros = (f"0D AS {vector}_{side}" for side in SIDES for vector in ("direction", "image", "solution"))
-        return materialize(sums.where("diagonal > 0").selectExpr("*", *zeros))
+        return sums.where("diagonal > 0").selectExpr("*", *zeros)
 
     def with_product(self, state: DataFrame) -> DataFrame:
         """Add ``product_*``, the matrix times the ``scaled_*`` residuals."""
-        vector = state.select("level", *(f"scaled_{side}" for side in SIDES))
-        shared = lookup(self.overlaps, vector, "level", how="inner", hot=self.hot_overlaps).selectExpr(
-            "partner AS level", *(f"weight * scaled_{side} AS product_{side}" for side in SIDES)
-        )
-        absorbed = self._links_with_unit_means(vector).selectExpr(
-            "level", *(f"-weight * mean_{side} AS product_{side}" for side in SIDES)
-        )
-        terms = union_all([state, shared, absorbed])
-        sums = (F.expr(f"sum({name}) AS {name}") for name in terms.columns if name != "level")
-        return terms.groupBy("level").agg(*sums).where("diagonal IS NOT NULL")
-
-    def _links_with_unit_means(self, vector: DataFrame) -> DataFrame:
-        """Each link with its unit's mean of the vector: by a window, or for a hot unit by a sum joined back."""
-        means = {f"mean_{side}": F.expr(f"sum(share * scaled_{side})") for side in SIDES}
-        ordinary = lookup(self.ordinary_links, vector, "level", how="inner", hot=self.hot_levels)
-        ordinary = ordinary.withColumns({name: mean.over(Window.partitionBy("unit")) for name, mean in means.items()})
-        if not self.hot_units.parts:
-            return ordinary
-        hot = self.links.where(self.hot_units.is_hot())
-        totals = lookup(hot, vector, "level", how="inner", hot=self.hot_levels).groupBy("unit").agg(*named(**means))
-        # One row per hot unit, and those are limited in number.
-        return union_all([ordinary, hot.join(F.broadcast(totals), "unit")])
+        vector = state.selectExpr("level AS source", *(f"scaled_{side} AS {side}" for side in SIDES))
+        by_unit = self.to_units.terms(vector).groupBy(F.col("target").alias("source"))
+        means = by_unit.agg(*(F.sum(side).alias(side) for side in SIDES))
+        terms = union_all([self.shared.terms(vector), self.from_units.terms(means)])
+        sums = (F.sum(side).alias(f"product_{side}") for side in SIDES)
+        products = terms.groupBy(F.col("target").alias("level")).agg(*sums)
+        return state.join(products.hint("merge"), "level")
 
 
 class _Preconditioner:
@@ -190,20 +204,23 @@ class _Preconditioner:
         # The system is singular: a constant can move freely between the factors. Those directions are left out.
         self.root = scale[:, None] * vectors[:, values > COLLINEAR] / np.sqrt(values[values > COLLINEAR])
 
+    def with_groups(self, state: DataFrame) -> DataFrame:
+        """Add each level's group ``number`` and whether it is ``alone`` there, which ``with_scaled`` needs."""
+        return state.join(self.groups.hint("merge"), "level", "left")
+
     def with_scaled(self, state: DataFrame) -> DataFrame:
         """Add ``scaled_*``, the preconditioned residuals. A level that is alone in its group needs no diagonal."""
-        grouped = lookup(state, self.groups, "level")
         totals = (F.sum(f"residual_{side}").alias(side) for side in SIDES)
-        sums = grouped.where("number IS NOT NULL").groupBy("number").agg(*totals).toArrow()
+        sums = state.where("number IS NOT NULL").groupBy("number").agg(*totals).toArrow()
         root = self.root[sums["number"].to_numpy()]
         shifts = {f"shift_{side}": root @ (sums[side].to_numpy() @ root) for side in SIDES}
         # One row for each group.
         shifts = F.broadcast(state.sparkSession.createDataFrame(pa.table({"number": sums["number"], **shifts})))
         scaled = "coalesce(shift_{0}, 0) + if(alone, 0, residual_{0} / diagonal) AS scaled_{0}"
-        return grouped.join(shifts, "number", "left").selectExpr(*state.columns, *map(scaled.format, SIDES))
+        return state.join(shifts, "number", "left").selectExpr(*state.columns, *map(scaled.format, SIDES))
 
     def _grouped(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        return lookup(rows, self.groups, "level", how="inner", hot=hot)
+        return lookup(rows, self.groups, "level", how="inner", hot=hot, prefer_shuffle=True)
 
 
 def _numbered_groups(system: _NormalEquations, factor_count: int, max_groups: int) -> tuple[DataFrame, int]:

@@ -20,7 +20,7 @@ from promolift.operators.components import connected_components
 from promolift.operators.fixed_effects import absorbed_slope
 from promolift.operators.itemsets import frequent_itemsets
 from promolift.operators.regression import fit_logistic, least_squares
-from tests.frames import at, bag, frame, keyed, only, records, table
+from tests.frames import at, bag, frame, keyed, noting_broadcasts, only, records, table
 
 ORDER_COLUMNS = "customer_id merchant_id order_created_at order_total_amount"
 MONTHS = [at(f"{month}-15") for month in ("2018-10", "2018-11", "2018-12", "2019-01", "2019-02")]
@@ -129,6 +129,19 @@ def test_fixed_effects_do_not_depend_on_how_two_factors_are_merged(spark):
     assert slope == pytest.approx(np.linalg.lstsq(design * roots[:, None], y * roots)[0][0], rel=1e-7)
 
 
+def test_fixed_effects_broadcast_no_table_with_a_row_for_every_level(spark):
+    draw = random.Random(10)
+    rows = [(draw.randrange(12), draw.randrange(5), draw.random(), draw.random(), 1) for _ in range(60)]
+    units, levels, x, y, _ = map(list, zip(*rows))
+    design = np.column_stack([x, np.eye(12)[units], np.eye(5)[levels]])
+    observations = frame(spark, "customer int, merchant int, a double, b double, w int", rows)
+    with noting_broadcasts() as broadcast:
+        slope = absorbed_slope(observations, "b", "a", "w", ["customer", "merchant"], max_groups=3)
+    assert slope == pytest.approx(np.linalg.lstsq(design, y)[0][0], rel=1e-7)
+    assert "shift_x" in broadcast
+    assert not broadcast & {"level", "source", "node", "host"}
+
+
 def test_adjusted_lift_matches_dense_least_squares(spark):
     orders = random_orders(3)
 
